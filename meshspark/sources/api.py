@@ -147,8 +147,8 @@ def failed_requests(responses: DataFrame) -> DataFrame:
     reason = (F.when(F.col("status") != 200, F.lit("status"))
               .when(body.isNull() | (body == ""), F.lit("empty"))
               .when(_records(body).isNull(), F.lit("unparseable")))
-    return responses.select("request_id", "endpoint", "status", reason.alias("reason")) \
-        .filter(F.col("reason").isNotNull())
+    row = F.struct("request_id", "endpoint", "status", reason.alias("reason"))
+    return responses.select(F.inline(F.when(reason.isNotNull(), F.array(row))))
 
 
 def ingest(requests: DataFrame, transport: Transport, raw_output: str,
