@@ -38,8 +38,10 @@ def alerts(metrics: DataFrame, rules: DataFrame,
     rule key and the value is strictly below the threshold.
 
     NULL and NaN values never alert (NaN sorts above every number in Spark).
+    Rules are matched first, on the map side, and only the alerting rows are
+    de-duplicated, so the shuffle carries alerts rather than the whole log.
     """
-    logged = metrics.select("product_name", "timestamp", "metric", "value").distinct()
+    logged = metrics.select("product_name", "timestamp", "metric", "value")
     rules = rules.select(F.col("key").alias("rule_key"), "threshold")
     if rules.count() <= broadcast_limit:
         cond = F.col("metric").contains(F.col("rule_key")) & (F.col("value") < F.col("threshold"))
@@ -49,7 +51,8 @@ def alerts(metrics: DataFrame, rules: DataFrame,
         keyed = _metric_substrings(names).join(rules, F.col("sub") == F.col("rule_key")) \
             .select("metric", "rule_key", "threshold").distinct()
         matched = logged.join(keyed, "metric").filter(F.col("value") < F.col("threshold"))
-    return matched.select("product_name", "timestamp", "metric", "value", "rule_key", "threshold")
+    return matched.select("product_name", "timestamp", "metric", "value", "rule_key",
+                          "threshold").distinct()
 
 
 def alert_line(metric: str = "metric", value: str = "value", threshold: str = "threshold"):
