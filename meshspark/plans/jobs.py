@@ -24,6 +24,7 @@ from meshspark.sources import api
 from meshspark.sources import tables
 from meshspark.sources.tables import read_table
 from meshspark.streaming import decode as D
+from meshspark.streaming.lateness import late_records
 
 # Publication time used for repeatable results.
 AS_OF = "2024-02-01 00:00:00"
@@ -306,3 +307,8 @@ def customer_payload_decode(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_corrupt_payloads(spark: SparkSession, root: str) -> DataFrame:
     return D.corrupt_records(read_table(spark, root, "topic_records"))
+
+
+def stream_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Records of both topics that a one-minute watermark would drop."""
+    return late_records(read_table(spark, root, "topic_records"), "1 minute")

@@ -1,0 +1,50 @@
+"""Which records an event-time watermark drops.
+
+A watermark trails the largest event time seen so far by a delay; a record
+whose event time is behind it is late and is dropped by stateful operators
+(joins, windowed aggregates).  Over a topic, "seen so far" follows the
+topic's own order: earlier offsets of the same partition.
+
+The running maximum is computed in two levels so that no task holds a whole
+partition: offsets are cut into chunks, each chunk's maximum is taken with a
+partial aggregate, a window over the (small) chunk table gives the maximum
+of all earlier chunks, and a window bounded by one chunk gives the maximum
+of earlier offsets inside it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+DEFAULT_CHUNK = 100_000
+
+
+def late_records(records: DataFrame, delay: str = "1 minute",
+                 chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """Records behind the watermark of their topic partition.
+
+    ``records`` has ``topic, partition, offset, timestamp``.  The watermark of
+    a record is the largest timestamp at strictly smaller offsets of its
+    partition, minus ``delay``; the first records of a partition have none.
+    Replayed copies (same offset) are judged alike.  Returns the late
+    records with their ``watermark`` and how far behind they are
+    (``behind_seconds``).
+    """
+    keys = ["topic", "partition"]
+    rows = records.select(*keys, "offset", "timestamp") \
+        .withColumn("chunk", F.floor(F.col("offset") / F.lit(chunk)))
+    chunks = rows.groupBy(*keys, "chunk").agg(F.max("timestamp").alias("chunk_max"))
+    before = Window.partitionBy(*keys).orderBy("chunk") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select(*keys, "chunk", F.max("chunk_max").over(before).alias("earlier_max"))
+    inside = Window.partitionBy(*keys, "chunk").orderBy("offset") \
+        .rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("inside_max", F.max("timestamp").over(inside))
+    joined = rows.join(chunks, keys + ["chunk"], "left")
+    seen = F.greatest("earlier_max", "inside_max")
+    mark = seen - F.expr(f"INTERVAL {delay}")
+    behind = (F.unix_micros("watermark") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+    return joined.withColumn("watermark", mark) \
+        .filter(F.col("timestamp") < F.col("watermark")) \
+        .select(*keys, "offset", "timestamp", "watermark", behind.alias("behind_seconds"))

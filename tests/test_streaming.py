@@ -169,3 +169,25 @@ def test_snapshot_sink_names_view_and_restores_state(spark, tmp_path):
 def test_keyed_aggregate_needs_aggregates(spark):
     with pytest.raises(ValueError):
         keyed_aggregate(spark.range(1), "id", {})
+
+
+def test_late_records_match_brute_force_across_chunks(spark):
+    from meshspark.streaming.lateness import late_records
+
+    base = at(0, 0)
+    rows = []
+    for part in (0, 1):
+        for off in range(40):
+            minutes = off if off % 7 else off - 5  # every seventh record is five minutes behind
+            rows.append(("t", part, off, base + dt.timedelta(minutes=minutes)))
+    rows.append(("t", 0, 14, base + dt.timedelta(minutes=9)))  # a replayed copy
+    df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    want = set()
+    for topic, part, off, ts in rows:
+        earlier = [t for tp, p, o, t in rows if tp == topic and p == part and o < off]
+        if earlier and ts < max(earlier) - dt.timedelta(minutes=1):
+            want.add((part, off, ts))
+    for chunk in (3, 1000):
+        got = {(r["partition"], r["offset"], r["timestamp"].replace(tzinfo=dt.timezone.utc))
+               for r in late_records(df, chunk=chunk).collect()}
+        assert got == want and len(want) > 5
