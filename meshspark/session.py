@@ -36,14 +36,22 @@ def build_session(master: str | None = None, app_name: str = "meshspark",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: a machine-local folder would not be
-    visible to other executors.
+    In local mode, where every task runs on this machine, an unset folder is
+    replaced by a new temporary one (and set on the session).  On a cluster a
+    missing setting is an error: a machine-local folder would not be visible
+    to other executors.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="meshspark-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
