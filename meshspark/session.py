@@ -49,9 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
         import tempfile
 
-        path = tempfile.mkdtemp(prefix="meshspark-")
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="meshspark-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path
 
 

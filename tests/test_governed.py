@@ -51,3 +51,12 @@ def test_join_needs_both_grants(spark, sf001, tmp_path):
     p, _ = platform(spark, sf001, tmp_path)
     assert p.governed_join(SALES).count() == 0
     assert p.governed_join(ANALYTICS).count() > 0
+
+
+def test_shared_dir_comes_from_the_session(spark):
+    from meshspark.session import run_dir, shared_dir
+
+    base = shared_dir(spark)
+    assert base
+    a, b = run_dir(spark, "x"), run_dir(spark, "x")
+    assert a != b and a.startswith(base.rstrip("/"))
