@@ -149,17 +149,6 @@ def quality_total_records(spark: SparkSession, root: str) -> DataFrame:
         .select(F.lit("total_records").alias("metric"), "value")
 
 
-def _ratio_metric(df: DataFrame, suffix: str, agg) -> DataFrame:
-    """One aggregate producing one ``<col><suffix>`` metric per column."""
-    total = F.count(F.lit(1))
-    pairs = [(c, agg(c)) for c in df.columns]
-    pairs = [(c, e) for c, e in pairs if e is not None]
-    packed = F.array(*[F.struct(F.lit(c + suffix).alias("metric"),
-                                F.try_divide(e, total).cast("double").alias("value"))
-                       for c, e in pairs])
-    return df.agg(packed.alias("m")).select(F.inline("m"))
-
-
 def quality_completeness(spark: SparkSession, root: str) -> DataFrame:
     df = read_table(spark, root, "customer_profiles")
     return _metric_family(df, "_completeness")
