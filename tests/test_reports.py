@@ -43,6 +43,7 @@ CASES = {
     "quality_report_customer": ("customer", lambda: sql_file("publish_customer"), 18),
     "quality_report_product": ("product", lambda: sql_file("publish_product"), 18),
     "quality_report_purchases_raw": ("purchases", lambda: "SELECT * FROM purchases", 16),
+    "quality_report_catalog": ("data_products", lambda: "SELECT * FROM data_products", 27),
     "quality_report_topic": ("sales_stream", lambda: (
         "SELECT decode(value) AS value, timestamp, 'sales' AS topic FROM topic_records "
         "WHERE topic = 'sales'"), 9),
@@ -79,3 +80,13 @@ def test_product_alerts_match_logged_metrics(spark, sf001):
     assert all(r["rule_key"] in r["metric"] for r in rows)
     names = {r["metric"] for r in rows if r["product_name"] == "sales"}
     assert {"domain_uniqueness", "timestamp_uniqueness"} <= names
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_uniqueness_within_five_percent(spark, scale):
+    folder = data_dir(scale)
+    want = expected_metrics(duckdb_for(folder), "SELECT * FROM purchases")
+    got = {r["metric"]: r["value"] for r in jobs.quality_uniqueness_approx(spark, folder).collect()}
+    assert set(got) == {k for k in want if k.endswith("_uniqueness")}
+    for k, v in got.items():
+        assert abs(v - want[k]) <= 0.05 * want[k], k

@@ -83,3 +83,10 @@ def test_api_ingest_through_a_transport(spark, tmp_path):
                          key=str)
     reasons = {r["endpoint"]: r["reason"] for r in failed.collect()}
     assert reasons == {"u3": "status", "u4": "empty", "u5": "unparseable", "u6": "unparseable"}
+
+
+def test_http_transport_reports_failures_as_rows():
+    requests = pd.DataFrame({"endpoint": ["nosuch://catalog/products"],
+                             "params": [[{"key": "page", "value": "1"}]]})
+    out = api.HttpTransport(timeout=1).fetch(requests)
+    assert list(out["status"]) == [599] and "unknown url type" in out["body"][0]

@@ -191,3 +191,21 @@ def test_late_records_match_brute_force_across_chunks(spark):
         got = {(r["partition"], r["offset"], r["timestamp"].replace(tzinfo=dt.timezone.utc))
                for r in late_records(df, chunk=chunk).collect()}
         assert got == want and len(want) > 5
+
+
+def test_checked_ingest_restart_adds_only_new_batches(spark, tmp_path):
+    src = str(tmp_path / "src")
+    write_batches(spark, src, [[("a", "k", at(1, 0)), ("b", None, at(1, 1))]], ROW)
+    out, metrics, cp = str(tmp_path / "out"), str(tmp_path / "metrics"), str(tmp_path / "cp")
+    S.run_to_end(S.checked_ingest(file_stream(spark, src, ROW), out, metrics, cp, "t",
+                                  available_now=True, clock=lambda: 5))
+    later = str(tmp_path / "later")
+    write_batches(spark, later, [[("c", "k", at(1, 2))]], ROW)
+    os.rename(f"{later}/b0.parquet", f"{src}/b9.parquet")
+    S.run_to_end(S.checked_ingest(file_stream(spark, src, ROW), out, metrics, cp, "t",
+                                  available_now=True, clock=lambda: 6))
+    assert sorted(r["id"] for r in spark.read.parquet(out).collect()) == ["a", "b", "c"]
+    logged = spark.read.parquet(metrics).filter("metric = 'total_records'").collect()
+    assert sorted((r["batch_id"], r["value"]) for r in logged) == [(0, 2.0), (1, 1.0)]
+    k_completeness = spark.read.parquet(metrics).filter("metric = 'k_completeness' AND batch_id = 0")
+    assert [r["value"] for r in k_completeness.collect()] == [0.5]
