@@ -158,20 +158,60 @@ def split_sink(decoded: DataFrame, output: str, quarantine: str, checkpoint: str
     return with_trigger(writer, trigger, available_now).start()
 
 
+LATEST_FILE = "_latest"
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    hpath, fs = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    jvm = spark.sparkContext._jvm
+    hpath, fs = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return reader.readLine()
+    finally:
+        stream.close()
+
+
 def snapshot_sink(aggregated: DataFrame, topic: str, output: str, checkpoint: str, *,
                   trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-                  view_session: SparkSession | None = None) -> StreamingQuery:
+                  view_session: SparkSession | None = None,
+                  keep_versions: int | None = None) -> StreamingQuery:
     """Store the complete result of a running aggregate as versioned Parquet
     snapshots (one per trigger) and point a view named after the topic at the
-    newest one.  Nothing is held in driver memory."""
+    newest one.  Nothing is held in driver memory.
+
+    After each snapshot a small ``_latest`` file names the newest version, so
+    readers never list the versions.  With ``keep_versions`` the sink deletes
+    older versions that it wrote itself during this run.
+    """
     spark = view_session or aggregated.sparkSession
     bind_output(spark, output, checkpoint)
     view = table_name_for(topic)
+    written: list[int] = []
+    base = output.rstrip("/")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        path = f"{output.rstrip('/')}/version={batch_id}"
+        path = f"{base}/version={batch_id}"
         batch.write.mode("overwrite").parquet(path)
+        _write_text(spark, f"{base}/{LATEST_FILE}", str(batch_id))
         spark.read.parquet(path).createOrReplaceTempView(view)
+        if batch_id not in written:
+            written.append(batch_id)
+        while keep_versions is not None and len(written) > keep_versions:
+            old = written.pop(0)
+            hpath, fs = _fs(spark, f"{base}/version={old}")
+            fs.delete(hpath, True)
 
     writer = (aggregated.writeStream.outputMode("complete").foreachBatch(store)
               .option("checkpointLocation", checkpoint))
@@ -180,15 +220,11 @@ def snapshot_sink(aggregated: DataFrame, topic: str, output: str, checkpoint: st
 
 def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
     """The newest stored snapshot of a snapshot sink."""
-    path, fs = _fs(spark, output)
-    versions = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            versions.append(int(name.split("=", 1)[1]))
-    if not versions:
+    base = output.rstrip("/")
+    latest = _read_text(spark, f"{base}/{LATEST_FILE}")
+    if latest is None:
         raise FileNotFoundError(f"no snapshot under {output}")
-    return spark.read.parquet(f"{output.rstrip('/')}/version={max(versions)}")
+    return spark.read.parquet(f"{base}/version={int(latest)}")
 
 
 def run_to_end(query: StreamingQuery) -> None:

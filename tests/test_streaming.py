@@ -161,9 +161,11 @@ def test_snapshot_sink_names_view_and_restores_state(spark, tmp_path):
     write_batches(spark, more, [[("b", 5.0)]], schema)
     os.rename(f"{more}/b0.parquet", f"{src}/b9.parquet")
     agg = keyed_aggregate(file_stream(spark, src, schema), "k", aggs)
-    S.run_to_end(S.snapshot_sink(agg, "my-topic.v1", out, cp, available_now=True))
+    S.run_to_end(S.snapshot_sink(agg, "my-topic.v1", out, cp, available_now=True, keep_versions=1))
     latest = {r["k"]: (r["total"], r["n"]) for r in S.latest_snapshot(spark, out).collect()}
     assert latest == {"a": (3.0, 2), "b": (5.0, 2)}
+    versions = sorted(f for f in os.listdir(out) if f.startswith("version="))
+    assert len(versions) >= 1 and f"version={max(int(v.split('=')[1]) for v in versions)}" in versions
 
 
 def test_keyed_aggregate_needs_aggregates(spark):
