@@ -7,8 +7,11 @@ so column pruning and filters reach the Parquet reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meshspark.functions.columns import iso_date
 from meshspark.session import table_path
@@ -24,34 +27,40 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def conform(raw: DataFrame, schema: str,
+            converters: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+    """Select exactly the declared columns, in order, with their declared types.
+
+    A converter turns a raw column into its declared value (for example text
+    into a date); other columns are cast.  One output row per input row.
+    """
+    converters = converters or {}
+    fields = T.StructType.fromDDL(schema).fields
+    cols = []
+    for f in fields:
+        raw_col = F.col(f.name)
+        value = converters[f.name](raw_col) if f.name in converters else raw_col
+        cols.append(value.cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
+
+
 def conform_sales(raw: DataFrame) -> DataFrame:
     """Raw purchases to the sales product schema.
 
     ``date`` is parsed from YYYY-MM-DD text (trimmed); other forms give NULL.
     Identifiers and amounts pass through unchanged; one row per input row.
     """
-    return raw.select(
-        iso_date(F.col("date")).alias("date"),
-        F.col("product_id").cast("string").alias("product_id"),
-        F.col("amount").cast("double").alias("amount"),
-        F.col("customer_id").cast("string").alias("customer_id"),
-    )
+    return conform(raw, SALES_SCHEMA, {"date": iso_date})
 
 
 def conform_customer(raw: DataFrame) -> DataFrame:
     """Raw customer profiles to the customer product schema, text unchanged."""
-    return raw.select(*(F.col(c).cast("string").alias(c)
-                        for c in ("customer_id", "name", "email", "tier")))
+    return conform(raw, CUSTOMER_SCHEMA)
 
 
 def conform_product(raw: DataFrame) -> DataFrame:
     """Raw product list to the product product schema, values unchanged."""
-    return raw.select(
-        F.col("product_id").cast("string").alias("product_id"),
-        F.col("name").cast("string").alias("name"),
-        F.col("category").cast("string").alias("category"),
-        F.col("price").cast("double").alias("price"),
-    )
+    return conform(raw, PRODUCT_SCHEMA)
 
 
 def sales_source(spark: SparkSession, root: str) -> DataFrame:

@@ -90,3 +90,23 @@ def test_http_transport_reports_failures_as_rows():
                              "params": [[{"key": "page", "value": "1"}]]})
     out = api.HttpTransport(timeout=1).fetch(requests)
     assert list(out["status"]) == [599] and "unknown url type" in out["body"][0]
+
+
+def test_six_decimal_rendering_matches_exact_arithmetic(spark):
+    import decimal
+    import random
+
+    from meshspark.functions.columns import six_decimals
+
+    rng = random.Random(3)
+    values = [0.0, -0.0, 0.9123456, 0.9123455, 1000.0, -0.5, -0.0000004, 1e-7, 123456789.1234567,
+              -98765.4321] + [rng.uniform(-1e6, 1e6) for _ in range(200)] + [rng.random() for _ in range(200)]
+
+    def expected(x):
+        n = int(decimal.Decimal(x * 1000000.0 + 0.5).to_integral_value(rounding=decimal.ROUND_FLOOR))
+        sign = "-" if n < 0 else ""
+        return f"{sign}{abs(n) // 1000000}.{abs(n) % 1000000:06d}"
+
+    df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
+    got = [r[0] for r in df.select(six_decimals(F.col("x"))).collect()]
+    assert got == [expected(v) for v in values]
