@@ -38,34 +38,39 @@ class Transport:
 
 
 class HttpTransport(Transport):
-    """GET ``endpoint?params`` with the standard library; errors become
-    status 599 with the error text as body."""
+    """GET ``endpoint?params`` with the standard library, several requests
+    at a time within each batch; errors become status 599 with the error
+    text as body, so a failed request is quarantined rather than lost."""
 
-    def __init__(self, timeout: float = 30.0, headers: dict[str, str] | None = None):
+    def __init__(self, timeout: float = 30.0, headers: dict[str, str] | None = None,
+                 concurrency: int = 8):
         self.timeout = timeout
         self.headers = dict(headers or {})
+        self.concurrency = max(1, concurrency)
 
-    def fetch(self, requests: pd.DataFrame) -> pd.DataFrame:
+    def _get(self, endpoint: str, params) -> tuple[int, str]:
         import urllib.error
         import urllib.parse
         import urllib.request
 
-        statuses, bodies = [], []
-        for endpoint, params in zip(requests["endpoint"], requests["params"]):
-            pairs = [(p["key"], p["value"]) for p in (params if params is not None else [])]
-            url = endpoint + ("?" + urllib.parse.urlencode(pairs) if pairs else "")
-            req = urllib.request.Request(url, headers=self.headers)
-            try:
-                with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                    statuses.append(resp.status)
-                    bodies.append(resp.read().decode("utf-8", "replace"))
-            except urllib.error.HTTPError as err:
-                statuses.append(err.code)
-                bodies.append(err.read().decode("utf-8", "replace"))
-            except Exception as err:  # network failure: keep the request, mark it
-                statuses.append(599)
-                bodies.append(str(err))
-        return pd.DataFrame({"status": statuses, "body": bodies})
+        pairs = [(p["key"], p["value"]) for p in (params if params is not None else [])]
+        url = endpoint + ("?" + urllib.parse.urlencode(pairs) if pairs else "")
+        req = urllib.request.Request(url, headers=self.headers)
+        try:
+            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+                return resp.status, resp.read().decode("utf-8", "replace")
+        except urllib.error.HTTPError as err:
+            return err.code, err.read().decode("utf-8", "replace")
+        except Exception as err:  # network failure: keep the request, mark it
+            return 599, str(err)
+
+    def fetch(self, requests: pd.DataFrame) -> pd.DataFrame:
+        from concurrent.futures import ThreadPoolExecutor
+
+        params = requests["params"] if "params" in requests else [None] * len(requests)
+        with ThreadPoolExecutor(self.concurrency) as pool:
+            answers = list(pool.map(self._get, requests["endpoint"], params))
+        return pd.DataFrame({"status": [a[0] for a in answers], "body": [a[1] for a in answers]})
 
 
 class ReplayTransport(Transport):

@@ -90,3 +90,27 @@ def test_approximate_uniqueness_within_five_percent(spark, scale):
     assert set(got) == {k for k in want if k.endswith("_uniqueness")}
     for k, v in got.items():
         assert abs(v - want[k]) <= 0.05 * want[k], k
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_history_matches_duckdb(spark, scale):
+    folder = data_dir(scale)
+    con = duckdb_for(folder)
+    rows = con.execute(
+        "SELECT product_name, timestamp, list(DISTINCT struct_pack(m := metric, v := value)) "
+        "FROM metric_log GROUP BY ALL").fetchall()
+    want = {}
+    for name, ts, pairs in rows:
+        entries = {}
+        for p in pairs:
+            entries.setdefault(p["m"], []).append(p["v"])
+        want[(name, ts)] = entries
+    got = {(r["product_name"], r["timestamp"]): r["metrics"]
+           for r in jobs.quality_history(spark, folder).collect()}
+    assert got.keys() == want.keys()
+    for key, metrics in got.items():
+        assert metrics.keys() == want[key].keys()
+        for m, v in metrics.items():
+            options = want[key][m]
+            assert any((v is None and o is None) or (v is not None and o is not None and
+                       (v == o or (v != v and o != o))) for o in options), (key, m)
