@@ -211,3 +211,38 @@ def test_checked_ingest_restart_adds_only_new_batches(spark, tmp_path):
     assert sorted((r["batch_id"], r["value"]) for r in logged) == [(0, 2.0), (1, 1.0)]
     k_completeness = spark.read.parquet(metrics).filter("metric = 'k_completeness' AND batch_id = 0")
     assert [r["value"] for r in k_completeness.collect()] == [0.5]
+
+
+class RecordingReader:
+    """Stands in for DataStreamReader and records how it is configured."""
+
+    def __init__(self):
+        self.calls = []
+
+    def format(self, name):
+        self.calls.append(("format", name))
+        return self
+
+    def option(self, key, value):
+        self.calls.append(("option", key, value))
+        return self
+
+    def load(self):
+        self.calls.append(("load",))
+        return "stream"
+
+
+class RecordingSession:
+    def __init__(self):
+        self.readStream = RecordingReader()
+
+
+def test_kafka_reader_options():
+    from meshspark.sources import topics
+
+    session = RecordingSession()
+    assert topics.read_records(session, "sales", servers="b1:9092,b2:9092",
+                               starting_offsets="latest") == "stream"
+    assert session.readStream.calls == [
+        ("format", "kafka"), ("option", "kafka.bootstrap.servers", "b1:9092,b2:9092"),
+        ("option", "subscribe", "sales"), ("option", "startingOffsets", "latest"), ("load",)]
