@@ -50,14 +50,17 @@ class MeshPlatform:
 
     Access is decided from the catalog before a product's plan is built, so
     a denied read never touches the product's source and logs nothing.
+    ``approx_uniqueness`` profiles served products with HyperLogLog++ instead
+    of exact distinct counts, for very large products.
     Access checks are cooperative: anyone holding the session can still read
     the source tables directly.
     """
 
     def __init__(self, spark: SparkSession, catalog: DataFrame,
                  products: dict[str, ProductSpec], metrics_log: MetricsLog,
-                 policy: Policy | None = None):
+                 policy: Policy | None = None, approx_uniqueness: bool = False):
         self.spark = spark
+        self.approx_uniqueness = approx_uniqueness
         self.catalog = catalog
         self.products = products
         self.metrics_log = metrics_log
@@ -88,7 +91,8 @@ class MeshPlatform:
         if not self.authorize(name, user):
             return self._denied(name)
         df = self.products[name].build()
-        self.metrics_log.append(quality_report(df, name, report_time_ms).metrics)
+        report = quality_report(df, name, report_time_ms, self.approx_uniqueness)
+        self.metrics_log.append(report.metrics)
         return df
 
     def governed_join(self, user: User, left: str = "sales", right: str = "customer",

@@ -88,8 +88,9 @@ def test_bucketed_join_equals_brute_force_on_batches(spark):
     left[0] = ("L0", "a", left[0][2])
     ldf, rdf = spark.createDataFrame(left, ROW), spark.createDataFrame(right, ROW)
     want = brute_force_join(left, right, dt.timedelta(minutes=5), dt.timedelta(minutes=5))
-    for bucketed in (True, False):
-        got = interval_join(ldf, rdf, "k", time_col="t", watermark=None, bucketed=bucketed)
+    for bucketed, width in ((True, None), (True, "1 minute"), (True, "7 seconds"), (False, None)):
+        got = interval_join(ldf, rdf, "k", time_col="t", watermark=None, bucketed=bucketed,
+                            bucket_width=width)
         pairs = sorted(((r["id"], r["id_right"]) for r in got.collect()),
                        key=lambda p: (p[0], p[1] or ""))
         assert pairs == want
