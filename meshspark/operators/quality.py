@@ -42,15 +42,27 @@ def is_comparable(data_type: T.DataType) -> bool:
     return True
 
 
-def metric_columns(df: DataFrame, approx_uniqueness: bool = False) -> list[tuple[str, Column]]:
-    """(metric name, aggregate expression) pairs of the standard profile."""
+FAMILIES = ("total_records", "completeness", "uniqueness", "empty_strings", "negative_values")
+
+
+def metric_columns(df: DataFrame, approx_uniqueness: bool = False,
+                   families: tuple[str, ...] = FAMILIES) -> list[tuple[str, Column]]:
+    """(metric name, aggregate expression) pairs of the standard profile,
+    limited to the given metric families."""
+    unknown = set(families) - set(FAMILIES)
+    if unknown:
+        raise ValueError(f"unknown metric families {sorted(unknown)}")
     total = F.count(F.lit(1))
-    pairs: list[tuple[str, Column]] = [("total_records", total.cast("double"))]
+    pairs: list[tuple[str, Column]] = []
+    if "total_records" in families:
+        pairs.append(("total_records", total.cast("double")))
     for field in df.schema.fields:
+        if "completeness" not in families:
+            break
         c = col_of(field.name)
         pairs.append((f"{field.name}_completeness", F.try_divide(F.count(c), total)))
     for field in df.schema.fields:
-        if not is_comparable(field.dataType):
+        if "uniqueness" not in families or not is_comparable(field.dataType):
             continue
         # struct(c) is never NULL, so a NULL value counts as one distinct value.
         wrapped = F.struct(col_of(field.name).alias("v"))
@@ -61,31 +73,30 @@ def metric_columns(df: DataFrame, approx_uniqueness: bool = False) -> list[tuple
         pairs.append((f"{field.name}_uniqueness", F.try_divide(distinct, total)))
     for field in df.schema.fields:
         c = col_of(field.name)
-        if isinstance(field.dataType, T.StringType):
+        if isinstance(field.dataType, T.StringType) and "empty_strings" in families:
             pairs.append((f"{field.name}_empty_strings",
                           F.try_divide(F.count_if(c == F.lit("")), total)))
-        elif is_numeric(field.dataType):
+        elif is_numeric(field.dataType) and "negative_values" in families:
             pairs.append((f"{field.name}_negative_values",
                           F.try_divide(F.count_if(c < F.lit(0)), total)))
     return pairs
 
 
-def profile(df: DataFrame, approx_uniqueness: bool = False) -> DataFrame:
-    """All metrics of a frame as ``(metric, value)`` rows, from one aggregate."""
-    pairs = metric_columns(df, approx_uniqueness)
+def profile(df: DataFrame, approx_uniqueness: bool = False,
+            families: tuple[str, ...] = FAMILIES) -> DataFrame:
+    """Metrics of a frame as ``(metric, value)`` rows, from one aggregate.
+
+    ``families`` limits the profile (and the work) to some metric families.
+    """
+    pairs = metric_columns(df, approx_uniqueness, families)
+    if not pairs:
+        return df.sparkSession.createDataFrame([], "metric STRING, value DOUBLE")
     packed = F.array(*[F.struct(F.lit(name).alias("metric"),
                                 expr.cast("double").alias("value"))
                        for name, expr in pairs])
     return df.agg(packed.alias("m")).select(F.inline("m"))
 
 
-def select_metrics(metrics: DataFrame, suffix: str) -> DataFrame:
-    """Keep the metrics of one family, e.g. ``_completeness``."""
-    if suffix == "total_records":
-        return metrics.filter(F.col("metric") == "total_records")
-    return metrics.filter(F.col("metric").endswith(suffix))
-
-
 def zscore_anomalies(df: DataFrame, columns: list[str] | None = None) -> DataFrame | None:
     """Rows where any numeric column lies more than three sample deviations
     from its mean, with a ``<col>_zscore`` column per numeric column.

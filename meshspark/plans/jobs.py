@@ -139,39 +139,38 @@ def access_filter_data(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- quality metrics -------------------------------------------------------
 
-def _metric_family(df: DataFrame, suffix: str, approx: bool = False) -> DataFrame:
-    return Q.select_metrics(Q.profile(df, approx_uniqueness=approx), suffix)
+def _metric_family(df: DataFrame, family: str, approx: bool = False) -> DataFrame:
+    """One metric family of a frame; only its aggregates are computed."""
+    return Q.profile(df, approx_uniqueness=approx, families=(family,))
 
 
 def quality_total_records(spark: SparkSession, root: str) -> DataFrame:
-    df = read_table(spark, root, "customer_profiles")
-    return df.agg(F.count(F.lit(1)).cast("double").alias("value")) \
-        .select(F.lit("total_records").alias("metric"), "value")
+    return _metric_family(read_table(spark, root, "customer_profiles"), "total_records")
 
 
 def quality_completeness(spark: SparkSession, root: str) -> DataFrame:
     df = read_table(spark, root, "customer_profiles")
-    return _metric_family(df, "_completeness")
+    return _metric_family(df, "completeness")
 
 
 def quality_uniqueness(spark: SparkSession, root: str) -> DataFrame:
     df = read_table(spark, root, "customer_profiles")
-    return _metric_family(df, "_uniqueness")
+    return _metric_family(df, "uniqueness")
 
 
 def quality_empty_strings(spark: SparkSession, root: str) -> DataFrame:
     df = read_table(spark, root, "customer_profiles")
-    return _metric_family(df, "_empty_strings")
+    return _metric_family(df, "empty_strings")
 
 
 def quality_negative_values(spark: SparkSession, root: str) -> DataFrame:
     df = read_table(spark, root, "purchases")
-    return _metric_family(df, "_negative_values")
+    return _metric_family(df, "negative_values")
 
 
 def quality_uniqueness_approx(spark: SparkSession, root: str) -> DataFrame:
     df = read_table(spark, root, "purchases")
-    return _metric_family(df, "_uniqueness", approx=True)
+    return _metric_family(df, "uniqueness", approx=True)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -134,3 +134,17 @@ def test_digest_formats_six_decimals_in_code_point_order(spark):
         "Alert: B_uniqueness = 0.500000 is below threshold 0.900000\n"
         "Alert: b_completeness = 0.912346 is below threshold 0.950000\n"
         "Alert: total_records = 3.000000 is below threshold 1000.000000")
+
+
+def test_single_family_profile_plans_only_its_aggregates(spark, tmp_path):
+    path = str(tmp_path / "t")
+    spark.createDataFrame(PROFILE_ROWS, PROFILE_SCHEMA).write.parquet(path)
+    df = spark.read.parquet(path)
+    completeness = Q.profile(df, families=("completeness",))
+    plan = completeness._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in plan
+    assert {r["metric"] for r in completeness.collect()} == {
+        "id_completeness", "s_completeness", "x_completeness"}
+    assert Q.profile(df, families=()).count() == 0
+    with pytest.raises(ValueError):
+        Q.profile(df, families=("nope",))
