@@ -114,3 +114,20 @@ def test_history_matches_duckdb(spark, scale):
             options = want[key][m]
             assert any((v is None and o is None) or (v is not None and o is not None and
                        (v == o or (v != v and o != o))) for o in options), (key, m)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_product_alerts_match_duckdb_metrics(spark, scale):
+    folder = data_dir(scale)
+    con = duckdb_for(folder)
+    rules = con.execute("SELECT key, threshold FROM alert_rules").fetchall()
+    want = set()
+    for product, source in (("sales", "publish_sales"), ("customer", "publish_customer"),
+                            ("product", "publish_product")):
+        for metric, value in expected_metrics(con, sql_file(source)).items():
+            for key, threshold in rules:
+                if value is not None and value == value and key in metric and value < threshold:
+                    want.add((product, metric, key))
+    rows = jobs.product_quality_alerts(spark, folder).collect()
+    got = {(r["product_name"], r["metric"], r["rule_key"]) for r in rows}
+    assert got == want and len(rows) == len(got)
