@@ -57,7 +57,11 @@ def test_interval_join_with_late_rows(spark, tmp_path, bucketed):
                            file_stream(spark, str(tmp_path / "right"), ROW), "k", time_col="t",
                            bucketed=bucketed)
     out, cp = str(tmp_path / "out"), str(tmp_path / "cp")
-    S.run_to_end(S.parquet_sink(joined, out, cp, available_now=True))
+    query = S.parquet_sink(joined, out, cp, available_now=True)
+    S.run_to_end(query)
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0)
+                  for p in query.recentProgress for op in p.get("stateOperators", []))
+    assert dropped >= 1
     got = sorted((r["id"], r["id_right"]) for r in spark.read.parquet(out).collect()
                  if r["id"] != "sL")
     assert got == sorted([("L1", "R1"), ("L1", "R2"), ("L2", None), ("L3", None), ("L4", None),
@@ -247,3 +251,28 @@ def test_kafka_reader_options():
     assert session.readStream.calls == [
         ("format", "kafka"), ("option", "kafka.bootstrap.servers", "b1:9092,b2:9092"),
         ("option", "subscribe", "sales"), ("option", "startingOffsets", "latest"), ("load",)]
+
+
+def test_decoded_landing_restart_splits_and_adds_only_new_rows(spark, tmp_path):
+    from meshspark.streaming import decode as D
+    from meshspark.streaming.decode import SALES_FIELDS
+
+    schema = "value STRING, timestamp TIMESTAMP"
+    src = str(tmp_path / "src")
+    write_batches(spark, src, [[('{"event_id": 1, "amount": 2.5}', at(1, 0)), ("{bad", at(1, 1)),
+                                (None, at(1, 2))]], schema)
+    out, quarantine, cp = str(tmp_path / "out"), str(tmp_path / "q"), str(tmp_path / "cp")
+
+    def run():
+        decoded = D.decode_keeping_payload(file_stream(spark, src, schema), SALES_FIELDS)
+        S.run_to_end(S.split_sink(decoded, out, quarantine, cp, available_now=True))
+
+    run()
+    later = str(tmp_path / "later")
+    write_batches(spark, later, [[('{"event_id": 2, "customer_id": "c"}', at(1, 3)), ("", at(1, 4))]], schema)
+    os.rename(f"{later}/b0.parquet", f"{src}/b9.parquet")
+    run()
+    landed = sorted(r["event_id"] for r in spark.read.parquet(out).collect())
+    held = sorted(str(r["payload"]) for r in spark.read.parquet(quarantine).collect())
+    assert landed == [1, 2]
+    assert held == ["", "None", "{bad"]
