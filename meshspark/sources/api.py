@@ -36,6 +36,11 @@ class Transport:
     def fetch(self, requests: pd.DataFrame) -> pd.DataFrame:
         raise NotImplementedError
 
+    def fetch_frame(self, requests: DataFrame, keep: list[str]) -> DataFrame | None:
+        """A DataFrame-level fetch, for transports that need no Python; None
+        means "use :meth:`fetch` on executors"."""
+        return None
+
 
 class HttpTransport(Transport):
     """GET ``endpoint?params`` with the standard library, several requests
@@ -84,6 +89,11 @@ class ReplayTransport(Transport):
     def fetch(self, requests: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"status": requests["status"], "body": requests["body"]})
 
+    def fetch_frame(self, requests: DataFrame, keep: list[str]) -> DataFrame:
+        # Replaying needs no Python at all: the answers are columns already.
+        return requests.select(*keep, F.col("status").cast("int").alias("status"),
+                               F.col("body").cast("string").alias("body"))
+
 
 def _ship_by_value(transport: Transport) -> None:
     """Pickle this package (and the transport's module) by value, so that
@@ -102,6 +112,9 @@ def fetch(requests: DataFrame, transport: Transport, partitions: int | None = No
     """Fetch every request on the executors; keeps request columns and adds
     ``status`` and ``body`` (replacing recorded ones)."""
     keep = [c for c in requests.columns if c not in ("status", "body")]
+    direct = transport.fetch_frame(requests, keep)
+    if direct is not None:
+        return direct
     out_schema = T.StructType(requests.select(*keep).schema.fields
                               + T.StructType.fromDDL(RESPONSE_FIELDS).fields)
     if partitions:

@@ -76,11 +76,12 @@ def test_many_term_search_needs_no_join_or_shuffle(spark, sf0001):
     assert "Join" not in plan and "Exchange" not in plan
 
 
-def test_batch_jobs_run_no_python_except_api_fetch(spark, sf0001):
+def test_batch_jobs_run_no_python(spark, sf0001):
     names = [n for n in ("daily_sales", "customer_tiers", "sales_with_customer", "quality_report",
                          "quality_history", "quality_alerts", "quality_alert_digest",
                          "access_domain_policy", "catalog_resolve_names", "stream_payload_decode",
-                         "stream_corrupt_payloads", "quality_zscore_anomalies", "stream_watermark")]
+                         "stream_corrupt_payloads", "quality_zscore_anomalies", "stream_watermark",
+                         "api_ingest", "api_failed_requests")]
     for name in names:
         plan = executed(getattr(jobs, name)(spark, sf0001))
         assert "Python" not in plan and "MapInPandas" not in plan, name

@@ -110,3 +110,18 @@ def test_six_decimal_rendering_matches_exact_arithmetic(spark):
     df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
     got = [r[0] for r in df.select(six_decimals(F.col("x"))).collect()]
     assert got == [expected(v) for v in values]
+
+
+def test_replay_and_python_paths_agree(spark, tmp_path, sf0001):
+    class PandasReplay(api.ReplayTransport):
+        """Replays through the executor-side pandas path."""
+
+        def fetch_frame(self, requests, keep):
+            return None
+
+    requests = tables.read_table(spark, sf0001, "api_responses")
+    fast = api.fetch(requests, api.ReplayTransport())
+    slow = api.fetch(requests, PandasReplay(), partitions=3)
+    assert "MapInPandas" not in fast._jdf.queryExecution().executedPlan().toString()
+    assert fast.columns == slow.columns
+    assert sorted(map(repr, map(tuple, fast.collect()))) == sorted(map(repr, map(tuple, slow.collect())))
