@@ -14,6 +14,7 @@ from meshspark.operators.access import DomainPolicy, Policy, User, can_access, f
 from meshspark.operators.catalog import lookup
 from meshspark.operators.monitoring import MetricsLog
 from meshspark.operators.quality import quality_report
+from meshspark.session import shared_dir
 from meshspark.sources import tables
 
 
@@ -21,11 +22,15 @@ from meshspark.sources import tables
 class ProductSpec:
     """How to build a product lazily, and which entry authorizes it.
 
-    A roll-up is authorized against its parent's catalog entry.
+    A roll-up is authorized against its parent's catalog entry.  ``materialize``
+    marks products whose result is small next to their input (roll-ups): a
+    governed read checkpoints them once, so profiling and serving share one
+    pass over the source.
     """
 
     build: Callable[[], DataFrame]
     parent: str | None = None
+    materialize: bool = False
 
 
 def default_products(spark: SparkSession, root: str,
@@ -37,11 +42,14 @@ def default_products(spark: SparkSession, root: str,
             lambda: P.publish(tables.customer_source(spark, root), "customer", as_of)),
         "product": ProductSpec(
             lambda: P.publish(tables.product_source(spark, root), "product", as_of)),
-        "daily_sales": ProductSpec(lambda: P.daily_sales(tables.sales_source(spark, root)), "sales"),
+        "daily_sales": ProductSpec(lambda: P.daily_sales(tables.sales_source(spark, root)),
+                                   "sales", materialize=True),
         "customer_tiers": ProductSpec(
-            lambda: P.customer_tiers(tables.customer_source(spark, root)), "customer"),
+            lambda: P.customer_tiers(tables.customer_source(spark, root)), "customer",
+            materialize=True),
         "products_by_category": ProductSpec(
-            lambda: P.products_by_category(tables.product_source(spark, root)), "product"),
+            lambda: P.products_by_category(tables.product_source(spark, root)), "product",
+            materialize=True),
     }
 
 
@@ -90,7 +98,11 @@ class MeshPlatform:
             return None
         if not self.authorize(name, user):
             return self._denied(name)
-        df = self.products[name].build()
+        spec = self.products[name]
+        df = spec.build()
+        if spec.materialize:
+            shared_dir(self.spark)  # reliable checkpoints go to the shared folder
+            df = df.checkpoint(eager=True)
         report = quality_report(df, name, report_time_ms, self.approx_uniqueness)
         self.metrics_log.append(report.metrics)
         return df

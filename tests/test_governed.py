@@ -60,3 +60,13 @@ def test_shared_dir_comes_from_the_session(spark):
     assert base
     a, b = run_dir(spark, "x"), run_dir(spark, "x")
     assert a != b and a.startswith(base.rstrip("/"))
+
+
+def test_rollup_is_computed_once_for_profile_and_read(spark, sf001, tmp_path):
+    p, _ = platform(spark, sf001, tmp_path)
+    df = p.governed_read("daily_sales", ANALYTICS)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "purchases" not in plan and "FileScan" not in plan
+    want = {(r["date"], round(r["daily_sales"], 6)) for r in
+            p.products["daily_sales"].build().collect()}
+    assert {(r["date"], round(r["daily_sales"], 6)) for r in df.collect()} == want
