@@ -70,3 +70,14 @@ def test_rollup_is_computed_once_for_profile_and_read(spark, sf001, tmp_path):
     want = {(r["date"], round(r["daily_sales"], 6)) for r in
             p.products["daily_sales"].build().collect()}
     assert {(r["date"], round(r["daily_sales"], 6)) for r in df.collect()} == want
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, tmp_path, capsys):
+    from meshspark.__main__ import main, registry
+
+    names = registry()
+    assert {"daily_sales", "governed_read", "stream_keyed_aggregate", "stream_watermark"} <= set(names)
+    assert main(["--list"]) == 0
+    out = str(tmp_path / "daily")
+    assert main(["daily_sales", sf0001, "--output", out]) == 0
+    assert spark.read.parquet(out).count() == names["daily_sales"](spark, sf0001).count()
