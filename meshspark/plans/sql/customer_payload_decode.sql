@@ -1,5 +1,5 @@
 -- Customer payloads decoded with strict JSON types; invalid ones kept aside.
-WITH r AS (SELECT decode(value) AS p, timestamp FROM topic_records WHERE topic = 'customers'),
+WITH r AS (SELECT decode(value) AS p, timestamp FROM (SELECT * REPLACE (timezone('UTC', timestamp) AS timestamp) FROM topic_records) topic_records WHERE topic = 'customers'),
 v AS (
   SELECT p, timestamp,
          CASE WHEN json_valid(p) AND json_type(p) = 'OBJECT' THEN

@@ -1,5 +1,5 @@
 -- Records of either topic whose payload is NULL, empty or invalid for its topic.
-WITH r AS (SELECT topic, partition, "offset", timestamp, decode(value) AS p FROM topic_records
+WITH r AS (SELECT topic, partition, "offset", timestamp, decode(value) AS p FROM (SELECT * REPLACE (timezone('UTC', timestamp) AS timestamp) FROM topic_records) topic_records
            WHERE topic IN ('sales', 'customers')),
 v AS (
   SELECT *,

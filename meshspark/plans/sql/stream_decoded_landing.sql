@@ -1,5 +1,5 @@
 -- Valid sales payloads as typed rows.
-WITH r AS (SELECT decode(value) AS p, timestamp FROM topic_records WHERE topic = 'sales'),
+WITH r AS (SELECT decode(value) AS p, timestamp FROM (SELECT * REPLACE (timezone('UTC', timestamp) AS timestamp) FROM topic_records) topic_records WHERE topic = 'sales'),
 v AS (
   SELECT p, timestamp,
          CASE WHEN json_valid(p) AND json_type(p) = 'OBJECT' THEN

@@ -1,5 +1,5 @@
 -- Per-product sum, average and count of decoded sales amounts (undecodable rows in the NULL group).
-WITH r AS (SELECT decode(value) AS p FROM topic_records WHERE topic = 'sales'),
+WITH r AS (SELECT decode(value) AS p FROM (SELECT * REPLACE (timezone('UTC', timestamp) AS timestamp) FROM topic_records) topic_records WHERE topic = 'sales'),
 v AS (
   SELECT p,
          CASE WHEN json_valid(p) AND json_type(p) = 'OBJECT' THEN

@@ -3,7 +3,7 @@ WITH w AS (
   SELECT topic, partition, "offset", timestamp,
          max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
                               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 MINUTE AS watermark
-  FROM topic_records)
+  FROM (SELECT * REPLACE (timezone('UTC', timestamp) AS timestamp) FROM topic_records) topic_records)
 SELECT topic, partition, "offset", timestamp, watermark,
        (epoch_us(watermark) - epoch_us(timestamp)) / 1000000.0 AS behind_seconds
 FROM w WHERE timestamp < watermark
