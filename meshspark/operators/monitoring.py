@@ -82,6 +82,21 @@ def quality_history(metrics: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics"))
 
 
+def history_of(reports: list) -> DataFrame:
+    """Quality history of in-hand reports (``QualityReport`` objects)."""
+    if not reports:
+        raise ValueError("give at least one report")
+    metrics = reports[0].metrics
+    for r in reports[1:]:
+        metrics = metrics.unionByName(r.metrics)
+    return quality_history(metrics)
+
+
+def alert_message(report, rules: DataFrame) -> DataFrame:
+    """The alert message of one report: one row, or none when nothing alerts."""
+    return alert_digest(alerts(report.metrics, rules))
+
+
 class MetricsLog:
     """An append-only Parquet table of quality metrics, partitioned by product.
 

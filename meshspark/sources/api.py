@@ -132,6 +132,15 @@ def fetch(requests: DataFrame, transport: Transport, partitions: int | None = No
     return requests.mapInPandas(run, out_schema)
 
 
+def requests_frame(spark, calls: list[tuple[str, dict[str, str]]]) -> DataFrame:
+    """A requests frame ``(request_id, endpoint, params)`` for a few calls
+    made from the driver, numbered in order."""
+    rows = [(i + 1, endpoint, [{"key": k, "value": v} for k, v in params.items()])
+            for i, (endpoint, params) in enumerate(calls)]
+    return spark.createDataFrame(
+        rows, "request_id BIGINT, endpoint STRING, params ARRAY<STRUCT<key: STRING, value: STRING>>")
+
+
 def _records(body: Column) -> Column:
     """The 'records' array of a JSON object body, or NULL."""
     v = F.try_parse_json(body)
