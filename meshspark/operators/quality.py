@@ -56,11 +56,10 @@ def metric_columns(df: DataFrame, approx_uniqueness: bool = False,
     pairs: list[tuple[str, Column]] = []
     if "total_records" in families:
         pairs.append(("total_records", total.cast("double")))
-    for field in df.schema.fields:
-        if "completeness" not in families:
-            break
-        c = col_of(field.name)
-        pairs.append((f"{field.name}_completeness", F.try_divide(F.count(c), total)))
+    if "completeness" in families:
+        for field in df.schema.fields:
+            c = col_of(field.name)
+            pairs.append((f"{field.name}_completeness", F.try_divide(F.count(c), total)))
     for field in df.schema.fields:
         if "uniqueness" not in families or not is_comparable(field.dataType):
             continue
