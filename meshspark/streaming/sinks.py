@@ -162,12 +162,20 @@ LATEST_FILE = "_latest"
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file: write a temporary file, then rename it."""
+    import uuid
+
+    jvm = spark.sparkContext._jvm
     hpath, fs = _fs(spark, path)
-    out = fs.create(hpath, True)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(hpath):
+        fs.delete(hpath, False)
+    fs.rename(tmp, hpath)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
@@ -223,7 +231,13 @@ def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
     base = output.rstrip("/")
     latest = _read_text(spark, f"{base}/{LATEST_FILE}")
     if latest is None:
-        raise FileNotFoundError(f"no snapshot under {output}")
+        # The pointer is being replaced (or was never written): list versions.
+        path, fs = _fs(spark, base)
+        versions = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
+                    if st.isDirectory() and st.getPath().getName().startswith("version=")]
+        if not versions:
+            raise FileNotFoundError(f"no snapshot under {output}")
+        latest = max(versions)
     return spark.read.parquet(f"{base}/version={int(latest)}")
 
 
