@@ -63,12 +63,14 @@ def metric_columns(df: DataFrame, approx_uniqueness: bool = False,
     for field in df.schema.fields:
         if "uniqueness" not in families or not is_comparable(field.dataType):
             continue
-        # struct(c) is never NULL, so a NULL value counts as one distinct value.
-        wrapped = F.struct(col_of(field.name).alias("v"))
+        # Distinct non-NULL values, plus one when a NULL is present: NULL
+        # counts as one value.
+        c = col_of(field.name)
+        has_null = F.max(c.isNull().cast("int"))
         if approx_uniqueness:
-            distinct = F.approx_count_distinct(wrapped, APPROX_RSD)
+            distinct = F.approx_count_distinct(c, APPROX_RSD) + has_null
         else:
-            distinct = F.count_distinct(wrapped)
+            distinct = F.count_distinct(c) + has_null
         pairs.append((f"{field.name}_uniqueness", F.try_divide(distinct, total)))
     for field in df.schema.fields:
         c = col_of(field.name)
