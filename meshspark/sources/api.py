@@ -44,16 +44,34 @@ class Transport:
 
 class HttpTransport(Transport):
     """GET ``endpoint?params`` with the standard library, several requests
-    at a time within each batch; errors become status 599 with the error
-    text as body, so a failed request is quarantined rather than lost."""
+    at a time within each batch.  Rate limits and server errors are retried
+    ``retries`` times with exponential backoff; remaining errors become rows
+    (network failures as status 599 with the error text), so a failed
+    request is quarantined rather than lost."""
+
+    RETRY_STATUSES = (429, 500, 502, 503, 504)
 
     def __init__(self, timeout: float = 30.0, headers: dict[str, str] | None = None,
-                 concurrency: int = 8):
+                 concurrency: int = 8, retries: int = 0, backoff: float = 1.0):
         self.timeout = timeout
         self.headers = dict(headers or {})
         self.concurrency = max(1, concurrency)
+        self.retries = max(0, retries)
+        self.backoff = backoff
 
     def _get(self, endpoint: str, params) -> tuple[int, str]:
+        """One request, retried on rate limits and server errors with
+        exponential backoff; the last answer is kept."""
+        import time
+
+        for attempt in range(self.retries + 1):
+            status, body = self._get_once(endpoint, params)
+            if status not in self.RETRY_STATUSES or attempt == self.retries:
+                return status, body
+            time.sleep(self.backoff * (2 ** attempt))
+        return status, body
+
+    def _get_once(self, endpoint: str, params) -> tuple[int, str]:
         import urllib.error
         import urllib.parse
         import urllib.request

@@ -125,3 +125,31 @@ def test_replay_and_python_paths_agree(spark, tmp_path, sf0001):
     assert "MapInPandas" not in fast._jdf.queryExecution().executedPlan().toString()
     assert fast.columns == slow.columns
     assert sorted(map(repr, map(tuple, fast.collect()))) == sorted(map(repr, map(tuple, slow.collect())))
+
+
+def test_http_transport_retries_rate_limits(monkeypatch):
+    import io
+    import urllib.error
+    import urllib.request
+
+    answers = iter([429, 503, 200])
+
+    class Response(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(req, timeout):  # made-up server answers for the test
+        code = next(answers)
+        if code != 200:
+            raise urllib.error.HTTPError(req.full_url, code, "busy", {}, io.BytesIO(b"busy"))
+        return Response(b'{"records": []}')
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    out = api.HttpTransport(retries=2, backoff=0.0).fetch(
+        pd.DataFrame({"endpoint": ["https://example.invalid/p"], "params": [None]}))
+    assert list(out["status"]) == [200] and out["body"][0] == '{"records": []}'
