@@ -56,3 +56,17 @@ def test_requests_frame(spark):
     frame = api.requests_frame(spark, [("https://example.invalid/p", {"page": "1", "category": "toys"})])
     row = frame.collect()[0]
     assert row["request_id"] == 1 and [p["key"] for p in row["params"]] == ["page", "category"]
+
+
+def test_processing_time_trigger_runs_until_stopped(spark, tmp_path):
+    src = str(tmp_path / "topics")
+    dump(spark, src)
+    q = pipelines.start_topic_landing(spark, "customers", str(tmp_path / "land"),
+                                      str(tmp_path / "cp"), trigger="1 second", path=src)
+    try:
+        q.processAllAvailable()
+        assert q.isActive
+    finally:
+        q.stop()
+    rows = spark.read.parquet(str(tmp_path / "land")).collect()
+    assert [(r["domain"], r["value"][:12]) for r in rows] == [("customers", '{"event_id":')]
