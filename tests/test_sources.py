@@ -153,3 +153,15 @@ def test_http_transport_retries_rate_limits(monkeypatch):
     out = api.HttpTransport(retries=2, backoff=0.0).fetch(
         pd.DataFrame({"endpoint": ["https://example.invalid/p"], "params": [None]}))
     assert list(out["status"]) == [200] and out["body"][0] == '{"records": []}'
+
+
+def test_jdbc_numeric_ranges_cover_every_row(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/numdb;create=true"
+    driver = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    rows = [(i, f"r{i}") for i in range(-5, 200, 3)]
+    spark.createDataFrame(rows, "k INT, v STRING").write \
+        .option("createTableColumnTypes", "v VARCHAR(16)").jdbc(url, "N", properties={"driver": driver})
+    df = jdbc.read_jdbc(spark, url, "N", partition_column="k", lower_bound=0, upper_bound=100,
+                        num_partitions=4, driver=driver)
+    assert df.rdd.getNumPartitions() == 4
+    assert sorted(tuple(r) for r in df.collect()) == sorted(rows)
