@@ -72,11 +72,12 @@ def alert_digest(alert_rows: DataFrame) -> DataFrame:
 def quality_history(metrics: DataFrame) -> DataFrame:
     """One row per report with all its metrics as a map.
 
-    Repeated log rows count once.  The log is shuffled once by report; both
-    the per-metric de-duplication and the map assembly then run in place.
+    Repeated log rows count once.  Copies are collapsed first, by an
+    aggregate that de-duplicates on the map side, so even a report replayed
+    into a third of the log never reaches one task whole; the per-report maps
+    are then built from at most one row per metric.
     """
-    by_report = metrics.repartition("product_name", "timestamp")
-    one_per_metric = by_report.groupBy("product_name", "timestamp", "metric") \
+    one_per_metric = metrics.groupBy("product_name", "timestamp", "metric") \
         .agg(F.first("value").alias("value"))
     return one_per_metric.groupBy("product_name", "timestamp").agg(
         F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics"))

@@ -5,11 +5,12 @@ whose event time is behind it is late and is dropped by stateful operators
 (joins, windowed aggregates).  Over a topic, "seen so far" follows the
 topic's own order: earlier offsets of the same partition.
 
-The running maximum is computed in two levels so that no task holds a whole
-partition: offsets are cut into chunks, each chunk's maximum is taken with a
-partial aggregate, a window over the (small) chunk table gives the maximum
-of all earlier chunks, and a window bounded by one chunk gives the maximum
-of earlier offsets inside it.
+Copies of a record are collapsed first.  The running maximum is then
+computed in two levels so that no task holds a whole partition: offsets are
+cut into chunks, each chunk's maximum is taken with a partial aggregate, a
+window over the (small) chunk table gives the maximum of all earlier chunks,
+and a window bounded by one chunk gives the maximum of earlier offsets inside
+it.  Late verdicts are joined back to every copy.
 """
 
 from __future__ import annotations
@@ -32,19 +33,24 @@ def late_records(records: DataFrame, delay: str = "1 minute",
     (``behind_seconds``).
     """
     keys = ["topic", "partition"]
-    rows = records.select(*keys, "offset", "timestamp") \
+    # Copies of a record share its offset and are judged alike: collapse them
+    # first (map-side), so a heavily replayed offset cannot crowd one window.
+    distinct = records.select(*keys, "offset", "timestamp").distinct() \
         .withColumn("chunk", F.floor(F.col("offset") / F.lit(chunk)))
-    chunks = rows.groupBy(*keys, "chunk").agg(F.max("timestamp").alias("chunk_max"))
+    chunks = distinct.groupBy(*keys, "chunk").agg(F.max("timestamp").alias("chunk_max"))
     before = Window.partitionBy(*keys).orderBy("chunk") \
         .rowsBetween(Window.unboundedPreceding, -1)
     chunks = chunks.select(*keys, "chunk", F.max("chunk_max").over(before).alias("earlier_max"))
     inside = Window.partitionBy(*keys, "chunk").orderBy("offset") \
         .rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("inside_max", F.max("timestamp").over(inside))
-    joined = rows.join(chunks, keys + ["chunk"], "left")
-    seen = F.greatest("earlier_max", "inside_max")
-    mark = seen - F.expr(f"INTERVAL {delay}")
-    behind = (F.unix_micros("watermark") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
-    return joined.withColumn("watermark", mark) \
+    judged = distinct.withColumn("inside_max", F.max("timestamp").over(inside)) \
+        .join(chunks, keys + ["chunk"], "left")
+    mark = F.greatest("earlier_max", "inside_max") - F.expr(f"INTERVAL {delay}")
+    late = judged.withColumn("watermark", mark) \
         .filter(F.col("timestamp") < F.col("watermark")) \
+        .select(*keys, "offset", "timestamp", "watermark")
+    # Every copy of a late record is reported.
+    behind = (F.unix_micros("watermark") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+    return records.select(*keys, "offset", "timestamp") \
+        .join(late, keys + ["offset", "timestamp"]) \
         .select(*keys, "offset", "timestamp", "watermark", behind.alias("behind_seconds"))

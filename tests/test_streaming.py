@@ -188,16 +188,20 @@ def test_late_records_match_brute_force_across_chunks(spark):
             minutes = off if off % 7 else off - 5  # every seventh record is five minutes behind
             rows.append(("t", part, off, base + dt.timedelta(minutes=minutes)))
     rows.append(("t", 0, 14, base + dt.timedelta(minutes=9)))  # a replayed copy
+    rows.extend([("t", 1, 7, base + dt.timedelta(minutes=2))] * 30)  # a heavily replayed late record
     df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
     want = set()
     for topic, part, off, ts in rows:
         earlier = [t for tp, p, o, t in rows if tp == topic and p == part and o < off]
         if earlier and ts < max(earlier) - dt.timedelta(minutes=1):
             want.add((part, off, ts))
+    want_rows = sum(1 for _, p, o, t in rows if (p, o, t) in want)
     for chunk in (3, 1000):
+        found = late_records(df, chunk=chunk).collect()
         got = {(r["partition"], r["offset"], r["timestamp"].replace(tzinfo=dt.timezone.utc))
-               for r in late_records(df, chunk=chunk).collect()}
+               for r in found}
         assert got == want and len(want) > 5
+        assert len(found) == want_rows
 
 
 def test_checked_ingest_restart_adds_only_new_batches(spark, tmp_path):
