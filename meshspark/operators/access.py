@@ -70,10 +70,12 @@ class DomainPolicy(Policy):
         (such as a role most users hold) otherwise.
         """
         entries = catalog.select("entry_seq", "name", "domain", "access_policies")
+        # (user, team) and (user, role) pairs are de-duplicated before the
+        # joins, so repeated user rows collapse on the map side.
         teams = users.select(F.col("id").alias("user_id"),
-                             F.explode(F.array_distinct("teams")).alias("k"))
+                             F.explode(F.array_distinct("teams")).alias("k")).distinct()
         roles = users.select(F.col("id").alias("user_id"),
-                             F.explode(F.array_distinct("roles")).alias("k"))
+                             F.explode(F.array_distinct("roles")).alias("k")).distinct()
         by_domain = teams.join(entries.select("entry_seq", "name", "domain",
                                               F.col("domain").alias("k")), "k")
         policies = entries.select("entry_seq", "name", "domain",
