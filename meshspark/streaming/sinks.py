@@ -40,23 +40,18 @@ def bind_output(spark: SparkSession, output: str, checkpoint: str) -> None:
     """
     if _inside(checkpoint, output):
         raise ValueError("the checkpoint must live outside the output folder")
-    jvm = spark.sparkContext._jvm
-    marker, fs = _fs(spark, output.rstrip("/") + "/" + BINDING_FILE)
-    if fs.exists(marker):
-        stream = fs.open(marker)
+    wanted = checkpoint.rstrip("/")
+    path = output.rstrip("/") + "/" + BINDING_FILE
+    bound = _read_text(spark, path)
+    if bound is None:
+        marker, fs = _fs(spark, path)
+        out = fs.create(marker, False)
         try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            bound = reader.readLine()
+            out.write(bytearray(wanted.encode("utf-8")))
         finally:
-            stream.close()
-        if bound != checkpoint:
-            raise ValueError(f"{output} is already written by checkpoint {bound}")
-        return
-    out = fs.create(marker, False)
-    try:
-        out.write(bytearray(checkpoint.encode("utf-8")))
-    finally:
-        out.close()
+            out.close()
+    elif bound.rstrip("/") != wanted:
+        raise ValueError(f"{output} is already written by checkpoint {bound}")
 
 
 def with_trigger(writer: DataStreamWriter, trigger: str | None = DEFAULT_TRIGGER,
