@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meshspark.functions.json import typed_field
+from meshspark.functions.json import field_kind, kind_ok
 
 RESPONSE_FIELDS = "status INT, body STRING"
 
@@ -176,9 +176,14 @@ def product_rows(responses: DataFrame) -> DataFrame:
         .select("request_id", "endpoint", _records(F.col("body")).alias("records"))
     rec = ok.select("request_id", "endpoint", F.explode("records").alias("r")) \
         .filter(F.schema_of_variant(F.col("r")).startswith("OBJECT"))
-    return rec.select("request_id", "endpoint",
-                      *[typed_field(F.col("r"), f"$.{name}", t).alias(name)
-                        for name, t in RECORD_FIELDS])
+    # Each field's JSON kind is computed once, in a projection of its own.
+    kinds = rec.withColumns({f"__kind_{name}": field_kind(F.col("r"), f"$.{name}")
+                             for name, _ in RECORD_FIELDS})
+    return kinds.select("request_id", "endpoint", *[
+        F.when(F.col(f"__kind_{name}").isNotNull() & (F.col(f"__kind_{name}") != "VOID")
+               & kind_ok(F.col(f"__kind_{name}"), t),
+               F.try_variant_get(F.col("r"), f"$.{name}", t)).alias(name)
+        for name, t in RECORD_FIELDS])
 
 
 def failed_requests(responses: DataFrame) -> DataFrame:
