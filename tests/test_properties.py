@@ -75,3 +75,65 @@ class TeamOnly(A.Policy):
         teams = users.select(F.col("id").alias("user_id"), F.explode("teams").alias("name"))
         return teams.join(catalog.select("entry_seq", "name", "domain"), "name") \
             .select("user_id", "entry_seq", "name", "domain")
+
+
+def python_decode(payload, fields):
+    """Plain-Python statement of the payload rules, for comparison."""
+    import json
+
+    if payload is None or payload == "":
+        return tuple([None] * len(fields)) + (None,)
+    try:
+        obj = json.loads(payload)
+    except ValueError:
+        obj = None
+    ok = isinstance(obj, dict)
+    if ok:
+        for name, kind in fields:
+            v = obj.get(name)
+            if v is None:
+                continue
+            if kind == "bigint":
+                ok &= isinstance(v, int) and not isinstance(v, bool) and -2**63 <= v < 2**63
+            elif kind == "double":
+                ok &= isinstance(v, (int, float)) and not isinstance(v, bool)
+            else:
+                ok &= isinstance(v, str)
+    if not ok:
+        return tuple([None] * len(fields)) + (payload,)
+    values = []
+    for name, kind in fields:
+        v = obj.get(name)
+        values.append(float(v) if (kind == "double" and v is not None) else v)
+    return tuple(values) + (None,)
+
+
+text = st.text(st.characters(blacklist_categories=("Cs",)), max_size=6)
+json_value = st.one_of(st.none(), st.booleans(), st.integers(-2**70, 2**70),
+                       st.floats(allow_nan=False, allow_infinity=False), text,
+                       st.lists(st.integers(), max_size=2))
+payloads = st.one_of(
+    st.dictionaries(st.sampled_from(["event_id", "customer_id", "amount", "other"]), json_value,
+                    max_size=4).map(lambda d: __import__("json").dumps(d)),
+    text, st.none(), st.just("[1, 2]"), st.just('{"event_id": 1'))
+
+
+@SETTINGS
+@given(batch=st.lists(payloads, min_size=1, max_size=40))
+def test_payload_decoding_matches_python(spark, batch):
+    from pyspark.sql import functions as F
+
+    from meshspark.functions.json import decode_object
+
+    fields = [("event_id", "bigint"), ("customer_id", "string"), ("amount", "double")]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(batch)], "i INT, p STRING")
+    got = df.select("i", *decode_object(F.col("p"), fields)).orderBy("i").collect()
+    for row, payload in zip(got, batch):
+        want = python_decode(payload, fields)
+        have = tuple(row)[1:]
+        assert len(have) == len(want)
+        for a, b in zip(have, want):
+            if isinstance(b, float) and a is not None:
+                assert math.isclose(a, b, rel_tol=1e-12), (payload, have, want)
+            else:
+                assert a == b, (payload, have, want)
