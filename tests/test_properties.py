@@ -137,3 +137,69 @@ def test_payload_decoding_matches_python(spark, batch):
                 assert math.isclose(a, b, rel_tol=1e-12), (payload, have, want)
             else:
                 assert a == b, (payload, have, want)
+
+
+metric_names = st.sampled_from(["total_records", "a_completeness", "uniqueness_score_completeness",
+                                "b_uniqueness", "x_empty_strings", "Completeness", "c.d_uniqueness"])
+metric_rows = st.lists(st.tuples(st.sampled_from(["p", "q"]), st.integers(1, 3), metric_names,
+                                 st.one_of(st.none(), st.just(float("nan")), st.floats(-2, 2000))),
+                       max_size=30)
+rule_rows = st.lists(st.tuples(st.sampled_from(["completeness", "uniqueness", "total_records",
+                                                "", "score", "Unique"]),
+                               st.floats(-1, 1500, allow_nan=False)),
+                     max_size=5, unique_by=lambda r: r[0])
+
+
+@SETTINGS
+@given(rows=metric_rows, rules=rule_rows)
+def test_alerts_match_brute_force(spark, rows, rules):
+    from meshspark.operators import monitoring as M
+
+    metrics = spark.createDataFrame(rows, Q.METRICS_SCHEMA)
+    rule_df = spark.createDataFrame(rules, M.RULES_SCHEMA)
+    want = {(p, t, m, v, k, th) for p, t, m, v in set(rows) for k, th in rules
+            if v is not None and not math.isnan(v) and k in m and v < th}
+    for limit in (10000, 0):
+        got = {tuple(r) for r in M.alerts(metrics, rule_df, broadcast_limit=limit).collect()}
+        assert got == want
+
+
+records = st.lists(st.one_of(
+    st.fixed_dictionaries({}, optional={"product_id": st.one_of(text, st.integers()),
+                                        "name": text, "category": st.one_of(st.none(), text),
+                                        "price": st.one_of(st.none(), st.floats(-10, 10), text)}),
+    st.integers(), text), max_size=4)
+
+
+@SETTINGS
+@given(bodies=st.lists(st.tuples(st.sampled_from([200, 200, 404]),
+                                 st.one_of(records.map(lambda r: __import__("json").dumps({"records": r})),
+                                           text, st.none())), max_size=8))
+def test_api_parsing_matches_python(spark, bodies):
+    import json
+
+    from meshspark.sources import api
+
+    rows = [(i, "e", s, b) for i, (s, b) in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, "request_id BIGINT, endpoint STRING, status INT, body STRING")
+    want = []
+    for i, s, b in [(r[0], r[2], r[3]) for r in rows]:
+        if s != 200 or not b:
+            continue
+        try:
+            obj = json.loads(b)
+        except ValueError:
+            continue
+        if not isinstance(obj, dict) or not isinstance(obj.get("records"), list):
+            continue
+        for rec in obj["records"]:
+            if not isinstance(rec, dict):
+                continue
+            def s_(k):
+                return rec.get(k) if isinstance(rec.get(k), str) else None
+            price = rec.get("price")
+            price = float(price) if isinstance(price, (int, float)) and not isinstance(price, bool) else None
+            want.append((i, s_("product_id"), s_("name"), s_("category"), price))
+    got = [(r["request_id"], r["product_id"], r["name"], r["category"], r["price"])
+           for r in api.product_rows(responses).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
