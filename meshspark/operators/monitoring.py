@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,18 +109,15 @@ class MetricsLog:
         self.spark = spark
         self.path = path
 
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
     def append(self, metrics: DataFrame) -> None:
         (metrics.select("product_name", "timestamp", "metric", "value")
          .write.mode("append").partitionBy("product_name").parquet(self.path))
 
     def read(self) -> DataFrame:
-        if not self._exists():
+        """The logged metrics; an empty frame while nothing has been logged."""
+        try:
+            df = self.spark.read.schema(METRICS_SCHEMA).parquet(self.path)
+            df.schema  # resolves the path now, so a missing log is caught here
+        except AnalysisException:
             return self.spark.createDataFrame([], METRICS_SCHEMA)
-        df = self.spark.read.schema(METRICS_SCHEMA).parquet(self.path)
         return df.select("product_name", "timestamp", "metric", "value")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,10 +22,20 @@ DEFAULT_TRIGGER = "1 minute"
 BINDING_FILE = "_checkpoint_binding"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+    """Store one line of text in a small folder (names starting with '_' are
+    skipped by Parquet readers of the parent folder)."""
+    (spark.createDataFrame([(text,)], "value STRING").coalesce(1).write
+     .mode("overwrite" if replace else "errorifexists").text(path))
+
+
+def _read_text(spark: SparkSession, path: str) -> str | None:
+    """The line stored by :func:`_write_text`, or None when there is none."""
+    try:
+        rows = spark.read.text(path).collect()
+    except AnalysisException:
+        return None
+    return rows[0]["value"] if rows else None
 
 
 def _inside(child: str, parent: str) -> bool:
@@ -44,12 +55,7 @@ def bind_output(spark: SparkSession, output: str, checkpoint: str) -> None:
     path = output.rstrip("/") + "/" + BINDING_FILE
     bound = _read_text(spark, path)
     if bound is None:
-        marker, fs = _fs(spark, path)
-        out = fs.create(marker, False)
-        try:
-            out.write(bytearray(wanted.encode("utf-8")))
-        finally:
-            out.close()
+        _write_text(spark, path, wanted, replace=False)
     elif bound.rstrip("/") != wanted:
         raise ValueError(f"{output} is already written by checkpoint {bound}")
 
@@ -156,36 +162,6 @@ def split_sink(decoded: DataFrame, output: str, quarantine: str, checkpoint: str
 LATEST_FILE = "_latest"
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file: write a temporary file, then rename it."""
-    import uuid
-
-    jvm = spark.sparkContext._jvm
-    hpath, fs = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    hpath, fs = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
-
-
 def snapshot_sink(aggregated: DataFrame, topic: str, output: str, checkpoint: str, *,
                   trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
                   view_session: SparkSession | None = None,
@@ -212,9 +188,7 @@ def snapshot_sink(aggregated: DataFrame, topic: str, output: str, checkpoint: st
         if batch_id not in written:
             written.append(batch_id)
         while keep_versions is not None and len(written) > keep_versions:
-            old = written.pop(0)
-            hpath, fs = _fs(spark, f"{base}/version={old}")
-            fs.delete(hpath, True)
+            _delete_own_folder(spark, f"{base}/version={written.pop(0)}")
 
     writer = (aggregated.writeStream.outputMode("complete").foreachBatch(store)
               .option("checkpointLocation", checkpoint))
@@ -226,16 +200,25 @@ def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
     base = output.rstrip("/")
     latest = _read_text(spark, f"{base}/{LATEST_FILE}")
     if latest is None:
-        # The pointer is being replaced (or was never written): list versions.
-        path, fs = _fs(spark, base)
-        versions = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(path)
-                    if st.isDirectory() and st.getPath().getName().startswith("version=")]
-        if not versions:
+        # No pointer yet: discover the version folders as a partition column.
+        try:
+            top = spark.read.parquet(base).agg(F.max("version")).first()[0]
+        except AnalysisException:
+            top = None
+        if top is None:
             raise FileNotFoundError(f"no snapshot under {output}")
-        latest = max(versions)
+        latest = top
     return spark.read.parquet(f"{base}/version={int(latest)}")
 
 
+def _delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this sink wrote earlier in the same run (needs the
+    classic session's Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a run-to-end query and surface its failure."""
     query.awaitTermination()
