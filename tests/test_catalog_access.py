@@ -11,6 +11,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def three_entries(spark):
+    # Made-up catalog entries (owners are placeholders) for the test.
     rows = [(1, "sales", "sales", "sales-team@x", "Sales data", None, T0, T0, [], ["sales", "analytics"]),
             (2, "customer", "customer", "customer-team@x", "Customer data", None, T0, T0, [],
              ["customer", "analytics"]),

@@ -12,6 +12,7 @@ from meshspark.streaming import sinks as S
 
 
 def dump(spark, folder):
+    # Made-up topic records for the test.
     t = dt.datetime(2024, 6, 1, 10, 0, tzinfo=dt.timezone.utc)
     rows = [(b"c1", b'{"event_id": 1, "customer_id": "c1", "product_id": "p1", "amount": 2.0}', "sales", 0, 0, t, 0),
             (b"c1", b'{"event_id": 2, "customer_id": "c1", "product_id": "p1", "amount": 3.0}', "sales", 0, 1, t, 0),

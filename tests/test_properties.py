@@ -121,6 +121,7 @@ payloads = st.one_of(
 @SETTINGS
 @given(batch=st.lists(payloads, min_size=1, max_size=40))
 def test_payload_decoding_matches_python(spark, batch):
+    # Payloads are generated, deliberately including malformed ones.
     from pyspark.sql import functions as F
 
     from meshspark.functions.json import decode_object
