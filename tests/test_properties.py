@@ -204,3 +204,44 @@ def test_api_parsing_matches_python(spark, bodies):
     got = [(r["request_id"], r["product_id"], r["name"], r["category"], r["price"])
            for r in api.product_rows(responses).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 1), st.integers(0, 30)), max_size=40),
+       chunk=st.sampled_from([1, 4, 1000]))
+def test_late_records_match_brute_force(spark, rows, chunk):
+    import datetime as dt
+
+    from meshspark.streaming.lateness import late_records
+
+    base = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    # copies share an offset and must share a time, so the time is a function of the offset
+    recs = [("t", p, o, base + dt.timedelta(seconds=(o * 7919) % 600 + (o % 3) * 40))
+            for p, o in rows]
+    df = spark.createDataFrame(recs, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    want = []
+    for t, p, o, ts in recs:
+        earlier = [x[3] for x in recs if x[1] == p and x[2] < o]
+        if earlier and ts < max(earlier) - dt.timedelta(minutes=1):
+            want.append((p, o))
+    got = [(r["partition"], r["offset"]) for r in late_records(df, chunk=chunk).collect()]
+    assert sorted(got) == sorted(want)
+
+
+@SETTINGS
+@given(entries=st.lists(st.tuples(st.sampled_from(["sales", "Sales", "x", " x"]),
+                                  st.sampled_from(["d1", "d2"])), max_size=12))
+def test_name_resolution_takes_the_first_registration(spark, entries):
+    from meshspark.operators import catalog as C
+
+    rows = [(i * 3 + 1, n, d, None, None, None, None, None, [], [d]) for i, (n, d) in enumerate(entries)]
+    cat = spark.createDataFrame(rows, C.CATALOG_SCHEMA)
+    got = {r["name"]: (r["entry_seq"], r["domain"], r["registrations"])
+           for r in C.resolve_names(cat).collect()}
+    want = {}
+    for seq, n, d, *_ in rows:
+        first = want.get(n)
+        want[n] = (first[0], first[1], first[2] + 1) if first else (seq, d, 1)
+    assert got == want
+    for n, (seq, _, _) in want.items():
+        assert [r["entry_seq"] for r in C.lookup(cat, n).collect()] == [seq]
