@@ -261,6 +261,14 @@ def governed_daily_sales(spark: SparkSession, root: str) -> DataFrame:
     return _platform(spark, root).governed_read("daily_sales", ANALYTICS_USER)
 
 
+def governed_product_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts of the quality report logged by a governed read of the sales
+    product by an analytics user."""
+    _, found = _platform(spark, root).governed_read_with_alerts(
+        "sales", ANALYTICS_USER, read_table(spark, root, "alert_rules"))
+    return found.select("product_name", "metric", "value", "rule_key", "threshold")
+
+
 def governed_sales_with_customer(spark: SparkSession, root: str) -> DataFrame:
     return _platform(spark, root).governed_join(ANALYTICS_USER)
 

@@ -4,15 +4,17 @@ access control, quality profiling and metric logging."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meshspark.operators import products as P
 from meshspark.operators.access import DomainPolicy, Policy, User, can_access, filter_data
 from meshspark.operators.catalog import lookup
-from meshspark.operators.monitoring import MetricsLog
+from meshspark.operators.monitoring import MetricsLog, alerts
 from meshspark.operators.quality import quality_report
 from meshspark.session import shared_dir
 from meshspark.sources import tables
@@ -107,6 +109,21 @@ class MeshPlatform:
         self.metrics_log.append(report.metrics)
         return df
 
+    def governed_read_with_alerts(self, name: str, user: User, rules: DataFrame,
+                                  report_time_ms: int | None = None
+                                  ) -> tuple[DataFrame | None, DataFrame]:
+        """A governed read plus the alerts of the report it logged.
+
+        The alerts are read back from the metrics log (the report's rows only),
+        so the product is profiled once.  A denied or unknown read logs no
+        report and has no alerts.
+        """
+        ts = int(time.time() * 1000) if report_time_ms is None else int(report_time_ms)
+        df = self.governed_read(name, user, ts)
+        logged = self.metrics_log.read().filter(
+            (F.col("product_name") == F.lit(name)) & (F.col("timestamp") == F.lit(ts)))
+        return df, alerts(logged, rules)
+
     def governed_join(self, user: User, left: str = "sales", right: str = "customer",
                       key: str = "customer_id") -> DataFrame:
         """Cross-domain join served only to users granted both products."""

@@ -81,3 +81,13 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, tmp_path, capsys):
     out = str(tmp_path / "daily")
     assert main(["daily_sales", sf0001, "--output", out]) == 0
     assert spark.read.parquet(out).count() == names["daily_sales"](spark, sf0001).count()
+
+
+def test_denied_read_has_no_alerts(spark, sf001, tmp_path):
+    from meshspark.operators.monitoring import default_rules
+
+    p, log = platform(spark, sf001, tmp_path)
+    df, found = p.governed_read_with_alerts("customer", SALES, default_rules(spark), 7)
+    assert df.count() == 0 and found.count() == 0 and log.read().count() == 0
+    df, found = p.governed_read_with_alerts("customer", ANALYTICS, default_rules(spark), 8)
+    assert found.count() > 0 and {r["timestamp"] for r in found.collect()} == {8}
