@@ -245,3 +245,27 @@ def test_name_resolution_takes_the_first_registration(spark, entries):
     assert got == want
     for n, (seq, _, _) in want.items():
         assert [r["entry_seq"] for r in C.lookup(cat, n).collect()] == [seq]
+
+
+side = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 1800)), max_size=15)
+
+
+@SETTINGS
+@given(left=side, right=side, width=st.sampled_from([None, "1 minute", "3 minutes", "37 seconds"]))
+def test_interval_join_matches_brute_force(spark, left, right, width):
+    import datetime as dt
+
+    from meshspark.streaming.stateful import interval_join
+
+    base = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    lrows = [(f"L{i}", k, base + dt.timedelta(seconds=s)) for i, (k, s) in enumerate(left)]
+    rrows = [(f"R{i}", k, base + dt.timedelta(seconds=s)) for i, (k, s) in enumerate(right)]
+    five = dt.timedelta(minutes=5)
+    want = []
+    for lid, lk, lt in lrows:
+        hits = [(lid, rid) for rid, rk, rt in rrows if lk is not None and lk == rk and rt - five <= lt <= rt + five]
+        want.extend(hits or [(lid, None)])
+    schema = "id STRING, k STRING, t TIMESTAMP"
+    got = interval_join(spark.createDataFrame(lrows, schema), spark.createDataFrame(rrows, schema), "k",
+                        time_col="t", watermark=None, bucket_width=width).collect()
+    assert sorted(((r["id"], r["id_right"]) for r in got), key=repr) == sorted(want, key=repr)
