@@ -98,44 +98,51 @@ def profile(df: DataFrame, approx_uniqueness: bool = False,
     return df.agg(packed.alias("m")).select(F.inline("m"))
 
 
+# Bound of the pre-filter, in deviations: a little under 3 so that it keeps
+# every row whose rounded score can exceed 3.
+PREFILTER_DEVIATIONS = 2.99999
+
+
+def _finite(c: Column) -> Column:
+    d = c.cast("double")
+    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+
+
 def zscore_anomalies(df: DataFrame, columns: list[str] | None = None) -> DataFrame | None:
     """Rows where any numeric column lies more than three sample deviations
     from its mean, with a ``<col>_zscore`` column per numeric column.
 
-    Mean and deviation are taken over non-NULL finite values.  The statistics
-    come from one aggregate that Catalyst plans as a scalar subquery and
-    ships to every task, so no unpartitioned window and no join is needed.
-    A zero or NULL deviation, or a NULL or non-finite value, gives a NULL
-    score.  Returns None when the frame has no numeric column.
+    Mean and deviation are taken over non-NULL finite values by one global
+    aggregate; its single row is the only thing brought to the driver.  The
+    bounds then become literal predicates (``x > hi OR x < lo``) that reach
+    the Parquet reader, so row groups whose min/max lie inside the bounds are
+    skipped; the exact test on the rounded score follows.  No window and no
+    join is needed.  A zero or NULL deviation, or a NULL or non-finite value,
+    gives a NULL score.  Returns None when the frame has no numeric column.
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields if is_numeric(f.dataType)]
     if not columns:
         return None
-
-    def finite(c: Column) -> Column:
-        d = c.cast("double")
-        return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
-
-    stats = df.agg(F.struct(*[
-        F.struct(F.avg(finite(col_of(c))).alias("mean"),
-                 F.stddev_samp(finite(col_of(c))).alias("sd")).alias(f"s{i}")
+    stats = df.agg(*[
+        F.struct(F.avg(_finite(col_of(c))).alias("mean"),
+                 F.stddev_samp(_finite(col_of(c))).alias("sd")).alias(f"s{i}")
         for i, c in enumerate(columns)
-    ]).alias("stats")).scalar()
+    ]).first()
 
-    scores = {}
+    scores, prefilter, flagged = {}, F.lit(False), F.lit(False)
     for i, c in enumerate(columns):
-        s = stats.getField(f"s{i}")
-        mean, sd = s.getField("mean"), s.getField("sd")
-        x = finite(col_of(c))
-        scores[f"{c}_zscore"] = F.when(sd.isNotNull() & (sd != 0) & x.isNotNull(),
-                                       F.round((x - mean) / sd, 6))
-    scored = df.withColumns(scores)
-    flagged = None
-    for name in scores:
-        cond = F.abs(col_of(name)) > F.lit(3.0)
-        flagged = cond if flagged is None else (flagged | cond)
-    return scored.filter(flagged)
+        mean, sd = stats[f"s{i}"]["mean"], stats[f"s{i}"]["sd"]
+        name = f"{c}_zscore"
+        if mean is None or sd is None or sd == 0:
+            scores[name] = F.lit(None).cast("double")
+            continue
+        x = _finite(col_of(c))
+        scores[name] = F.when(x.isNotNull(), F.round((x - F.lit(mean)) / F.lit(sd), 6))
+        reach = PREFILTER_DEVIATIONS * sd
+        prefilter = prefilter | (col_of(c) > F.lit(mean + reach)) | (col_of(c) < F.lit(mean - reach))
+        flagged = flagged | (F.abs(col_of(name)) > F.lit(3.0))
+    return df.filter(prefilter).withColumns(scores).filter(flagged)
 
 
 @dataclass

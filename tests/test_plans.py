@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,9 +61,9 @@ def test_rollup_aggregates_partially_before_the_shuffle(spark, sf0001):
     assert plan.index("partial_sum") > plan.index("Exchange")  # partial aggregate sits below it
 
 
-def test_zscore_uses_a_scalar_subquery_not_a_window_or_join(spark, sf0001):
+def test_zscore_bounds_reach_the_parquet_reader(spark, sf0001):
     plan = executed(jobs.quality_zscore_anomalies(spark, sf0001))
-    assert "Subquery" in plan
+    assert re.search(r"PushedFilters: \[[^\]]*Or\(GreaterThan\(amount,", plan)
     for shape in ("Window", "CartesianProduct", "BroadcastNestedLoopJoin", "SortMergeJoin"):
         assert shape not in plan
 
