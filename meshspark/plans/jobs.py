@@ -41,42 +41,52 @@ SEARCH_TERMS = ["sales", "Sales", "team", "%", "orders_1", ""]
 # ---- domain products -------------------------------------------------------
 
 def domain_table_scan_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Raw purchases conformed to the sales schema (ISO dates only)."""
     return tables.sales_source(spark, root)
 
 
 def domain_table_scan_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Raw customer profiles conformed to the customer schema."""
     return tables.customer_source(spark, root)
 
 
 def domain_table_scan_product(spark: SparkSession, root: str) -> DataFrame:
+    """Raw product list conformed to the product schema."""
     return tables.product_source(spark, root)
 
 
 def publish_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The sales product stamped with its domain and the publication time."""
     return P.publish(tables.sales_source(spark, root), "sales", AS_OF)
 
 
 def publish_customer(spark: SparkSession, root: str) -> DataFrame:
+    """The customer product stamped with its domain and the publication time."""
     return P.publish(tables.customer_source(spark, root), "customer", AS_OF)
 
 
 def publish_product(spark: SparkSession, root: str) -> DataFrame:
+    """The product list stamped with its domain and the publication time."""
     return P.publish(tables.product_source(spark, root), "product", AS_OF)
 
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Total sales amount per conformed date."""
     return P.daily_sales(tables.sales_source(spark, root))
 
 
 def customer_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Customer rows per exact tier text."""
     return P.customer_tiers(tables.customer_source(spark, root))
 
 
 def products_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Product rows per exact category text."""
     return P.products_by_category(tables.product_source(spark, root))
 
 
 def sales_with_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Published sales joined to published customers on customer_id."""
     return P.sales_with_customer(publish_sales(spark, root), publish_customer(spark, root))
 
 
@@ -87,23 +97,28 @@ def _catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_search(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog entries whose name, description or domain contains 'sales'."""
     return C.search(_catalog(spark, root), "sales")
 
 
 def catalog_search_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Every (search text, matching entry) pair for several search texts."""
     return C.search_terms(_catalog(spark, root), SEARCH_TERMS)
 
 
 def catalog_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The first registered catalog entry named 'sales'."""
     return C.lookup(_catalog(spark, root), "sales").select(
         "entry_seq", "name", "domain", "owner", "description", "access_policies")
 
 
 def catalog_resolve_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every catalog name resolved to its first entry, with its registrations."""
     return C.resolve_names(_catalog(spark, root))
 
 
 def catalog_by_domain(spark: SparkSession, root: str) -> DataFrame:
+    """All catalog entries of the 'finance' domain."""
     return C.by_domain(_catalog(spark, root), "finance").select(
         "entry_seq", "name", "domain", "owner")
 
@@ -119,19 +134,23 @@ def catalog_register(spark: SparkSession, root: str) -> DataFrame:
 # ---- access ----------------------------------------------------------------
 
 def access_domain_policy(spark: SparkSession, root: str) -> DataFrame:
+    """Entitlements (user, entry) granted by the domain policy."""
     return A.DomainPolicy().grants(read_table(spark, root, "users"), _catalog(spark, root))
 
 
 def access_any_policy(spark: SparkSession, root: str) -> DataFrame:
+    """Entitlements granted by any policy of a list (here the domain policy)."""
     policy = A.AnyPolicy([A.DomainPolicy()])
     return policy.grants(read_table(spark, root, "users"), _catalog(spark, root))
 
 
 def accessible_products(spark: SparkSession, root: str) -> DataFrame:
+    """The entries a sales-role user may read."""
     return A.accessible_entries(_catalog(spark, root), SALES_USER)
 
 
 def access_filter_data(spark: SparkSession, root: str) -> DataFrame:
+    """The customer product for a user granted it by team."""
     entry = C.lookup(_catalog(spark, root), "customer")
     granted = A.can_access(entry, CUSTOMER_TEAM_USER)
     return A.filter_data(publish_customer(spark, root), granted)
@@ -145,55 +164,67 @@ def _metric_family(df: DataFrame, family: str, approx: bool = False) -> DataFram
 
 
 def quality_total_records(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of the customer profiles, as a metric."""
     return _metric_family(read_table(spark, root, "customer_profiles"), "total_records")
 
 
 def quality_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Share of non-NULL values per customer-profile column."""
     df = read_table(spark, root, "customer_profiles")
     return _metric_family(df, "completeness")
 
 
 def quality_uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct values (NULL as one) per row, per customer-profile column."""
     df = read_table(spark, root, "customer_profiles")
     return _metric_family(df, "uniqueness")
 
 
 def quality_empty_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Share of empty strings per customer-profile string column."""
     df = read_table(spark, root, "customer_profiles")
     return _metric_family(df, "empty_strings")
 
 
 def quality_negative_values(spark: SparkSession, root: str) -> DataFrame:
+    """Share of negative values per numeric purchases column."""
     df = read_table(spark, root, "purchases")
     return _metric_family(df, "negative_values")
 
 
 def quality_uniqueness_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate uniqueness per purchases column (HyperLogLog++)."""
     df = read_table(spark, root, "purchases")
     return _metric_family(df, "uniqueness", approx=True)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Full quality profile of the published sales product."""
     return Q.quality_report(publish_sales(spark, root), "sales").metrics
 
 
 def quality_report_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Full quality profile of the published customer product."""
     return Q.quality_report(publish_customer(spark, root), "customer").metrics
 
 
 def quality_report_product(spark: SparkSession, root: str) -> DataFrame:
+    """Full quality profile of the published product list."""
     return Q.quality_report(publish_product(spark, root), "product").metrics
 
 
 def quality_report_purchases_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Full quality profile of the raw purchases table."""
     return Q.quality_report(read_table(spark, root, "purchases"), "purchases").metrics
 
 
 def quality_report_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Full quality profile of the catalog table itself."""
     return Q.quality_report(_catalog(spark, root), "data_products").metrics
 
 
 def quality_report_topic(spark: SparkSession, root: str) -> DataFrame:
+    """Full quality profile of the raw sales-topic records."""
     records = read_table(spark, root, "topic_records").filter(F.col("topic") == "sales")
     raw = records.select(F.col("value").cast("string").alias("value"), "timestamp",
                          F.lit("sales").alias("topic"))
@@ -201,29 +232,35 @@ def quality_report_topic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_zscore_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Sales rows whose amount is more than three deviations from the mean."""
     return Q.zscore_anomalies(tables.sales_source(spark, root))
 
 
 def quality_zscore_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose price is more than three deviations from the mean."""
     return Q.zscore_anomalies(tables.product_source(spark, root))
 
 
 # ---- monitoring ------------------------------------------------------------
 
 def quality_history(spark: SparkSession, root: str) -> DataFrame:
+    """One metrics map per logged report."""
     return M.quality_history(read_table(spark, root, "metric_log"))
 
 
 def quality_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Logged metrics below a matching alert rule."""
     return M.alerts(read_table(spark, root, "metric_log"), read_table(spark, root, "alert_rules"))
 
 
 def quality_alert_digest(spark: SparkSession, root: str) -> DataFrame:
+    """One alert message per report with alerts."""
     found = M.alerts(read_table(spark, root, "metric_log"), read_table(spark, root, "alert_rules"))
     return M.alert_digest(found)
 
 
 def quality_metrics_log(spark: SparkSession, root: str) -> DataFrame:
+    """The customer product's report appended to a fresh metrics log, read back."""
     log = M.MetricsLog(spark, run_dir(spark, "metrics_log"))
     log.append(Q.quality_report(publish_customer(spark, root), "customer").metrics)
     return log.read()
@@ -250,14 +287,17 @@ def _platform(spark: SparkSession, root: str) -> MeshPlatform:
 
 
 def governed_read(spark: SparkSession, root: str) -> DataFrame:
+    """The sales product read through the platform by an analytics user."""
     return _platform(spark, root).governed_read("sales", ANALYTICS_USER)
 
 
 def governed_read_denied(spark: SparkSession, root: str) -> DataFrame:
+    """The customer product refused to a sales user: no rows, nothing logged."""
     return _platform(spark, root).governed_read("customer", SALES_USER)
 
 
 def governed_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales served through the platform to an analytics user."""
     return _platform(spark, root).governed_read("daily_sales", ANALYTICS_USER)
 
 
@@ -270,6 +310,7 @@ def governed_product_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def governed_sales_with_customer(spark: SparkSession, root: str) -> DataFrame:
+    """The cross-domain join served to a user granted both products."""
     return _platform(spark, root).governed_join(ANALYTICS_USER)
 
 
@@ -282,26 +323,31 @@ def _replayed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def api_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Product rows from the landed API responses, replayed through the transport."""
     return _replayed(spark, root)[0]
 
 
 def api_failed_requests(spark: SparkSession, root: str) -> DataFrame:
+    """API responses that give no product rows, with the reason."""
     return _replayed(spark, root)[1]
 
 
 # ---- topic payloads (batch) ------------------------------------------------
 
 def stream_payload_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Sales-topic payloads decoded into typed columns."""
     records = read_table(spark, root, "topic_records").filter(F.col("topic") == "sales")
     return D.decode_sales(records)
 
 
 def customer_payload_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Customers-topic payloads decoded into typed columns."""
     records = read_table(spark, root, "topic_records").filter(F.col("topic") == "customers")
     return D.decode_customers(records)
 
 
 def stream_corrupt_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Topic records whose payload cannot be decoded, with their origin."""
     return D.corrupt_records(read_table(spark, root, "topic_records"))
 
 
