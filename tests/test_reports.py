@@ -41,6 +41,7 @@ def sql_file(name):
 CASES = {
     "quality_report": ("sales", lambda: sql_file("publish_sales"), 17),
     "quality_report_customer": ("customer", lambda: sql_file("publish_customer"), 18),
+    "quality_metrics_log": ("customer", lambda: sql_file("publish_customer"), 18),
     "quality_report_product": ("product", lambda: sql_file("publish_product"), 18),
     "quality_report_purchases_raw": ("purchases", lambda: "SELECT * FROM purchases", 16),
     "quality_report_catalog": ("data_products", lambda: "SELECT * FROM data_products", 27),
