@@ -107,13 +107,15 @@ def batch_sink(stream: DataFrame, output: str, checkpoint: str, *,
 def checked_ingest(stream: DataFrame, output: str, metrics_output: str, checkpoint: str,
                    product_name: str, *, trigger: str | None = DEFAULT_TRIGGER,
                    available_now: bool = False,
-                   clock: Callable[[], int] | None = None) -> StreamingQuery:
+                   clock: Callable[[], int] | None = None,
+                   approx_uniqueness: bool = False) -> StreamingQuery:
     """Profile every micro-batch, log its metrics with the batch id, then land it.
 
     The batch is persisted so that profiling and landing read the source once.
     Metrics go to ``metrics_output`` partitioned by product and batch id, rows
     to ``output`` partitioned by batch id; both are replaced on replay.
-    Poor quality never blocks landing.
+    Poor quality never blocks landing.  ``approx_uniqueness`` profiles large
+    batches with HyperLogLog++ instead of exact distinct counts.
     """
     spark = stream.sparkSession
     bind_output(spark, output, checkpoint)
@@ -122,7 +124,8 @@ def checked_ingest(stream: DataFrame, output: str, metrics_output: str, checkpoi
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            report = quality_report(batch, product_name, clock() if clock else None)
+            report = quality_report(batch, product_name, clock() if clock else None,
+                                    approx_uniqueness)
             write_batch(report.metrics, batch_id, metrics_output, ("product_name",))
             write_batch(batch, batch_id, output)
         finally:
