@@ -37,11 +37,13 @@ def start_checked_ingest(spark: SparkSession, topic: str, product_name: str, out
 
 def start_keyed_aggregate(spark: SparkSession, topic: str, key: str, aggregates: dict[str, str],
                           output: str, checkpoint: str, trigger: str = S.DEFAULT_TRIGGER,
-                          available_now: bool = False, **source) -> StreamingQuery:
+                          available_now: bool = False,
+                          fields: list[tuple[str, str]] | None = None, **source) -> StreamingQuery:
     """Running aggregates of a topic's decoded payloads, stored as snapshots
-    behind a view named ``<topic>_aggregations``."""
+    behind a view named ``<topic>_aggregations``.  ``fields`` gives the
+    payload schema of topics other than the built-in ones."""
     source.setdefault("starting_offsets", "latest")
-    fields = D.TOPIC_FIELDS[topic]
+    fields = fields or D.TOPIC_FIELDS[topic]
     decoded = D.decode(topics.read_records(spark, topic, **source), fields)
     agg = keyed_aggregate(decoded, key, aggregates)
     return S.snapshot_sink(agg, topic, output, checkpoint, trigger=trigger,
@@ -49,13 +51,16 @@ def start_keyed_aggregate(spark: SparkSession, topic: str, key: str, aggregates:
 
 
 def join_topics(spark: SparkSession, left_topic: str, right_topic: str, key: str,
+                topic_fields: dict[str, list[tuple[str, str]]] | None = None,
                 **source) -> DataFrame:
     """Decoded left topic left-outer-joined to the decoded right topic on
-    ``key`` within five minutes either way (one-minute watermarks)."""
+    ``key`` within five minutes either way (one-minute watermarks).
+    ``topic_fields`` gives payload schemas beyond the built-in topics."""
     source.setdefault("starting_offsets", "latest")
+    schemas = {**D.TOPIC_FIELDS, **(topic_fields or {})}
 
     def decoded(topic):
         records = topics.read_records(spark, topic, **source)
-        return D.decode(records, D.TOPIC_FIELDS[topic]).drop("corrupt_payload")
+        return D.decode(records, schemas[topic]).drop("corrupt_payload")
 
     return interval_join(decoded(left_topic), decoded(right_topic), key)
