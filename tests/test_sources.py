@@ -165,3 +165,12 @@ def test_jdbc_numeric_ranges_cover_every_row(spark, tmp_path):
                         num_partitions=4, driver=driver)
     assert df.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in df.collect()) == sorted(rows)
+
+
+def test_conform_selects_declared_columns_in_order_with_types(spark):
+    raw = spark.createDataFrame([(7, "p", 3, "x", "c")],
+                                "extra BIGINT, product_id STRING, amount INT, date STRING, customer_id STRING")
+    out = tables.conform(raw, tables.SALES_SCHEMA, {"date": lambda c: F.lit(None).cast("date")})
+    assert [f.simpleString() for f in out.schema.fields] == [
+        "date:date", "product_id:string", "amount:double", "customer_id:string"]
+    assert tuple(out.collect()[0]) == (None, "p", 3.0, "c")
