@@ -82,8 +82,9 @@ class DomainPolicy(Policy):
                                   F.explode(F.array_distinct("access_policies")).alias("k"))
         by_role = roles.join(policies, "k")
         cols = ["user_id", "entry_seq", "name", "domain"]
-        return by_domain.select(*cols).unionByName(by_role.select(*cols)) \
-            .dropDuplicates(["user_id", "entry_seq"])
+        # name and domain follow from entry_seq, so a plain distinct keeps one
+        # row per (user, entry) and plans as a hash aggregate.
+        return by_domain.select(*cols).unionByName(by_role.select(*cols)).distinct()
 
 
 class AnyPolicy(Policy):
@@ -106,7 +107,7 @@ class AnyPolicy(Policy):
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
-        return out.dropDuplicates(["user_id", "entry_seq"])
+        return out.distinct()
 
 
 def accessible_entries(catalog: DataFrame, user: User, policy: Policy | None = None) -> DataFrame:
