@@ -91,3 +91,21 @@ def test_denied_read_has_no_alerts(spark, sf001, tmp_path):
     assert df.count() == 0 and found.count() == 0 and log.read().count() == 0
     df, found = p.governed_read_with_alerts("customer", ANALYTICS, default_rules(spark), 8)
     assert found.count() > 0 and {r["timestamp"] for r in found.collect()} == {8}
+
+
+def test_approximate_platform_profiles_stay_close(spark, sf001, tmp_path):
+    exact_p, exact_log = platform(spark, sf001, tmp_path / "e")
+    exact_p.governed_read("sales", ANALYTICS, report_time_ms=1)
+    approx_log = MetricsLog(spark, str(tmp_path / "a" / "log"))
+    approx_p = MeshPlatform(spark, read_table(spark, sf001, "data_products"),
+                            default_products(spark, sf001, "2024-02-01 00:00:00"), approx_log,
+                            approx_uniqueness=True)
+    approx_p.governed_read("sales", ANALYTICS, report_time_ms=1)
+    exact = {r["metric"]: r["value"] for r in exact_log.read().collect()}
+    approx = {r["metric"]: r["value"] for r in approx_log.read().collect()}
+    assert exact.keys() == approx.keys()
+    for k, v in exact.items():
+        if k.endswith("_uniqueness"):
+            assert abs(approx[k] - v) <= 0.05 * v, k
+        else:
+            assert approx[k] == v, k
