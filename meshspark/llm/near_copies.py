@@ -11,10 +11,9 @@ Candidates of one table key are never expanded into all pairs.
 1. Texts with equal shingle sets are one node.
 2. Each node is compared with the most central node it shares a key with.
    Near copies mostly descend from one text, so this joins most groups.
-3. Where a key still holds several groups, nodes that cannot reach the
-   similarity with any member of it are set aside: a shingle that no other
-   candidate has cannot be shared.  Only pairs of different groups that can still
-   reach it are compared.
+3. Where a key still holds several groups, only pairs of different groups that
+   share one of their rarest shingles are compared; no other pair can reach the
+   similarity.
 
 With 10 half keys of 3 values, a link of similarity 0.85 goes unseen with
 probability 0.00015, and closer ones far more rarely.
@@ -122,33 +121,41 @@ def _central(shared: DataFrame) -> DataFrame:
 
 
 def _open_pairs(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different groups under one key that can still reach the similarity."""
-    def open_keys(rows: DataFrame) -> DataFrame:
-        keys = rows.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"),
-                                       F.min("n").alias("least")).filter("x != y").drop("x", "y")
-        return rows.drop("least").join(keys, "key")
+    """Pairs of different groups under one key that can still reach the similarity.
 
-    # Two sets of sizes x and y reach p percent if they share p (x + y) / (100 + p) shingles.
-    def enough(common: Column, x: Column, y: Column) -> Column:
-        return common * (100 + percent) >= (x + y) * percent
+    Two sets of sizes x and y reach it if they share p (x + y) / (100 + p)
+    shingles.  So they must share one of their few rarest shingles: as many as a
+    set can do without, and one more.  Heavily edited copies have rare shingles
+    only, and few others hold those.
+    """
+    def needed(x: Column, y: Column) -> Column:
+        return F.ceil((x + y) * percent / (100 + percent))
 
+    folder = run_dir(shared.sparkSession, "open-nodes")
     rooted = (shared.select("key", "node").join(groups.select(F.col("a").alias("node"), F.col("b").alias("root")),
                                                 "node", "left")
               .withColumn("root", F.coalesce("root", "node")).join(sets.select("node", "n"), "node"))
-    spark = shared.sparkSession
-    folder = run_dir(spark, "open-keys")
-    open_keys(rooted).write.parquet(folder)
-    rows = spark.read.parquet(folder)
-    held = sets.join(rows.select("node").distinct(), "node", "left_semi").select("node", F.explode("shingles").alias("s"))
-    alone = held.groupBy("s").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("c")).filter("c = 1")
-    alone = alone.groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
-    rows = rows.join(alone, "node", "left").withColumn("able", F.col("n") - F.coalesce("alone", F.lit(0)))
-    smallest = F.greatest("least", F.ceil(F.col("n") * percent / 100))
-    rows = open_keys(rows.filter(enough(F.col("able"), F.col("n"), smallest))).drop("least", "alone")
-    other = rows.select("key", *(F.col(c).alias(f"{c}_") for c in ("node", "root", "n", "able")))
-    reach = enough(F.least("able", "able_", "n", "n_"), F.col("n"), F.col("n_"))
-    return (rows.join(other, "key").filter((F.col("root") < F.col("root_")) & reach)
-            .select(F.col("node").alias("a"), F.col("node_").alias("b")).distinct())
+    keys = (rooted.groupBy("key").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.min("n").alias("least"))
+            .filter("x != y").select("key", "least"))
+    least = F.greatest("least", F.ceil(F.col("n") * percent / 100))
+    (rooted.join(keys, "key").groupBy("node", "root", "n").agg(F.min(least).alias("least"))
+     .withColumn("spare", F.col("n") - needed(F.col("n"), F.col("least")) + 1).drop("least").write.parquet(folder))
+    nodes = shared.sparkSession.read.parquet(folder)
+
+    held = sets.join(nodes.select("node"), "node", "left_semi").select("node", F.explode("shingles").alias("s"))
+    common = held.groupBy("s").agg(F.count(F.lit(1)).alias("c")).filter("c > 1")
+    rare = held.join(common, "s").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("c", "s"))).alias("rare"))
+    left = F.greatest(F.col("spare") - (F.col("n") - F.size("rare")), F.lit(0)).cast("int")
+    rows = (rare.join(nodes, "node").select("node", "root", "n", F.explode(F.slice("rare", 1, left)).alias("r"))
+            .select("node", "root", "n", F.col("r.s").alias("s")))
+    # Members of a shingle's largest group need no comparison with each other.
+    largest = (rows.groupBy("s", "root").agg(F.count(F.lit(1)).alias("c")).groupBy("s")
+               .agg(F.max(F.struct("c", "root")).alias("top"), F.count(F.lit(1)).alias("roots")).filter("roots > 1"))
+    others = rows.join(largest, "s").filter("root != top.root").select(
+        "s", *(F.col(c).alias(f"{c}_") for c in ("node", "root", "n")))
+    close = F.least("n", "n_") * 100 >= F.greatest("n", "n_") * percent
+    return (rows.join(others, "s").filter((F.col("root") != F.col("root_")) & close)
+            .select(F.greatest("node", "node_").alias("a"), F.least("node", "node_").alias("b")).distinct())
 
 
 def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -180,7 +187,8 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     links = written("links", _confirmed(_central(shared), sets, percent))
     groups = components(links)
-    more = written("more", _confirmed(_open_pairs(shared, groups, sets, percent), sets, percent))
+    pairs = written("pairs", _open_pairs(shared, groups, sets, percent))
+    more = written("more", _confirmed(pairs, sets, percent))
     if not more.isEmpty():
         groups = components(groups.unionByName(more))
 
