@@ -40,6 +40,10 @@ from meshspark.llm.words import LOWER, NOT_BLANK, find_words, mix, shingle_hashe
 from meshspark.session import run_dir
 
 
+#: Bits of the bitmap that rules out pairs before their sets are compared.
+_PARITY_BITS = 1024
+
+
 def _sets(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Shingle hashes of blocks of texts, and each text's bounds."""
     for _, data, offsets in text_blocks(texts):
@@ -85,20 +89,43 @@ def _signatures(length: int, halves: int, rows: int):
     return sign.asNondeterministic()
 
 
+def parities(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A bitmap per set, in which every shingle flips one bit.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits.
+    """
+    out = np.zeros((len(bounds) - 1, _PARITY_BITS // 64), np.int64)
+    for low in range(0, len(out), 256):
+        own = bounds[low:low + 257]
+        owner = np.repeat(np.arange(len(own) - 1), np.diff(own))
+        place = (sets[own[0]:own[-1]] % np.uint64(_PARITY_BITS)).astype(np.int64)
+        flips = np.bincount(owner * _PARITY_BITS + place, minlength=(len(own) - 1) * _PARITY_BITS)
+        bits = np.packbits((flips & 1).astype(np.uint8).reshape(-1, _PARITY_BITS), axis=1)
+        out[low:low + 256] = bits.view(np.int64)
+    return out
+
+
 def _candidate_sets(docs: DataFrame, nodes: DataFrame, length: int) -> DataFrame:
-    """``node, n, shingles`` of the given nodes; other texts stay where they are."""
-    @F.arrow_udf("array<bigint>")
+    """``node, n, shingles, bits`` of the given nodes; other texts stay where they are."""
+    longs = pa.list_(pa.int64())
+
+    @F.arrow_udf("struct<shingles: array<bigint>, bits: array<bigint>>")
     def build(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             parts = list(_sets(texts, length)) or [(np.zeros(0, np.uint64), np.zeros(1, np.int64))]
             ends = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(bounds) for _, bounds in parts]))])
             every = np.concatenate([sets for sets, _ in parts]).view(np.int64)
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(every))
+            bits = np.concatenate([parities(*part) for part in parts])
+            at = np.arange(len(bits) + 1) * bits.shape[1]
+            yield pa.StructArray.from_arrays(
+                [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(every)).cast(longs),
+                 pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(bits.ravel())).cast(longs)],
+                ["shingles", "bits"])
 
     marked = id_filter(nodes, "node")
-    return (docs.filter(marked(F.col("node"))).select("node", build.asNondeterministic()("text").alias("shingles"))
+    return (docs.filter(marked(F.col("node"))).select("node", build.asNondeterministic()("text").alias("s"))
             .join(nodes, "node", "left_semi").dropDuplicates(["node"])
-            .select("node", F.size("shingles").alias("n"), "shingles"))
+            .select("node", F.size("s.shingles").alias("n"), "s.*"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -146,14 +173,17 @@ def _open_pairs(shared: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     common = held.groupBy("s").agg(F.count(F.lit(1)).alias("c")).filter("c > 1")
     rare = held.join(common, "s").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("c", "s"))).alias("rare"))
     left = F.greatest(F.col("spare") - (F.col("n") - F.size("rare")), F.lit(0)).cast("int")
-    rows = (rare.join(nodes, "node").select("node", "root", "n", F.explode(F.slice("rare", 1, left)).alias("r"))
-            .select("node", "root", "n", F.col("r.s").alias("s")))
+    rows = (rare.join(nodes, "node").join(sets.select("node", "bits"), "node")
+            .select("node", "root", "n", "bits", F.explode(F.slice("rare", 1, left)).alias("r"))
+            .select("node", "root", "n", "bits", F.col("r.s").alias("s")))
     # Members of a shingle's largest group need no comparison with each other.
     largest = (rows.groupBy("s", "root").agg(F.count(F.lit(1)).alias("c")).groupBy("s")
                .agg(F.max(F.struct("c", "root")).alias("top"), F.count(F.lit(1)).alias("roots")).filter("roots > 1"))
     others = rows.join(largest, "s").filter("root != top.root").select(
-        "s", *(F.col(c).alias(f"{c}_") for c in ("node", "root", "n")))
-    close = F.least("n", "n_") * 100 >= F.greatest("n", "n_") * percent
+        "s", *(F.col(c).alias(f"{c}_") for c in ("node", "root", "n", "bits")))
+    differ = sum(F.bit_count(F.get("bits", F.lit(i)).bitwiseXOR(F.get("bits_", F.lit(i))))
+                 for i in range(_PARITY_BITS // 64))
+    close = differ * (100 + percent) <= (F.col("n") + F.col("n_")) * (100 - percent)
     return (rows.join(others, "s").filter((F.col("root") != F.col("root_")) & close)
             .select(F.greatest("node", "node_").alias("a"), F.least("node", "node_").alias("b")).distinct())
 
