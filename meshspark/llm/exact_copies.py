@@ -21,8 +21,13 @@ from pyspark.sql import functions as F
 
 from meshspark.session import run_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk.  Without fallocate a partition of the state takes the room it
+#: needs, not 4 MB at least.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalized(text: Column) -> Column:
@@ -43,14 +48,16 @@ def _advance(spark: SparkSession, landed: str, state: str, schema) -> DataFrame:
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state}/groups/batch={batch_id}")
 
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         query = (seen.writeStream.outputMode("update").foreachBatch(save)
                  .option("checkpointLocation", f"{state}/checkpoint")
                  .trigger(availableNow=True).start())
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
     # A digest is written again whenever its state changes; the count only grows.
     return (spark.read.parquet(f"{state}/groups").groupBy("digest")
