@@ -120,7 +120,8 @@ def shingle_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     n = len(words.hash)
     found = np.zeros(n, dtype=np.uint64)
     for k in range(length):
-        found[:n - k] = (found[:n - k] + words.hash[k:]) * np.uint64(_BASE) + np.uint64(k)
+        ahead = max(n - k, 0)
+        found[:ahead] = (found[:ahead] + words.hash[k:]) * np.uint64(_BASE) + np.uint64(k)
     found = mix(found)
     sets = []
     for low, count in zip(words.bounds[:-1].tolist(), counts.tolist()):
