@@ -44,7 +44,10 @@ def six_decimals(c: Column) -> Column:
     The value is rounded through an integer so that no engine-specific
     double formatting (exponents, shortest repr) leaks into messages.
     """
-    scaled = F.floor(c * F.lit(1000000.0) + F.lit(0.5)).try_cast("decimal(38,0)")
+    moved = c * F.lit(1000000.0) + F.lit(0.5)
+    # From 2**53 up a double is whole already, and may not fit the integer that floor gives.
+    scaled = F.when(F.abs(moved) >= F.lit(float(1 << 53)), (c * F.lit(1000000.0)).try_cast("decimal(38,0)")) \
+        .otherwise(F.floor(moved).try_cast("decimal(38,0)"))
     magnitude = F.abs(scaled)
     whole = F.floor(magnitude / F.lit(1000000)).cast("decimal(38,0)")
     frac = (magnitude - whole * F.lit(1000000)).cast("decimal(38,0)")

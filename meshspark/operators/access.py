@@ -41,50 +41,53 @@ def entry_columns() -> dict[str, Column]:
     return {"domain": F.col("domain"), "access_policies": F.col("access_policies")}
 
 
-class Policy:
-    """Base class of pluggable access policies."""
+#: Copies of each catalog row in the entitlement joins.  A role that most users
+#: hold is spread over as many tasks.
+SPREAD = 16
 
-    def decide(self, user: dict[str, Column], entry: dict[str, Column]) -> Column:
-        raise NotImplementedError
 
-    def grants(self, users: DataFrame, catalog: DataFrame) -> DataFrame:
-        raise NotImplementedError
+class Policy:
+    """Base class of access policies.
 
+    A policy is one definition, :meth:`shared`: pairs of arrays, one of the user
+    and one of the catalog entry.  It grants when the arrays of some pair have an
+    element in common.  Comparisons are exact; NULL lists and elements never
+    match.  Both the decision for one entry and the entitlement table follow
+    from it.
+    """
 
-class DomainPolicy(Policy):
-    """Grant when some team equals the entry's domain, or some role equals
-    some element of its access policies.  Comparisons are exact; NULL lists
-    and NULL elements never match."""
+    def shared(self, user: dict[str, Column], entry: dict[str, Column]) -> list[tuple[Column, Column]]:
+        raise NotImplementedError
 
     def decide(self, user: dict[str, Column], entry: dict[str, Column]) -> Column:
-        team_hit = F.exists(user["teams"], lambda t: t == entry["domain"])
-        role_hit = F.exists(user["roles"],
-                            lambda r: F.array_contains(entry["access_policies"], r))
-        return F.coalesce(team_hit, F.lit(False)) | F.coalesce(role_hit, F.lit(False))
+        decision = F.lit(False)
+        for held, wanted in self.shared(user, entry):
+            decision = decision | F.coalesce(F.arrays_overlap(held, wanted), F.lit(False))
+        return decision
 
     def grants(self, users: DataFrame, catalog: DataFrame) -> DataFrame:
-        """Entitlements as two equi-joins (team = domain, role = policy).
-
-        Lists are de-duplicated and exploded first; Catalyst broadcasts the
-        catalog side when its statistics are small and AQE splits skewed keys
-        (such as a role most users hold) otherwise.
-        """
-        entries = catalog.select("entry_seq", "name", "domain", "access_policies")
-        # (user, team) and (user, role) pairs are de-duplicated before the
-        # joins, so repeated user rows collapse on the map side.
-        teams = users.select(F.col("id").alias("user_id"),
-                             F.explode(F.array_distinct("teams")).alias("k")).distinct()
-        roles = users.select(F.col("id").alias("user_id"),
-                             F.explode(F.array_distinct("roles")).alias("k")).distinct()
-        by_domain = teams.join(entries.select("entry_seq", "name", "domain",
-                                              F.col("domain").alias("k")), "k")
-        policies = entries.select("entry_seq", "name", "domain",
-                                  F.explode(F.array_distinct("access_policies")).alias("k"))
-        by_role = roles.join(policies, "k")
+        """Entitlements, as one equi-join per pair of arrays."""
+        user = {c: F.col(c) for c in ("id", "roles", "teams")}
         cols = ["user_id", "entry_seq", "name", "domain"]
+        found = users.sparkSession.createDataFrame([], ENTITLEMENT_SCHEMA)
+        for held, wanted in self.shared(user, entry_columns()):
+            # Repeated user rows collapse before the join, on the map side.
+            holders = users.select(F.col("id").alias("user_id"), F.explode(F.array_distinct(held)).alias("k")) \
+                .distinct().withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(SPREAD)))
+            entries = catalog.select("entry_seq", "name", "domain", F.explode(F.array_distinct(wanted)).alias("k")) \
+                .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))))
+            found = found.unionByName(holders.join(entries, ["k", "part"]).select(*cols))
         # name and domain follow from entry_seq, so a plain distinct keeps one
         # row per (user, entry) and plans as a hash aggregate.
-        return by_domain.select(*cols).unionByName(by_role.select(*cols)).distinct()
+        return found.distinct()
+
+
+class DomainPolicy(Policy):
+    """Grant when some team equals the entry's domain, or some role equals
+    some element of its access policies."""
+
+    def shared(self, user: dict[str, Column], entry: dict[str, Column]) -> list[tuple[Column, Column]]:
+        return [(user["teams"], F.array(entry["domain"])), (user["roles"], entry["access_policies"])]
 
 
 class AnyPolicy(Policy):
@@ -134,7 +137,3 @@ def filter_data(df: DataFrame, granted: bool) -> DataFrame:
     so a denied read never scans the source.
     """
     return df if granted else df.limit(0)
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)

@@ -13,6 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meshspark.sources.tables import CUSTOMER_SCHEMA, PRODUCT_SCHEMA, SALES_SCHEMA
+
 CATALOG_SCHEMA = (
     "entry_seq BIGINT, name STRING, domain STRING, owner STRING, description STRING, "
     "schema STRING, created_at TIMESTAMP_NTZ, updated_at TIMESTAMP_NTZ, "
@@ -134,17 +136,38 @@ class CatalogTable:
         _entry_rows(self.spark, F.lit(top).cast("bigint"), entries) \
             .write.mode("append").parquet(self.path)
 
+    def start(self, entries: list[Entry]) -> "CatalogTable":
+        """Create an empty catalog with its first entries."""
+        none = self.spark.range(0).select(F.lit(0).cast("bigint").alias("entry_seq"))
+        return self.initialize(new_entries(none, entries))
+
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path)
 
 
-# The platform's six products: three domain products and their roll-ups,
-# each roll-up registered under its parent's domain.
-PLATFORM_ENTRIES = [
-    Entry("sales", "sales", description="Sales transactions"),
-    Entry("customer", "customer", description="Customer profiles"),
-    Entry("product", "product", description="Product list"),
-    Entry("daily_sales", "sales", description="Total sales per day"),
-    Entry("customer_tiers", "customer", description="Customers per tier"),
-    Entry("products_by_category", "product", description="Products per category"),
-]
+def _platform_entry(name: str, domain: str, description: str, columns: str) -> Entry:
+    """An entry owned by the domain's team; ``columns`` is the product's declared schema."""
+    parts = (c.split(" ") for c in columns.split(", "))
+    return Entry(name, domain, f"{domain}-team@company.com", description,
+                 ", ".join(f"{name}:{kind.lower()}" for name, kind in parts))
+
+
+# Declared columns of the platform's six products, without publication stamps.
+PRODUCT_COLUMNS = {
+    "sales": SALES_SCHEMA,
+    "customer": CUSTOMER_SCHEMA,
+    "product": PRODUCT_SCHEMA,
+    "daily_sales": "date DATE, daily_sales DOUBLE",
+    "customer_tiers": "tier STRING, customers_count BIGINT",
+    "products_by_category": "category STRING, products_count BIGINT",
+}
+
+# Three domain products and their roll-ups, each roll-up under its parent's domain.
+PLATFORM_ENTRIES = [_platform_entry(name, domain, description, PRODUCT_COLUMNS[name]) for name, domain, description in (
+    ("sales", "sales", "Sales transactions"),
+    ("customer", "customer", "Customer profiles"),
+    ("product", "product", "Product list"),
+    ("daily_sales", "sales", "Total sales per day"),
+    ("customer_tiers", "customer", "Customers per tier"),
+    ("products_by_category", "product", "Products per category"),
+)]

@@ -15,11 +15,6 @@ DEFAULT_RULES = [("completeness", 0.95), ("uniqueness", 0.9), ("total_records",
 
 RULES_SCHEMA = "key STRING, threshold DOUBLE"
 
-# Rule tables up to this many rows are broadcast; larger ones are matched by
-# an equi-join on every substring of the (few, short) metric names.
-RULES_BROADCAST_LIMIT = 10000
-
-
 def default_rules(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(DEFAULT_RULES, RULES_SCHEMA)
 
@@ -33,27 +28,21 @@ def _metric_substrings(names: DataFrame) -> DataFrame:
     return names.select("metric", F.explode(subs).alias("sub"))
 
 
-def alerts(metrics: DataFrame, rules: DataFrame,
-           broadcast_limit: int = RULES_BROADCAST_LIMIT) -> DataFrame:
+def alerts(metrics: DataFrame, rules: DataFrame) -> DataFrame:
     """Every (distinct metric row, rule) where the metric name contains the
     rule key and the value is strictly below the threshold.
 
     NULL and NaN values never alert (NaN sorts above every number in Spark).
-    Rules are matched first, on the map side, and only the alerting rows are
-    de-duplicated, so the shuffle carries alerts rather than the whole log.
+    Rules are matched to the few distinct metric names, by an equi-join on the
+    names' substrings, and then joined to the log on the name.  Only alerting
+    rows are de-duplicated, so the shuffle carries alerts, not the whole log.
     """
     logged = metrics.select("product_name", "timestamp", "metric", "value")
     rules = rules.select(F.col("key").alias("rule_key"), "threshold")
-    if rules.count() <= broadcast_limit:
-        cond = F.col("metric").contains(F.col("rule_key")) & (F.col("value") < F.col("threshold"))
-        matched = logged.join(F.broadcast(rules), cond, "inner")
-    else:
-        names = logged.select("metric").distinct()
-        keyed = _metric_substrings(names).join(rules, F.col("sub") == F.col("rule_key")) \
-            .select("metric", "rule_key", "threshold").distinct()
-        matched = logged.join(keyed, "metric").filter(F.col("value") < F.col("threshold"))
-    return matched.select("product_name", "timestamp", "metric", "value", "rule_key",
-                          "threshold").distinct()
+    keyed = _metric_substrings(logged.select("metric").distinct()) \
+        .join(rules, F.col("sub") == F.col("rule_key")).select("metric", "rule_key", "threshold").distinct()
+    return logged.join(keyed, "metric").filter(F.col("value") < F.col("threshold")).select(
+        "product_name", "timestamp", "metric", "value", "rule_key", "threshold").distinct()
 
 
 def alert_line(metric: str = "metric", value: str = "value", threshold: str = "threshold"):
@@ -84,12 +73,10 @@ def quality_history(metrics: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("metrics"))
 
 
-def history_of(reports: list) -> DataFrame:
-    """Quality history of in-hand reports (``QualityReport`` objects)."""
-    if not reports:
-        raise ValueError("give at least one report")
-    metrics = reports[0].metrics
-    for r in reports[1:]:
+def history_of(spark: SparkSession, reports: list) -> DataFrame:
+    """Quality history of in-hand reports (``QualityReport`` objects); none give no rows."""
+    metrics = spark.createDataFrame([], METRICS_SCHEMA)
+    for r in reports:
         metrics = metrics.unionByName(r.metrics)
     return quality_history(metrics)
 
@@ -100,24 +87,31 @@ def alert_message(report, rules: DataFrame) -> DataFrame:
 
 
 class MetricsLog:
-    """An append-only Parquet table of quality metrics, partitioned by product.
+    """A Parquet table of quality metrics that reads and streams share.
 
-    Reports are only ever appended; existing files are never rewritten.
+    Reports of reads are only ever appended.  A stream's reports carry the
+    stream's name and batch id; a batch that runs again replaces its own report.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def append(self, metrics: DataFrame) -> None:
-        (metrics.select("product_name", "timestamp", "metric", "value")
-         .write.mode("append").partitionBy("product_name").parquet(self.path))
+    def append(self, metrics: DataFrame, stream: str | None = None, batch_id: int | None = None) -> None:
+        rows = metrics.select("product_name", "timestamp", "metric", "value",
+                              F.lit(stream or "reads").alias("stream"),
+                              F.lit(-1 if batch_id is None else batch_id).cast("bigint").alias("batch_id"))
+        (rows.write.mode("append" if stream is None else "overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy("product_name", "stream", "batch_id").parquet(self.path))
 
     def read(self) -> DataFrame:
         """The logged metrics; an empty frame while nothing has been logged."""
         try:
             df = self.spark.read.schema(METRICS_SCHEMA).parquet(self.path)
             df.schema  # resolves the path now, so a missing log is caught here
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], METRICS_SCHEMA)
         return df.select("product_name", "timestamp", "metric", "value")

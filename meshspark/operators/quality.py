@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,12 +148,17 @@ def zscore_anomalies(df: DataFrame, columns: list[str] | None = None) -> DataFra
 
 @dataclass
 class QualityReport:
-    """A profile of one frame: lazy metrics and lazy outlier rows."""
+    """A profile of one frame: lazy metrics, and outlier rows on request."""
 
     product_name: str
     timestamp: int
     metrics: DataFrame
-    anomalies: DataFrame | None
+    frame: DataFrame
+
+    @cached_property
+    def anomalies(self) -> DataFrame | None:
+        """Outlier rows; the first use reads the frame for means and deviations."""
+        return zscore_anomalies(self.frame)
 
 
 def quality_report(df: DataFrame, product_name: str, report_time_ms: int | None = None,
@@ -166,4 +172,4 @@ def quality_report(df: DataFrame, product_name: str, report_time_ms: int | None
         F.lit(product_name).alias("product_name"),
         F.lit(ts).cast("bigint").alias("timestamp"),
         "metric", "value")
-    return QualityReport(product_name, ts, metrics, zscore_anomalies(df))
+    return QualityReport(product_name, ts, metrics, df)

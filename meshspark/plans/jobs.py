@@ -24,7 +24,6 @@ from meshspark.sources import api
 from meshspark.sources import tables
 from meshspark.sources.tables import read_table
 from meshspark.streaming import decode as D
-from meshspark.streaming.lateness import late_records
 
 # Publication time used for repeatable results.
 AS_OF = "2024-02-01 00:00:00"
@@ -314,6 +313,23 @@ def governed_sales_with_customer(spark: SparkSession, root: str) -> DataFrame:
     return _platform(spark, root).governed_join(ANALYTICS_USER)
 
 
+def platform_first_start(spark: SparkSession, root: str) -> DataFrame:
+    """What two users get from a platform that starts with an empty catalog.
+
+    One row per user and registered product: whether the user may read it, and
+    how many rows a governed read serves.
+    """
+    platform = MeshPlatform.start(spark, root, run_dir(spark, "first-start"), AS_OF)
+    served = []
+    for user in (A.User("user1", ["analytics"], ["analytics-team"]), A.User("user2", ["sales"], ["sales-team"])):
+        for entry in C.PLATFORM_ENTRIES:
+            rows = platform.governed_read(entry.name, user).count()
+            served.append((user.id, entry.name, platform.authorize(entry.name, user), rows))
+    reads = spark.createDataFrame(served, "user_id STRING, name STRING, granted BOOLEAN, rows_served BIGINT")
+    return platform.catalog.join(reads, "name").select(
+        "user_id", "entry_seq", "name", "domain", "owner", "schema", "granted", "rows_served")
+
+
 # ---- API ingest ------------------------------------------------------------
 
 def _replayed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -349,8 +365,3 @@ def customer_payload_decode(spark: SparkSession, root: str) -> DataFrame:
 def stream_corrupt_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Topic records whose payload cannot be decoded, with their origin."""
     return D.corrupt_records(read_table(spark, root, "topic_records"))
-
-
-def stream_watermark(spark: SparkSession, root: str) -> DataFrame:
-    """Records of both topics that a one-minute watermark would drop."""
-    return late_records(read_table(spark, root, "topic_records"), "1 minute")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meshspark.operators import products as P
 from meshspark.operators.access import DomainPolicy, Policy, User, can_access, filter_data
-from meshspark.operators.catalog import lookup
+from meshspark.operators.catalog import PLATFORM_ENTRIES, PRODUCT_COLUMNS, CatalogTable, lookup
 from meshspark.operators.monitoring import MetricsLog, alerts
 from meshspark.operators.quality import quality_report
 from meshspark.session import shared_dir
@@ -27,18 +27,20 @@ class ProductSpec:
     A roll-up is authorized against its parent's catalog entry.  ``materialize``
     marks products whose result is small next to their input (roll-ups): a
     governed read checkpoints them once, so profiling and serving share one
-    pass over the source.
+    pass over the source.  ``schema`` declares the served columns, so a refused
+    read needs no source.
     """
 
     build: Callable[[], DataFrame]
     parent: str | None = None
     materialize: bool = False
+    schema: str | None = None
 
 
 def default_products(spark: SparkSession, root: str,
                      as_of: dt.datetime | str | None = None) -> dict[str, ProductSpec]:
     """The three domain products and their three roll-ups over a data root."""
-    return {
+    products = {
         "sales": ProductSpec(lambda: P.publish(tables.sales_source(spark, root), "sales", as_of)),
         "customer": ProductSpec(
             lambda: P.publish(tables.customer_source(spark, root), "customer", as_of)),
@@ -53,6 +55,10 @@ def default_products(spark: SparkSession, root: str,
             lambda: P.products_by_category(tables.product_source(spark, root)), "product",
             materialize=True),
     }
+    for name, spec in products.items():
+        stamps = "" if spec.parent else ", domain STRING, timestamp TIMESTAMP"
+        spec.schema = PRODUCT_COLUMNS[name] + stamps
+    return products
 
 
 class MeshPlatform:
@@ -76,6 +82,17 @@ class MeshPlatform:
         self.metrics_log = metrics_log
         self.policy = policy or DomainPolicy()
 
+    @classmethod
+    def start(cls, spark: SparkSession, root: str, folder: str,
+              as_of: dt.datetime | str | None = None) -> "MeshPlatform":
+        """A new platform over a data root, with a catalog and metrics log below ``folder``.
+
+        Its six products are registered before anyone asks for them.
+        """
+        catalog = CatalogTable(spark, f"{folder}/catalog").start(PLATFORM_ENTRIES)
+        return cls(spark, catalog.read(), default_products(spark, root, as_of),
+                   MetricsLog(spark, f"{folder}/metrics"))
+
     def resolve(self, name: str) -> DataFrame:
         """The product's first catalog entry (at most one row)."""
         return lookup(self.catalog, name)
@@ -86,8 +103,11 @@ class MeshPlatform:
         return can_access(self.resolve(entry_name), user, self.policy)
 
     def _denied(self, name: str) -> DataFrame:
+        spec = self.products[name]
+        if spec.schema:
+            return self.spark.createDataFrame([], spec.schema)
         # Only the plan's schema is needed; limit(0) folds to an empty relation.
-        return filter_data(self.products[name].build(), False)
+        return filter_data(spec.build(), False)
 
     def governed_read(self, name: str, user: User,
                       report_time_ms: int | None = None) -> DataFrame | None:

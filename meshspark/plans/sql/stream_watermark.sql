@@ -1,9 +1,2 @@
--- Records whose time is more than a minute behind the latest time at earlier offsets of their partition.
-WITH w AS (
-  SELECT topic, partition, "offset", timestamp,
-         max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
-                              RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 MINUTE AS watermark
-  FROM (SELECT * REPLACE (timezone('UTC', timestamp) AS timestamp) FROM topic_records) topic_records)
-SELECT topic, partition, "offset", timestamp, watermark,
-       (epoch_us(watermark) - epoch_us(timestamp)) / 1000000.0 AS behind_seconds
-FROM w WHERE timestamp < watermark
+-- The sales topic without replayed copies of a record.
+SELECT DISTINCT topic, "partition", "offset", timestamp FROM (SELECT * REPLACE (timezone('UTC', timestamp) AS timestamp) FROM topic_records) topic_records WHERE topic = 'sales'

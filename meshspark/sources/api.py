@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meshspark.functions.json import field_kind, kind_ok
+from meshspark.functions.json import allow_repeated_names, field_kind, kind_ok, parsed
 
 RESPONSE_FIELDS = "status INT, body STRING"
 
@@ -135,8 +135,8 @@ def fetch(requests: DataFrame, transport: Transport, partitions: int | None = No
         return direct
     out_schema = T.StructType(requests.select(*keep).schema.fields
                               + T.StructType.fromDDL(RESPONSE_FIELDS).fields)
-    if partitions:
-        requests = requests.repartition(partitions)
+    # A small table of requests is one partition; its calls must not wait in one task.
+    requests = requests.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism)
     _ship_by_value(transport)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,7 +161,7 @@ def requests_frame(spark, calls: list[tuple[str, dict[str, str]]]) -> DataFrame:
 
 def _records(body: Column) -> Column:
     """The 'records' array of a JSON object body, or NULL."""
-    v = F.try_parse_json(body)
+    v = parsed(body)
     is_obj = F.schema_of_variant(v).startswith("OBJECT")
     return F.when(is_obj, F.try_variant_get(v, "$.records", "array<variant>"))
 
@@ -172,6 +172,7 @@ def product_rows(responses: DataFrame) -> DataFrame:
     String fields keep their JSON text; a field that is missing, null or of
     another JSON type gives NULL (a price written as a string gives NULL).
     """
+    allow_repeated_names(responses.sparkSession)
     ok = responses.filter(F.col("status") == 200) \
         .select("request_id", "endpoint", _records(F.col("body")).alias("records"))
     rec = ok.select("request_id", "endpoint", F.explode("records").alias("r")) \
@@ -193,6 +194,7 @@ def failed_requests(responses: DataFrame) -> DataFrame:
     empty; ``unparseable`` when it is not one JSON object holding a
     'records' array.  An empty records list is not a failure.
     """
+    allow_repeated_names(responses.sparkSession)
     body = F.col("body")
     reason = (F.when(F.col("status") != 200, F.lit("status"))
               .when(body.isNull() | (body == ""), F.lit("empty"))

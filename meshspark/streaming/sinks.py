@@ -8,6 +8,7 @@ checkpoint, so sharing a folder would let a new stream overwrite old batches.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -16,24 +17,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meshspark.functions.columns import table_name_for
+from meshspark.operators.monitoring import MetricsLog
 from meshspark.operators.quality import quality_report
 
 DEFAULT_TRIGGER = "1 minute"
 BINDING_FILE = "_checkpoint_binding"
 
 
-def _write_text(spark: SparkSession, path: str, text: str, replace: bool = True) -> None:
+def _write_text(spark: SparkSession, path: str, text: str, mode: str = "errorifexists") -> None:
     """Store one line of text in a small folder (names starting with '_' are
     skipped by Parquet readers of the parent folder)."""
-    (spark.createDataFrame([(text,)], "value STRING").coalesce(1).write
-     .mode("overwrite" if replace else "errorifexists").text(path))
+    spark.createDataFrame([(text,)], "value STRING").coalesce(1).write.mode(mode).text(path)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
     """The line stored by :func:`_write_text`, or None when there is none."""
     try:
         rows = spark.read.text(path).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return rows[0]["value"] if rows else None
 
@@ -55,7 +58,7 @@ def bind_output(spark: SparkSession, output: str, checkpoint: str) -> None:
     path = output.rstrip("/") + "/" + BINDING_FILE
     bound = _read_text(spark, path)
     if bound is None:
-        _write_text(spark, path, wanted, replace=False)
+        _write_text(spark, path, wanted)
     elif bound.rstrip("/") != wanted:
         raise ValueError(f"{output} is already written by checkpoint {bound}")
 
@@ -112,21 +115,23 @@ def checked_ingest(stream: DataFrame, output: str, metrics_output: str, checkpoi
     """Profile every micro-batch, log its metrics with the batch id, then land it.
 
     The batch is persisted so that profiling and landing read the source once.
-    Metrics go to ``metrics_output`` partitioned by product and batch id, rows
-    to ``output`` partitioned by batch id; both are replaced on replay.
+    Metrics go to the metrics log at ``metrics_output``, which other streams and
+    governed reads may share, rows to ``output`` partitioned by batch id; a
+    replay replaces both.
     Poor quality never blocks landing.  ``approx_uniqueness`` profiles large
     batches with HyperLogLog++ instead of exact distinct counts.
     """
     spark = stream.sparkSession
     bind_output(spark, output, checkpoint)
-    bind_output(spark, metrics_output, checkpoint)
+    log = MetricsLog(spark, metrics_output)
+    name = hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             report = quality_report(batch, product_name, clock() if clock else None,
                                     approx_uniqueness)
-            write_batch(report.metrics, batch_id, metrics_output, ("product_name",))
+            log.append(report.metrics, name, batch_id)
             write_batch(batch, batch_id, output)
         finally:
             batch.unpersist()
@@ -162,32 +167,37 @@ def split_sink(decoded: DataFrame, output: str, quarantine: str, checkpoint: str
     return with_trigger(writer, trigger, available_now).start()
 
 
-LATEST_FILE = "_latest"
+COMPLETE_FILE = "_complete"
 
 
 def snapshot_sink(aggregated: DataFrame, topic: str, output: str, checkpoint: str, *,
                   trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-                  view_session: SparkSession | None = None,
+                  view_session: SparkSession | None = None, serve: bool = True,
                   keep_versions: int | None = None) -> StreamingQuery:
     """Store the complete result of a running aggregate as versioned Parquet
-    snapshots (one per trigger) and point a view named after the topic at the
-    newest one.  Nothing is held in driver memory.
-
-    After each snapshot a small ``_latest`` file names the newest version, so
-    readers never list the versions.  With ``keep_versions`` the sink deletes
-    older versions that it wrote itself during this run.
+    snapshots (one per trigger).  Nothing is held in driver memory.
+
+    A view named after the topic shows the newest complete snapshot, from the
+    start of the query on if one is stored.  A topic has one such view: turn
+    ``serve`` off for its other aggregates.  A version counts once its number is
+    added to ``_complete``, which only grows, so readers always find one.  With
+    ``keep_versions`` the sink deletes older versions that it wrote itself
+    during this run.
     """
     spark = view_session or aggregated.sparkSession
     bind_output(spark, output, checkpoint)
     view = table_name_for(topic)
     written: list[int] = []
     base = output.rstrip("/")
+    if serve and _newest_version(spark, base) is not None:
+        latest_snapshot(spark, base).createOrReplaceTempView(view)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         path = f"{base}/version={batch_id}"
         batch.write.mode("overwrite").parquet(path)
-        _write_text(spark, f"{base}/{LATEST_FILE}", str(batch_id))
-        spark.read.parquet(path).createOrReplaceTempView(view)
+        _write_text(spark, f"{base}/{COMPLETE_FILE}", str(batch_id), "append")
+        if serve:
+            spark.read.parquet(path).createOrReplaceTempView(view)
         if batch_id not in written:
             written.append(batch_id)
         while keep_versions is not None and len(written) > keep_versions:
@@ -198,20 +208,24 @@ def snapshot_sink(aggregated: DataFrame, topic: str, output: str, checkpoint: st
     return with_trigger(writer, trigger, available_now).start()
 
 
+def _newest_version(spark: SparkSession, base: str) -> int | None:
+    """The newest complete version below a snapshot folder."""
+    try:
+        versions = spark.read.text(f"{base}/{COMPLETE_FILE}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return versions.agg(F.max(F.col("value").cast("bigint"))).first()[0]
+
+
 def latest_snapshot(spark: SparkSession, output: str) -> DataFrame:
-    """The newest stored snapshot of a snapshot sink."""
+    """The newest complete snapshot of a snapshot sink."""
     base = output.rstrip("/")
-    latest = _read_text(spark, f"{base}/{LATEST_FILE}")
+    latest = _newest_version(spark, base)
     if latest is None:
-        # No pointer yet: discover the version folders as a partition column.
-        try:
-            top = spark.read.parquet(base).agg(F.max("version")).first()[0]
-        except AnalysisException:
-            top = None
-        if top is None:
-            raise FileNotFoundError(f"no snapshot under {output}")
-        latest = top
-    return spark.read.parquet(f"{base}/version={int(latest)}")
+        raise FileNotFoundError(f"no snapshot under {output}")
+    return spark.read.parquet(f"{base}/version={latest}")
 
 
 def _delete_own_folder(spark: SparkSession, path: str) -> None:

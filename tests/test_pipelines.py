@@ -48,7 +48,7 @@ def test_starters_run_over_a_dump(spark, tmp_path):
 def test_report_helpers(spark):
     df = spark.createDataFrame([(1, None), (2, None)], "i BIGINT, s STRING")
     r1, r2 = Q.quality_report(df, "p", 1), Q.quality_report(df, "p", 2)
-    assert M.history_of([r1, r2]).count() == 2
+    assert M.history_of(spark, [r1, r2]).count() == 2
     message = M.alert_message(r1, M.default_rules(spark)).collect()
     assert len(message) == 1 and "Alert: s_completeness = 0.000000" in message[0]["message"]
 

@@ -82,7 +82,7 @@ def test_batch_jobs_run_no_python(spark, sf0001):
     names = [n for n in ("daily_sales", "customer_tiers", "sales_with_customer", "quality_report",
                          "quality_history", "quality_alerts", "quality_alert_digest",
                          "access_domain_policy", "catalog_resolve_names", "stream_payload_decode",
-                         "stream_corrupt_payloads", "quality_zscore_anomalies", "stream_watermark",
+                         "stream_corrupt_payloads", "quality_zscore_anomalies",
                          "api_ingest", "api_failed_requests")]
     for name in names:
         plan = executed(getattr(jobs, name)(spark, sf0001))

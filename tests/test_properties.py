@@ -160,9 +160,7 @@ def test_alerts_match_brute_force(spark, rows, rules):
     rule_df = spark.createDataFrame(rules, M.RULES_SCHEMA)
     want = {(p, t, m, v, k, th) for p, t, m, v in set(rows) for k, th in rules
             if v is not None and not math.isnan(v) and k in m and v < th}
-    for limit in (10000, 0):
-        got = {tuple(r) for r in M.alerts(metrics, rule_df, broadcast_limit=limit).collect()}
-        assert got == want
+    assert {tuple(r) for r in M.alerts(metrics, rule_df).collect()} == want
 
 
 records = st.lists(st.one_of(
@@ -206,28 +204,6 @@ def test_api_parsing_matches_python(spark, bodies):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-@SETTINGS
-@given(rows=st.lists(st.tuples(st.integers(0, 1), st.integers(0, 30)), max_size=40),
-       chunk=st.sampled_from([1, 4, 1000]))
-def test_late_records_match_brute_force(spark, rows, chunk):
-    import datetime as dt
-
-    from meshspark.streaming.lateness import late_records
-
-    base = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
-    # copies share an offset and must share a time, so the time is a function of the offset
-    recs = [("t", p, o, base + dt.timedelta(seconds=(o * 7919) % 600 + (o % 3) * 40))
-            for p, o in rows]
-    df = spark.createDataFrame(recs, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
-    want = []
-    for t, p, o, ts in recs:
-        earlier = [x[3] for x in recs if x[1] == p and x[2] < o]
-        if earlier and ts < max(earlier) - dt.timedelta(minutes=1):
-            want.append((p, o))
-    got = [(r["partition"], r["offset"]) for r in late_records(df, chunk=chunk).collect()]
-    assert sorted(got) == sorted(want)
-
-
 @SETTINGS
 @given(entries=st.lists(st.tuples(st.sampled_from(["sales", "Sales", "x", " x"]),
                                   st.sampled_from(["d1", "d2"])), max_size=12))

@@ -55,14 +55,21 @@ def test_threshold_is_strict_and_one_metric_can_fire_two_rules(spark):
                      ("uniqueness_score_completeness", "uniqueness")]
 
 
-def test_large_rule_tables_use_the_substring_join(spark):
-    rows = [("p", 1, "a_completeness", 0.5), ("p", 1, "uniqueness_score_completeness", 0.5),
-            ("p", 2, "total_records", 3.0), ("p", 2, "x", 0.1)]
-    metrics = spark.createDataFrame(rows, Q.METRICS_SCHEMA)
-    rules = M.default_rules(spark)
-    small = sorted(tuple(r) for r in M.alerts(metrics, rules).collect())
-    large = sorted(tuple(r) for r in M.alerts(metrics, rules, broadcast_limit=0).collect())
-    assert small == large and len(small) == 4
+def test_metrics_alone_start_no_outlier_job(spark, monkeypatch):
+    def fail(*_):
+        raise AssertionError("outliers were not asked for")
+
+    monkeypatch.setattr(Q, "zscore_anomalies", fail)
+    report = Q.quality_report(spark.range(3).selectExpr("CAST(id AS DOUBLE) AS x"), "p", 1)
+    assert report.metrics.count() > 0
+
+
+def test_large_numbers_in_messages(spark):
+    from meshspark.functions.columns import six_decimals
+
+    row = spark.createDataFrame([(1e13, 1e20, 0.1234565)], "a DOUBLE, b DOUBLE, c DOUBLE") \
+        .select(*(six_decimals(F.col(c)) for c in ("a", "b", "c"))).first()
+    assert tuple(row)[:2] == ("10000000000000.000000", "100000000000000000000.000000")
 
 
 def test_odd_types_profile_without_error(spark):

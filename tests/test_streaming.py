@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from meshspark.functions.json import decode_object
+from meshspark.operators import monitoring as M
 from meshspark.streaming import sinks as S
-from meshspark.streaming.stateful import interval_join, keyed_aggregate
+from meshspark.streaming.stateful import drop_replays, interval_join, keyed_aggregate
 
 ROW = "id STRING, k STRING, t TIMESTAMP"
 
@@ -170,7 +171,8 @@ def test_snapshot_sink_names_view_and_restores_state(spark, tmp_path):
     latest = {r["k"]: (r["total"], r["n"]) for r in S.latest_snapshot(spark, out).collect()}
     assert latest == {"a": (3.0, 2), "b": (5.0, 2)}
     versions = sorted(f for f in os.listdir(out) if f.startswith("version="))
-    assert len(versions) >= 1 and f"version={max(int(v.split('=')[1]) for v in versions)}" in versions
+    numbers = sorted(int(v.split("=")[1]) for v in versions)
+    assert numbers == [0, 1, 2]  # the second run deletes none of the first run's versions
 
 
 def test_keyed_aggregate_needs_aggregates(spark):
@@ -178,30 +180,48 @@ def test_keyed_aggregate_needs_aggregates(spark):
         keyed_aggregate(spark.range(1), "id", {})
 
 
-def test_late_records_match_brute_force_across_chunks(spark):
-    from meshspark.streaming.lateness import late_records
-
-    base = at(0, 0)
-    rows = []
-    for part in (0, 1):
-        for off in range(40):
-            minutes = off if off % 7 else off - 5  # every seventh record is five minutes behind
-            rows.append(("t", part, off, base + dt.timedelta(minutes=minutes)))
-    rows.append(("t", 0, 14, base + dt.timedelta(minutes=9)))  # a replayed copy
-    rows.extend([("t", 1, 7, base + dt.timedelta(minutes=2))] * 30)  # a heavily replayed late record
-    df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
-    want = set()
-    for topic, part, off, ts in rows:
-        earlier = [t for tp, p, o, t in rows if tp == topic and p == part and o < off]
-        if earlier and ts < max(earlier) - dt.timedelta(minutes=1):
-            want.add((part, off, ts))
-    want_rows = sum(1 for _, p, o, t in rows if (p, o, t) in want)
-    for chunk in (3, 1000):
-        found = late_records(df, chunk=chunk).collect()
-        got = {(r["partition"], r["offset"], r["timestamp"].replace(tzinfo=dt.timezone.utc))
-               for r in found}
-        assert got == want and len(want) > 5
-        assert len(found) == want_rows
+def test_replayed_records_are_dropped_within_the_watermark(spark, tmp_path):
+    schema = "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+    src = str(tmp_path / "src")
+    write_batches(spark, src, [[("t", 0, 1, at(0, 0)), ("t", 0, 1, at(0, 0)), ("t", 1, 1, at(0, 0))]], schema)
+    kept = drop_replays(file_stream(spark, src, schema))
+    assert "EventTimeWatermark" in kept._jdf.queryExecution().analyzed().toString()
+    out = str(tmp_path / "out")
+    S.run_to_end(S.parquet_sink(kept, out, str(tmp_path / "cp"), available_now=True))
+    assert sorted((r["partition"], r["offset"]) for r in spark.read.parquet(out).collect()) == [(0, 1), (1, 1)]
+
+
+def test_other_aggregates_leave_the_view_alone_and_a_restart_finds_it(spark, tmp_path):
+    src, schema = str(tmp_path / "src"), "k STRING, v DOUBLE"
+    write_batches(spark, src, [[("a", 1.0)]], schema)
+
+    def run(name, aggregates, **options):
+        agg = keyed_aggregate(file_stream(spark, src, schema), "k", aggregates)
+        S.run_to_end(S.snapshot_sink(agg, "shown", str(tmp_path / name), str(tmp_path / f"{name}-cp"),
+                                     available_now=True, **options))
+
+    run("totals", {"total": "sum(v)"})
+    run("counts", {"n": "count(*)"}, serve=False)
+    assert spark.table("shown_aggregations").columns == ["k", "total"]
+    spark.catalog.dropTempView("shown_aggregations")
+    spark.range(1).write.parquet(str(tmp_path / "totals" / "version=99"))  # a version never completed
+    run("totals", {"total": "sum(v)"})  # restarts without new data
+    assert [tuple(r) for r in spark.table("shown_aggregations").collect()] == [("a", 1.0)]
+
+
+def test_streams_and_reads_share_one_metrics_log(spark, tmp_path):
+    log = M.MetricsLog(spark, str(tmp_path / "log"))
+    log.append(spark.createDataFrame([("p", 1, "total_records", 5.0)], M.METRICS_SCHEMA))
+    for name in ("x", "y"):
+        src = str(tmp_path / name)
+        write_batches(spark, src, [[(name, "k", at(1, 0))]], ROW)
+        S.run_to_end(S.checked_ingest(file_stream(spark, src, ROW), str(tmp_path / f"{name}-out"), log.path,
+                                      str(tmp_path / f"{name}-cp"), "p", available_now=True, clock=lambda: 7))
+    again = spark.createDataFrame([("p", 9, "total_records", 2.0)], M.METRICS_SCHEMA)
+    log.append(again, "z", 0)
+    log.append(again, "z", 0)  # a batch that runs again
+    totals = log.read().filter("metric = 'total_records'").collect()
+    assert sorted((r["timestamp"], r["value"]) for r in totals) == [(1, 5.0), (7, 1.0), (7, 1.0), (9, 2.0)]
 
 
 def test_checked_ingest_restart_adds_only_new_batches(spark, tmp_path):
