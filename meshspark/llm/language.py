@@ -185,18 +185,24 @@ def label_words(model: Model, data: np.ndarray, offsets: np.ndarray) -> tuple[np
 
 
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
-        texts_per_language: int = 150) -> Model:
-    """Train on about ``texts_per_language`` labelled texts of every language.
+        texts_per_language: int = 150, excerpt: int = 20_000) -> Model:
+    """Train on about ``texts_per_language`` different labelled texts of every language.
 
-    Rows are chosen by a hash of the text, so the choice is the same every time.
+    Texts are chosen by their hash, so the choice is the same every time, and a
+    text with many copies counts once.  A text of over ``excerpt`` characters
+    teaches by one stretch of that length, at a place that its hash names.
     """
+    text = F.col("text")
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    found = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64(text)).alias("texts")).collect()
     share = F.lit(0.0)
-    for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, min(1.0, texts_per_language / size)).otherwise(share)
-    spread = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    chosen = rows.filter(spread < share).limit(2 * texts_per_language * max(len(sizes), 1)).collect()
+    for lang, texts in found:
+        share = F.when(F.col("lang") == lang, min(1.0, texts_per_language / texts)).otherwise(share)
+    spread = F.pmod(F.xxhash64(text), F.lit(1 << 20)) / float(1 << 20)
+    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - excerpt, F.lit(0)) + 1) + 1
+    chosen = (rows.filter(spread < share)
+              .select(F.substring(text, start.cast("int"), F.lit(excerpt)).alias("text"), "lang").distinct()
+              .limit(2 * texts_per_language * max(len(found), 1)).collect())
     chosen.sort(key=lambda r: (r["lang"], r["text"]))
     return train([r["text"] for r in chosen], [r["lang"] for r in chosen])
 
@@ -244,8 +250,9 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text", into: str =
 def keep_identified(docs: DataFrame, model: Model, languages: list[str] | None = None,
                     least_score: float = 0.5) -> DataFrame:
     """Documents with a clear language (one of ``languages``, if given)."""
-    found = identify(docs, model, into="_language").filter(
-        (F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= least_score))
+    into = "_" * max(map(len, docs.columns)) + "language"  # longer than any column's name
+    found = identify(docs, model, into=into).filter(
+        (F.col(f"{into}.lang") != UNKNOWN) & (F.col(f"{into}.score") >= least_score))
     if languages is not None:
-        found = found.filter(F.col("_language.lang").isin(languages))
-    return found.drop("_language")
+        found = found.filter(F.col(f"{into}.lang").isin(languages))
+    return found.drop(into)
