@@ -22,6 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meshspark.llm.words import unused_name
+
 #: Bytes 0-127 other than letters and digits separate words; A-Z become a-z.
 _NORMAL = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256)).lower()
 
@@ -132,5 +134,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", in
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns."""
-    found = find_leaks(docs, benchmark, into="_leaks", window=window)
-    return found.filter("_leaks.n_hit = 0").drop("_leaks")
+    into = unused_name(docs, "_leaks")
+    found = find_leaks(docs, benchmark, into=into, window=window)
+    return found.filter(F.col(into)["n_hit"] == 0).drop(into)

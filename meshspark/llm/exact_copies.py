@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meshspark.llm.words import unused_name
 from meshspark.session import run_dir
 
 #: State on disk.  Without fallocate a partition of the state takes the room it
@@ -119,17 +120,18 @@ def _regroup(judged: DataFrame, unlike: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without later copies, with all their columns."""
     found = find_copies(docs, id_col, text_col)
-    marked = docs.withColumn("_digest", sha256(normalized(F.col(text_col))))
+    mark = unused_name(docs, "_digest")
+    marked = docs.withColumn(mark, sha256(normalized(F.col(text_col))))
 
     def same(rows: DataFrame) -> Column:
-        return (marked["_digest"] == rows["digest"]) & marked[id_col].eqNullSafe(rows["doc_id"])
+        return (marked[mark] == rows["digest"]) & marked[id_col].eqNullSafe(rows["doc_id"])
 
     dropped = found.filter(~F.col("kept")).select("doc_id", "digest")
     repeated = (found.filter("kept AND group_size > 1").groupBy("doc_id", "digest").count()
                 .filter("count > 1").drop("count"))
     if repeated.isEmpty():
-        return marked.join(dropped, same(dropped), "left_anti").drop("_digest")
+        return marked.join(dropped, same(dropped), "left_anti").drop(mark)
     other = dropped.unionByName(repeated)
     return (marked.join(other, same(other), "left_anti").unionByName(
-        marked.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, "_digest"]))
-        .drop("_digest"))
+        marked.join(repeated, same(repeated), "left_semi").dropDuplicates([id_col, mark]))
+        .drop(mark))

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshspark.llm.words import find_words, text_blocks
+from meshspark.llm.words import find_words, text_blocks, unused_name
 
 UNKNOWN = "und"
 CHAIN = 128
@@ -250,7 +250,7 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text", into: str =
 def keep_identified(docs: DataFrame, model: Model, languages: list[str] | None = None,
                     least_score: float = 0.5) -> DataFrame:
     """Documents with a clear language (one of ``languages``, if given)."""
-    into = "_" * max(map(len, docs.columns)) + "language"  # longer than any column's name
+    into = unused_name(docs, "_language")
     found = identify(docs, model, into=into).filter(
         (F.col(f"{into}.lang") != UNKNOWN) & (F.col(f"{into}.score") >= least_score))
     if languages is not None:

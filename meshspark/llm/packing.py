@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meshspark.session import run_dir
+
 #: Permitted sequence lengths in tokens.
 CAPACITIES = (512, 1024, 2048, 4096)
 
@@ -119,10 +121,20 @@ def pack(docs: DataFrame, tokens: Column | None = None, id_col: str = "doc_id",
 
 
 def packed_texts(docs: DataFrame, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
-    """Every piece of :func:`pack` with its text, cut between tokens."""
-    placed = pack(docs, capacities=capacities)
+    """Every piece of :func:`pack` with its text, cut between tokens.
+
+    Rows that lack an id or share one are documents of their own.
+    """
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    if rows.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").isEmpty():
+        rows = rows.withColumn("row", F.col("doc_id"))
+    else:  # number the rows, and keep the numbers: another reading could deal them anew
+        folder = run_dir(docs.sparkSession, "packing")
+        rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+        rows = docs.sparkSession.read.parquet(f"{folder}/rows")
+    placed = pack(rows, id_col="row", capacities=capacities).withColumnRenamed("doc_id", "row")
     tokens = F.regexp_extract_all("text", F.lit(rf"\s*{TOKEN}"), F.lit(0))
     cut = F.array_join(F.slice(tokens, (F.col("start") + 1).cast("int"), F.col("tokens").cast("int")), "")
     alone = (F.col("start") == 0) & (F.col("tokens") < max(capacities))
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    return placed.join(texts, "doc_id").withColumn("text", F.when(alone, F.col("text")).otherwise(cut))
+    return placed.join(rows, "row").select(
+        "doc_id", *placed.columns[1:], F.when(alone, F.col("text")).otherwise(cut).alias("text"))

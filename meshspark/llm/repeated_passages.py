@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meshspark.llm.id_filter import id_filter
-from meshspark.llm.words import run_hashes, text_blocks
+from meshspark.llm.words import run_hashes, text_blocks, unused_name
 from meshspark.session import run_dir
 
 ANCHOR = 32
@@ -224,10 +224,11 @@ def remove_passages(docs: DataFrame, length: int = 100, into: str = "cleaned") -
     """
     spans = find_passages(docs, length=length)
     marked = id_filter(spans, "doc_id")
-    docs = docs.withColumn("_marked", F.coalesce(marked(F.col("doc_id")), F.lit(False)))
+    mark, cut, other = (unused_name(docs, name) for name in ("_marked", "_spans", "_id"))
+    docs = docs.withColumn(mark, F.coalesce(marked(F.col("doc_id")), F.lit(False)))
     # Only texts with a passage to remove move to meet their spans.
     none = F.lit(None).cast("array<struct<start: bigint, end: bigint>>")
-    whole = docs.filter(~F.col("_marked")).withColumn("_spans", none)
-    spans = spans.select(F.col("doc_id").alias("_id"), F.col("spans").alias("_spans"))
-    touched = docs.filter("_marked").join(spans, F.col("doc_id") == F.col("_id"), "left").drop("_id")
-    return (whole.unionByName(touched).withColumn(into, _cleaner()("text", "_spans")).drop("_marked", "_spans"))
+    whole = docs.filter(~F.col(mark)).withColumn(cut, none)
+    spans = spans.select(F.col("doc_id").alias(other), F.col("spans").alias(cut))
+    touched = docs.filter(F.col(mark)).join(spans, F.col("doc_id") == F.col(other), "left").drop(other)
+    return (whole.unionByName(touched).withColumn(into, _cleaner()("text", cut)).drop(mark, cut))
