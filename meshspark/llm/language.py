@@ -7,6 +7,9 @@ Forward-backward gives the probability of every language at every word, so a
 text that changes language half-way is labelled piece by piece.  A document's
 language is the one with the largest share of its words.
 
+Where a script puts no spaces between words (Chinese, Japanese, Thai, Lao,
+Tibetan, Burmese, Khmer), every character counts as a word.
+
 Long texts are read in chains of ``CHAIN`` words; every word belongs to one.
 Texts that are null or have no letter get the language ``und`` and score 0, as
 do all texts when no labelled text was given.
@@ -33,6 +36,11 @@ _PARTS, _LEXICON = 1 << 15, 1 << 16
 #: ASCII letters and all non-ASCII bytes belong to words.
 _LETTERS = np.array([i > 127 or chr(i).isalpha() for i in range(256)])
 
+#: Whether a character of three bytes belongs to a script without spaces, by its first two.
+_SPACELESS = np.zeros(1 << 16, bool)
+for _low, _high in ((0x0E00, 0x10A0), (0x1780, 0x1800), (0x3040, 0xA000)):
+    _SPACELESS[[int.from_bytes(chr(i).encode()[:2], "big") for i in range(_low, _high, 64)]] = True
+
 
 def _part_id(a: np.ndarray, b: np.ndarray, c: np.ndarray, kind: int) -> np.ndarray:
     """Slot of three bytes among the hashed weights; each kind hashes differently."""
@@ -52,7 +60,9 @@ class Features:
 
 
 def features(data: np.ndarray, offsets: np.ndarray) -> Features:
-    words = find_words(data, offsets, _LETTERS)
+    long = np.flatnonzero(data >= 0xE0)  # first bytes of characters of three bytes or more
+    alone = long[_SPACELESS[data[long].astype(np.uint16) << 8 | data[long + 1]]]
+    words = find_words(data, offsets, _LETTERS, np.concatenate([alone, alone + 3]))
     start, end = words.start, words.end
     before, after = np.zeros_like(data), np.zeros_like(data)
     before[1:], after[:-1] = data[:-1], data[1:]
@@ -116,8 +126,9 @@ def forward_backward(scores: np.ndarray, valid: np.ndarray, moves: np.ndarray):
 def train(texts: list[str], labels: list[str], epochs: int = 15, seed: int = 7) -> Model:
     """Fit by gradient steps on the likelihood of word labels.
 
-    The words of a text carry its label.  A third of the chains are spliced from
-    two texts, so that the transitions see switches.
+    The words of a text carry its label, and all of them teach, however short the
+    text.  A third of the chains are spliced from two texts, so that the
+    transitions see switches.
     """
     languages = sorted(set(labels))
     k = len(languages)
@@ -134,28 +145,32 @@ def train(texts: list[str], labels: list[str], epochs: int = 15, seed: int = 7)
     half = CHAIN // 2
     pieces = np.concatenate([np.arange(a, b, half) for a, b in zip(f.bounds[:-1], f.bounds[1:])])
     ends = np.repeat(f.bounds[1:], -(-np.diff(f.bounds) // half))
-    full = np.flatnonzero(pieces + half <= ends)
-    if len(full) < 2:
-        full = np.arange(len(pieces))
-    left = rng.permutation(full)
+    length = np.minimum(ends - pieces, half)
+    left = rng.permutation(len(pieces))
     right = np.where(rng.random(len(left)) < 2 / 3, left, rng.permutation(left))
-    word = np.concatenate([pieces[left] + np.arange(half)[:, None], pieces[right] + np.arange(half)[:, None]])
-    word = np.minimum(word, n - 1)
-    valid = np.ones(word.shape, bool)
+    step = np.arange(CHAIN)[:, None]
+    beyond = step - length[left]  # place in the right piece, which follows the left one at once
+    valid = beyond < length[right]
+    word = np.where(valid, np.where(beyond < 0, pieces[left] + step, pieces[right] + beyond), 0)
+    total = max(np.count_nonzero(valid), 1)
     onehot = np.eye(k, dtype=np.float32)[truth]
-    seen = onehot[word]
-    seen_moves = np.einsum("tni,tnj->ij", seen[:-1], seen[1:])
+    blocks = np.array_split(np.arange(len(left)), max(1, len(left) // 2048))
     sizes = np.diff(np.append(f.first_gram, len(f.grams)))
     squares = [np.full_like(w, 1e-6) for w in (model.parts, model.lexicon, model.moves)]
     for _ in range(epochs):
-        posterior, moves = forward_backward(model.emissions(f)[word], valid, model.moves)
-        off = seen - posterior
-        grad = np.stack([np.bincount(word.ravel(), off[..., j].ravel(), n) for j in range(k)], 1) / word.size
+        scores, grad, moves = model.emissions(f), np.zeros((n, k)), np.zeros((k, k))
+        for some in blocks:
+            at, real = word[:, some], valid[:, some]
+            posterior, expected_moves = forward_backward(scores[at], real, model.moves)
+            seen = onehot[at] * real[..., None]
+            off = seen - posterior * real[..., None]
+            grad += np.stack([np.bincount(at.ravel(), off[..., j].ravel(), n) for j in range(k)], 1) / total
+            moves += (np.einsum("tni,tnj->ij", seen[:-1], seen[1:]) - expected_moves()) / total
         per_gram = np.repeat(grad, sizes, axis=0)
         parts = np.stack([sum(np.bincount(ids, g[:, j], _PARTS) for ids, g in (
             (f.grams, per_gram), (f.affixes[0], grad), (f.affixes[1], grad))) for j in range(k)], 1)
         lexicon = np.stack([np.bincount(f.lexicon, grad[:, j], _LEXICON) for j in range(k)], 1)
-        steps = (parts, lexicon, (seen_moves - moves()) / word.size)
+        steps = (parts, lexicon, moves)
         for weights, square, step in zip((model.parts, model.lexicon, model.moves), squares, steps):
             square += step * step
             weights += (0.1 * step / np.sqrt(square) - 1e-3 * weights).astype(np.float32)

@@ -100,18 +100,20 @@ class Words:
     bounds: np.ndarray
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> Words:
-    """Maximal runs of word bytes; none crosses from one text into the next."""
+def find_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray,
+               cuts: np.ndarray | None = None) -> Words:
+    """Maximal runs of word bytes; none crosses ``cuts`` or from one text into the next."""
     size = len(data)
     inside = np.zeros(size + 1, dtype=bool)
     inside[:size] = is_word[data]
     begins = inside[:size].copy()
     begins[1:] &= ~inside[:size - 1] if size else begins[1:]
-    edges = offsets[:-1][offsets[:-1] < size]
+    breaks = offsets if cuts is None else np.concatenate([offsets, cuts])
+    edges = breaks[breaks < size]
     begins[edges] = inside[edges]
     start = np.flatnonzero(begins)
     stops = inside[:size] & ~inside[1:]
-    last = offsets[1:][offsets[1:] > 0] - 1
+    last = breaks[breaks > 0] - 1
     stops[last] = inside[last]
     end = np.flatnonzero(stops) + 1
     total = np.zeros(size + 1, dtype=np.uint64)
