@@ -44,7 +44,8 @@ def _advance(spark: SparkSession, landed: str, state: str, schema) -> DataFrame:
     """Run the digests landed since the last call through the keyed state."""
     seen = (spark.readStream.schema(schema).parquet(f"{landed}/*")
             .groupBy("digest")
-            .agg(F.min(F.struct("doc_id", "file")).alias("first"), F.count(F.lit(1)).alias("copies")))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "file")).alias("first"),
+                 F.count(F.lit(1)).alias("copies")))
 
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state}/groups/batch={batch_id}")
