@@ -51,7 +51,7 @@ def _automaton(items: Broadcast, window: int):
         words = words_of(text)
         for i in range(max(len(words) - window, 0) + 1 if words else 0):
             part = words[i:i + window]
-            owners[b" " + b" ".join(part) + b" ", len(part)].add(item_id)
+            owners[b" " + b" ".join(part) + b" ", len(part)].update([] if item_id is None else [item_id])
     automaton = ahocorasick.Automaton()
     for (pattern, count), ids in owners.items():
         automaton.add_word(pattern.decode("latin-1"), (count, ids))
@@ -115,13 +115,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", in
 
     Its fields: ``n_words``; ``n_hit``, words inside any occurrence;
     ``item_ids``, items with occurring patterns; ``words`` and ``spans``, the
-    hit ranges in words and in characters of the original text.
+    hit ranges in words and in characters of the original text.  Passages of an
+    item without an id count like any other; only ``item_ids`` cannot name it.
 
     Items are sent to the executors in blocks of at most ``block_bytes`` of text
     (one, unless the benchmarks are very large); every block sees every text.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).dropna()
+    items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text")).dropna(subset=["text"])
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size * 2 // block_bytes) or 1
     docs = docs.withColumn(into, F.lit(None).cast(_RESULT_DDL))
