@@ -14,11 +14,12 @@ FILTER_BITS, ROW_BITS = 1 << 26, 1 << 15
 
 
 def _place(ids: Column) -> Column:
-    return F.pmod(F.xxhash64(ids), F.lit(FILTER_BITS))
+    # Spark hashes equal numbers of different types differently.
+    return F.pmod(F.xxhash64(ids.cast("bigint")), F.lit(FILTER_BITS))
 
 
 def id_filter(ids: DataFrame, id_col: str) -> Callable[[Column], Column]:
-    """A test that is true for every id in ``ids`` and false for most others.
+    """A test that is true for every id in ``ids``, of any integer type, and false for most others.
 
     The filter takes 8 MB however many ids there are, so it can always be
     broadcast.  An exact join must follow; the filter only keeps rows with long
