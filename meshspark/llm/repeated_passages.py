@@ -17,7 +17,8 @@ repeat nothing.  So the work narrows down first:
    the earliest are repeats.
 
 Null and empty texts have nothing to remove.  Rows that share an id count as
-copies of one text, not as repeats of each other.
+copies of one text, not as repeats of each other.  Rows without an id come after
+all others, each as a document of its own.
 """
 
 from __future__ import annotations
@@ -111,7 +112,10 @@ def earlier_matches(group: np.ndarray, before: np.ndarray, after: np.ndarray, ro
 
 def find_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   length: int = 100) -> DataFrame:
-    """``doc_id, spans``: byte ranges to remove, for documents that have any."""
+    """``doc_id, spans``: byte ranges to remove, for documents that have any.
+
+    Rows need an id here; :func:`remove_passages` numbers those without one.
+    """
     spark = docs.sparkSession
     folder = run_dir(spark, "passages")
     width = length - ANCHOR
@@ -215,6 +219,33 @@ def _cleaner():
     return clean.asNondeterministic()
 
 
+def _numbered(docs: DataFrame, into: str) -> DataFrame:
+    """``docs`` with the id in ``into``; rows without one get the numbers after the largest id.
+
+    Such rows are landed first, so that each keeps its number whenever it is read.
+    """
+    spark, number = docs.sparkSession, F.col("doc_id").cast("bigint")
+    last, missing = docs.agg(F.max(number), F.count_if(number.isNull())).first()
+    docs = docs.withColumn(into, number)
+    if not missing:
+        return docs
+    folder = run_dir(spark, "rows-without-id")
+    docs.filter(F.col(into).isNull()).withColumn(into, F.monotonically_increasing_id()).write.parquet(folder)
+    landed = spark.read.schema(docs.schema).parquet(folder)
+    # The upper bits of a number name the task that gave it, the lower 33 count its rows.
+    task = F.shiftright(into, 33)
+    first, shifts = -1 if last is None else last, []
+    for r in landed.groupBy(task.alias("task")).count().orderBy("task").collect():
+        shifts.append((r["task"], first + 1 - (r["task"] << 33)))
+        first += r["count"]
+    name = unused_name(docs, "_task")
+    shift = unused_name(docs, "_shift")
+    shifts = spark.createDataFrame(shifts, f"{name} BIGINT, {shift} BIGINT")
+    landed = (landed.join(F.broadcast(shifts), task == F.col(name))
+              .withColumn(into, F.col(into) + F.col(shift)).drop(name, shift))
+    return docs.filter(F.col(into).isNotNull()).unionByName(landed)
+
+
 def remove_passages(docs: DataFrame, length: int = 100, into: str = "cleaned") -> DataFrame:
     """``docs`` with a struct column ``into``.
 
@@ -222,13 +253,14 @@ def remove_passages(docs: DataFrame, length: int = 100, into: str = "cleaned") -
     left out), ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``, the
     digest of the bytes that stay.
     """
-    spans = find_passages(docs, length=length)
+    mark, cut, other, key = (unused_name(docs, name) for name in ("_marked", "_spans", "_id", "_key"))
+    docs = _numbered(docs, key)
+    spans = find_passages(docs, key, length=length)
     marked = id_filter(spans, "doc_id")
-    mark, cut, other = (unused_name(docs, name) for name in ("_marked", "_spans", "_id"))
-    docs = docs.withColumn(mark, F.coalesce(marked(F.col("doc_id")), F.lit(False)))
+    docs = docs.withColumn(mark, marked(F.col(key)))
     # Only texts with a passage to remove move to meet their spans.
     none = F.lit(None).cast("array<struct<start: bigint, end: bigint>>")
     whole = docs.filter(~F.col(mark)).withColumn(cut, none)
     spans = spans.select(F.col("doc_id").alias(other), F.col("spans").alias(cut))
-    touched = docs.filter(F.col(mark)).join(spans, F.col("doc_id") == F.col(other), "left").drop(other)
-    return (whole.unionByName(touched).withColumn(into, _cleaner()("text", cut)).drop(mark, cut))
+    touched = docs.filter(F.col(mark)).join(spans, F.col(key) == F.col(other), "left").drop(other)
+    return (whole.unionByName(touched).withColumn(into, _cleaner()("text", cut)).drop(mark, cut, key))
