@@ -7,8 +7,9 @@ unlabelled documents that it is surest of for the other one.  Both are then
 calibrated on labelled documents that neither was trained on, and a last small
 model weighs the two calibrated scores against each other.
 
-Training reads bounded samples (``labelled_docs``, ``pool_docs``); every document
-is scored, from its whole text.  Null and empty texts are scored like any other.
+Training reads a bounded sample of labelled documents (``labelled_docs``) and
+looks for sure ones among all others.  Every document is scored, from its whole
+text.  Null and empty texts are scored like any other.
 If the labels do not hold both classes, every document gets the share of good
 labels, or 0.5 without labels.
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshspark.llm.words import LOWER, NOT_BLANK, find_words, text_blocks
+from meshspark.session import run_dir
 
 _SOURCES, _LANGS = 32, 16
 #: Every ASCII punctuation mark counts by itself, other bytes by class.
@@ -110,28 +113,64 @@ class CoTrained:
         return 1 / (1 + np.exp(-np.clip(every, -30, 30)))
 
 
-def co_train(labelled: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray], rounds: int = 5,
+class Pool:
+    """Both views of every unlabelled document, landed once; each document is picked at most once."""
+
+    def __init__(self, docs: DataFrame):
+        self.docs, self.picked = docs, []
+
+    @cached_property
+    def views(self) -> DataFrame:
+        @F.arrow_udf("struct<view0: array<float>, view1: array<float>>")
+        def view(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for texts, source, lang in batches:
+                yield pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()),
+                                              pa.array(x.ravel(), pa.float32()))
+                     for x in _views(texts, source.to_pylist(), lang.to_pylist())], ["view0", "view1"])
+
+        folder = run_dir(self.docs.sparkSession, "quality-views")
+        (self.docs.select("doc_id", F.monotonically_increasing_id().alias("row"), view.asNondeterministic()(
+            F.col("text"), F.col("source").cast("string"), F.col("lang").cast("string")).alias("views"))
+         .select("doc_id", "row", "views.*").write.parquet(folder))
+        return self.docs.sparkSession.read.parquet(folder)
+
+    def pick(self, teacher: int, model: Logistic, pupil: int, value: float, count: int,
+             certain: float) -> list[list[float]]:
+        """The pupil's view of the documents that the teacher is surest have ``value``."""
+        @F.arrow_udf("double")
+        def sure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for views in batches:
+                x = views.flatten().to_numpy(zero_copy_only=False).reshape(len(views), len(model.mean))
+                p = 1 / (1 + np.exp(-np.clip(model.logit(x), -30, 30)))
+                yield pa.array(p if value else 1 - p)
+
+        best = (self.views.filter(~F.col("row").isin(self.picked))
+                .select("doc_id", "row", F.col(f"view{pupil}").alias("view"),
+                        sure.asNondeterministic()(F.col(f"view{teacher}")).alias("sure"))
+                .filter(F.col("sure") >= certain).orderBy(F.desc("sure"), "doc_id", "row").limit(count).collect())
+        self.picked += [r["row"] for r in best]
+        return [r["view"] for r in best]
+
+
+def co_train(labelled: list[np.ndarray], y: np.ndarray, pool: Pool, rounds: int = 5,
              per_round: int = 100, certain: float = 0.95) -> CoTrained:
-    """``labelled`` and ``pool`` hold the content view and the page view."""
+    """``labelled`` holds the content view and the page view."""
     if len(y) < 10 or min(y.sum(), (1 - y).sum()) < 4:
         return CoTrained([], [], None, float(y.mean()) if len(y) else 0.5)
     apart = np.zeros(len(y), bool)
     for value in (0, 1):
         apart[np.flatnonzero(y == value)[::4]] = True
     taught = [([x[~apart]], [y[~apart]]) for x in labelled]
-    free = np.ones(len(pool[0]), bool)
     for turn in range(rounds + 1):
         models = [fit_logistic(np.concatenate(x), np.concatenate(t)) for x, t in taught]
         if turn == rounds:
             break
         for teacher, pupil in ((0, 1), (1, 0)):
-            p = 1 / (1 + np.exp(-np.clip(models[teacher].logit(pool[teacher]), -30, 30)))
-            for value, sure in ((1.0, p), (0.0, 1 - p)):
+            for value in (1.0, 0.0):
                 ratio = y.mean() if value else 1 - y.mean()
-                best = np.argsort(-np.where(free, sure, -1), kind="stable")[:max(1, round(per_round * ratio))]
-                best = best[free[best] & (sure[best] >= certain)]
-                free[best] = False
-                taught[pupil][0].append(pool[pupil][best])
+                best = pool.pick(teacher, models[teacher], pupil, value, max(1, round(per_round * ratio)), certain)
+                taught[pupil][0].append(np.array(best, float).reshape(len(best), labelled[pupil].shape[1]))
                 taught[pupil][1].append(np.full(len(best), value))
     logits = [np.clip(m.logit(x[apart]), -20, 20)[:, None] for m, x in zip(models, labelled)]
     calibrations = [fit_logistic(x, y[apart]) for x in logits]
@@ -147,8 +186,8 @@ def _views(texts: pa.Array, source: list, lang: list) -> list[np.ndarray]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
-        labelled_docs: int = 4000, pool_docs: int = 4000) -> CoTrained:
-    """Train on samples of about the given sizes, chosen by a hash of the id.
+        labelled_docs: int = 4000) -> CoTrained:
+    """Train on about ``labelled_docs`` labelled documents, chosen by a hash of the id, and all others.
 
     A document with several labels counts as good only if all say so.
     """
@@ -158,12 +197,10 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     some = known.filter(spread < labelled_docs / max(known.count(), 1)).limit(2 * labelled_docs)
     rows = docs.select(columns).join(F.broadcast(some), "doc_id").collect()
     rows = sorted(rows, key=lambda r: r["doc_id"])
-    pool = (docs.select(columns).filter(spread >= 1 - pool_docs / max(docs.count(), 1)).limit(2 * pool_docs)
-            .join(F.broadcast(some), "doc_id", "left_anti").collect())
-    pool = sorted(pool, key=lambda r: (r["doc_id"] is None, r["doc_id"] or 0))
-    labelled, unlabelled = (_views(pa.array([r["text"] for r in part], pa.string()), [r["source"] for r in part],
-                                   [r["lang"] for r in part]) for part in (rows, pool))
-    return co_train(labelled, np.array([float(r["y"]) for r in rows]), unlabelled)
+    labelled = _views(pa.array([r["text"] for r in rows], pa.string()), [r["source"] for r in rows],
+                      [r["lang"] for r in rows])
+    pool = Pool(docs.select(columns).join(F.broadcast(some), "doc_id", "left_anti"))
+    return co_train(labelled, np.array([float(r["y"]) for r in rows]), pool)
 
 
 def score_quality(docs: DataFrame, model: CoTrained, into: str = "quality") -> DataFrame:
