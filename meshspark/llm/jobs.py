@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshspark.llm import (benchmark_leaks, exact_copies, language, near_copies, packing, quality,
-                           repeated_passages, secrets, url_rules, web_archive)
+from meshspark.llm import (benchmark_leaks, exact_copies, language, language_model, near_copies, packing,
+                           quality, repeated_passages, secrets, url_rules, web_archive)
 from meshspark.session import run_dir, table_path
 
 
@@ -102,3 +102,16 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     found = repeated_passages.remove_passages(_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("doc_id", "cleaned.n_bytes", "cleaned.n_removed", "cleaned.n_spans",
                         "cleaned.kept_sha256")
+
+
+def text_fluency(spark: SparkSession, root: str) -> DataFrame:
+    """How likely a language model finds every document.
+
+    A seventh of the documents, by a checksum of the id, is held out of training.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model = language_model.fit(docs.filter(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "fluency.n_tokens", "fluency.n_known",
+        F.lit(model.trained).cast("bigint").alias("train_tokens"), "fluency.base_score", "fluency.score")

@@ -90,6 +90,11 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[in
         row = last
 
 
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers ``start`` to ``start + size`` of every pair, one range after the other."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 @dataclass
 class Words:
     """Words of a block: byte ranges, hashes, and per text the range of its words."""
