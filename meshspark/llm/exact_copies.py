@@ -23,11 +23,15 @@ from meshspark.llm.words import unused_name
 from meshspark.session import run_dir
 
 #: State on disk.  Without fallocate a partition of the state takes the room it
-#: needs, not 4 MB at least.
+#: needs, not 4 MB at least.  All partitions of an executor share one bounded cache,
+#: and each is closed after its batch, so that later jobs get the memory back.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 

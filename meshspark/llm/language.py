@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshspark.llm.words import find_words, text_blocks, unused_name
+from meshspark.llm.words import find_words, release_memory, text_blocks, unused_name
 
 UNKNOWN = "und"
 CHAIN = 128
@@ -252,6 +252,7 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text", into: str =
                  pa.array(np.minimum(mean.max(axis=1), 1)),
                  pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * len(names), pa.int32()), every)],
                 ["lang", "score", "shares"])
+        release_memory()
 
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.array().cast(
         "array<struct<lang: string, share: double>>").alias("shares"))

@@ -30,13 +30,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshspark.llm.web_archive import _store
-from meshspark.llm.words import LOWER, NOT_BLANK, find_words, mix, text_blocks, unused_name
+from meshspark.llm.words import (LOWER, NOT_BLANK, find_words, mix, release_memory, small_batches, text_blocks,
+                                 unused_name)
 from meshspark.session import run_dir
 
 #: Stand for the start and the end of a text among the word hashes.
 START, END = np.uint64(0x5374617274), np.uint64(0x456E64)
 #: Different n-grams that a task holds before it passes them on.
-HELD = 1 << 21
+HELD = 3 << 18
 
 #: Rows between the counting steps: n-grams as columns of word hashes, and counts.
 #: A finished shard has a file instead, and figures that the smoothing needs.
@@ -86,9 +87,8 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=_FIELDS)
 
 
-def _dealt(kind: str, grams: np.ndarray, counts: np.ndarray, shards: int) -> list[tuple]:
-    """Rows of n-grams for each shard, a range of hashes."""
-    hashes, grams, counts = add_up(grams, counts)
+def _dealt(kind: str, shards: int, hashes: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> list[tuple]:
+    """Rows of added-up n-grams for each shard, a range of hashes."""
     cuts = np.searchsorted(hashes, _edges(shards))
     rows = []
     for shard, (low, high) in enumerate(zip(cuts, np.append(cuts[1:], len(hashes)))):
@@ -106,19 +106,29 @@ def _edges(shards: int) -> np.ndarray:
 def _counter(order: int, shards: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
+
+        def added() -> tuple:
+            every = [np.concatenate(part, axis=1) for part in zip(*held)]
+            held.clear()
+            return add_up(*every)
+
         for batch in batches:
             for _, data, offsets in text_blocks(batch.column(0)):
                 tokens, at, _ = tokens_of(data, offsets, order)
                 held.append((_windows(tokens, at, order), np.ones((1 + (order == 1), len(at)), np.int64)))
                 size += len(at)
                 if size >= 2 * HELD:
-                    _, *both = add_up(*(np.concatenate(part, axis=1) for part in zip(*held)))
-                    held, size = [both], both[0].shape[1]
-                    if size >= HELD:
-                        yield _batch(_dealt(f"grams{order}", *both, shards))
-                        held, size = [], 0
+                    every = added()
+                    size = len(every[0])
+                    if size < HELD:
+                        held.append(every[1:])
+                    else:
+                        yield _batch(_dealt(f"grams{order}", shards, *every))
+                        size = 0
+                    del every
         if held:
-            yield _batch(_dealt(f"grams{order}", *(np.concatenate(part, axis=1) for part in zip(*held)), shards))
+            yield _batch(_dealt(f"grams{order}", shards, *added()))
+        release_memory()
     return count
 
 
@@ -145,8 +155,10 @@ def _merger(order: int, shards: int, folder: str):
         if single:
             seen = own if size == order else counts[1]
             per_context = np.stack([own, own == 1, own == 2, own > 2]).astype(np.int64)
-            rows += _dealt(f"after{size - 1}", grams[:-1], per_context, shards)
-            rows += _dealt(f"grams{size - 1}", grams[1:], np.stack([np.ones_like(own), seen]), shards)
+            rows += _dealt(f"after{size - 1}", shards, *add_up(grams[:-1], per_context))
+            rows += _dealt(f"grams{size - 1}", shards, *add_up(grams[1:], np.stack([np.ones_like(own), seen])))
+        del parts, hashes, grams, counts, own
+        release_memory()
         return pa.Table.from_batches([_batch(rows)])
     return merge
 
@@ -246,7 +258,8 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 2, shard_bytes: in
     rows = texts.mapInArrow(_counter(order, shards), _ROW)
     for _ in range(order):
         rows = rows.groupBy("kind", "shard").applyInArrow(_merger(order, shards, folder), _ROW)
-    rows.select("kind", "shard", "file", "entries", "figures").write.parquet(f"{folder}/index")
+    with small_batches(spark):
+        rows.select("kind", "shard", "file", "entries", "figures").write.parquet(f"{folder}/index")
     files, figures = {}, {}
     for r in spark.read.parquet(f"{folder}/index").collect():
         files.setdefault(r["kind"], []).append((r["shard"], r["file"], r["entries"]))
@@ -279,5 +292,6 @@ def score_texts(docs: DataFrame, model: Model, text_col: str = "text") -> DataFr
             n, known, base, total = np.concatenate(parts, axis=1)
             columns = n.astype(np.int64), known.astype(np.int64), base, total, 10 ** (-total / np.maximum(n, 1))
             yield pa.StructArray.from_arrays([pa.array(c) for c in columns], names)
+        release_memory()
 
     return docs.withColumn(unused_name(docs, "fluency"), score(F.col(text_col)))

@@ -36,7 +36,8 @@ from pyspark.sql import functions as F
 
 from meshspark.llm.components import components
 from meshspark.llm.id_filter import id_filter
-from meshspark.llm.words import LOWER, NOT_BLANK, find_words, mix, shingle_hashes, text_blocks
+from meshspark.llm.words import (LOWER, NOT_BLANK, find_words, mix, release_memory, shingle_hashes, small_batches,
+                                 text_blocks)
 from meshspark.session import run_dir
 
 
@@ -86,6 +87,7 @@ def _signatures(length: int, halves: int, rows: int):
                 for part in (every[:, :halves], every[:, halves:])]
             yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(content, pa.binary()), *sides],
                                              ["n", "content", "left", "right"])
+        release_memory()
     return sign.asNondeterministic()
 
 
@@ -121,6 +123,7 @@ def _candidate_sets(docs: DataFrame, nodes: DataFrame, length: int) -> DataFrame
                 [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(every)).cast(longs),
                  pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(bits.ravel())).cast(longs)],
                 ["shingles", "bits"])
+        release_memory()
 
     marked = id_filter(nodes, "node")
     return (docs.filter(marked(F.col("node"))).select("node", build.asNondeterministic()("text").alias("s"))
@@ -199,7 +202,8 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     folder = run_dir(spark, "near-copies")
 
     def written(name: str, frame: DataFrame) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
+        with small_batches(spark):
+            frame.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     docs = docs.select(F.col(id_col).cast("bigint").alias("node"), F.col(text_col).alias("text"))

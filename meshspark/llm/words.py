@@ -7,13 +7,15 @@ task's memory does not depend on how many texts a batch holds.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def unused_name(docs: DataFrame, name: str) -> str:
@@ -24,6 +26,26 @@ def unused_name(docs: DataFrame, name: str) -> str:
     return name
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 4 << 20):
+    """Jobs started inside send texts to Python in batches of about ``size`` bytes."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; a worker that has nothing to do lives on."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 #: Bytes of text handled at once.
 BLOCK_BYTES = 1 << 20
 
