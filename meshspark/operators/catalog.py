@@ -13,7 +13,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meshspark.operators.monitoring import newest_reports
 from meshspark.sources.tables import CUSTOMER_SCHEMA, PRODUCT_SCHEMA, SALES_SCHEMA
+from meshspark.sources.versions import VersionedTable
 
 CATALOG_SCHEMA = (
     "entry_seq BIGINT, name STRING, domain STRING, owner STRING, description STRING, "
@@ -114,27 +116,46 @@ def register(catalog: DataFrame, entries: list[Entry]) -> DataFrame:
     return catalog.unionByName(new_entries(catalog, entries), allowMissingColumns=True)
 
 
+def with_newest_quality(catalog: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The catalog with ``quality_metrics`` of each name's newest report, if it has one.
+
+    Entries without a report keep what they have.  ``updated_at`` is the time of
+    the change.
+    """
+    newest = newest_reports(metrics).select(F.col("product_name").alias("name"), F.col("metrics").alias("newest"))
+    changed = F.col("newest").isNotNull()
+    return (catalog.join(newest, "name", "left")
+            .withColumn("quality_metrics", F.coalesce("newest", "quality_metrics"))
+            .withColumn("updated_at", F.when(changed, F.localtimestamp()).otherwise(F.col("updated_at")))
+            .select(*catalog.columns))
+
+
 class CatalogTable:
-    """A catalog kept as a Parquet table; registration only appends files."""
+    """A catalog kept as a versioned table: readers see all of an update or nothing."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.table = VersionedTable(spark, path)
 
     def initialize(self, entries: DataFrame) -> "CatalogTable":
         """Create the table from existing entries; refuses to replace a table."""
-        entries.write.mode("errorifexists").parquet(self.path)
+        self.table.create(entries)
         return self
 
     def register(self, entries: list[Entry]) -> None:
         """Append entries numbered after the current largest ``entry_seq``.
 
-        The maximum is read first (one small aggregate over one column), so the
-        append never reads the files it is adding to.
+        Of two registrations at once, the later one counts on from the other.
         """
-        top = self.read().agg(F.max("entry_seq")).first()[0] or 0
-        _entry_rows(self.spark, F.lit(top).cast("bigint"), entries) \
-            .write.mode("append").parquet(self.path)
+        def numbered(current: DataFrame) -> DataFrame:
+            top = current.agg(F.max("entry_seq")).first()[0] or 0
+            return _entry_rows(self.spark, F.lit(top).cast("bigint"), entries)
+
+        self.table.update(numbered, append=True)
+
+    def refresh_quality(self, metrics: DataFrame) -> None:
+        """Show each product's newest quality metrics in its entries."""
+        self.table.update(lambda current: with_newest_quality(current, metrics))
 
     def start(self, entries: list[Entry]) -> "CatalogTable":
         """Create an empty catalog with its first entries."""
@@ -142,7 +163,7 @@ class CatalogTable:
         return self.initialize(new_entries(none, entries))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.table.read()
 
 
 def _platform_entry(name: str, domain: str, description: str, columns: str) -> Entry:

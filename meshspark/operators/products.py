@@ -71,3 +71,52 @@ def join_with_suffix(left: DataFrame, right: DataFrame, key: str,
 def sales_with_customer(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Inner join of published sales and customers on ``customer_id``."""
     return join_with_suffix(sales, customers, "customer_id")
+
+
+def agreed_value(df: DataFrame, key: str, column: str) -> DataFrame:
+    """One row per key: the only value that its rows have, NULL if they differ or have none."""
+    low, high = F.min(column), F.max(column)
+    return df.groupBy(key).agg(F.when(low == high, low).alias(column))
+
+
+def sales_by_tier_and_category(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Total sales per customer tier and product category; every sales row counts once.
+
+    Sales are added up per customer and category before they meet the customers,
+    so a customer with many sales is a few rows in that join.
+    """
+    per_customer = (sales.join(agreed_value(products, "product_id", "category"), "product_id", "left")
+                    .groupBy("customer_id", "category")
+                    .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("rows")))
+    return (per_customer.join(agreed_value(customers, "customer_id", "tier"), "customer_id", "left")
+            .groupBy("tier", "category").agg(F.sum("amount").alias("total_sales"), F.sum("rows").alias("sales_count")))
+
+
+def unmatched_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales rows whose customer or product is ``missing`` (NULL) or ``unknown`` in its domain.
+
+    Each side is reduced to its distinct ids first, so repeated ids never repeat a sale.
+    """
+    columns = sales.columns
+    for name, side in (("customer", customers), ("product", products)):
+        key = f"{name}_id"
+        ids = side.select(key).distinct().withColumn("found", F.lit(True))
+        sales = (sales.join(ids, key, "left")
+                 .withColumn(f"{name}_status", F.when(F.col(key).isNull(), "missing")
+                             .when(F.col("found"), "known").otherwise("unknown")).drop("found"))
+    return sales.filter("customer_status != 'known' OR product_status != 'known'").select(
+        *columns, "customer_status", "product_status")
+
+
+def with_newest_records(products: DataFrame, records: DataFrame) -> DataFrame:
+    """The product list brought up to date from fetched records.
+
+    ``records`` has ``fetched_at``, ``request_id`` and ``position`` beside the
+    product's columns; the newest record of an id replaces all its listed rows.
+    Records without an id are left out.
+    """
+    values = [c for c in products.columns if c != "product_id"]
+    newest = (records.filter(F.col("product_id").isNotNull()).groupBy("product_id")
+              .agg(F.max_by(F.struct(*values), F.struct("fetched_at", "request_id", "position")).alias("r"))
+              .select("product_id", "r.*"))
+    return products.join(newest, "product_id", "left_anti").select(*products.columns).unionByName(newest)

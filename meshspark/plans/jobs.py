@@ -89,6 +89,12 @@ def sales_with_customer(spark: SparkSession, root: str) -> DataFrame:
     return P.sales_with_customer(publish_sales(spark, root), publish_customer(spark, root))
 
 
+def sales_reference_check(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose customer or product is missing or unknown, which joins would lose."""
+    return P.unmatched_sales(tables.sales_source(spark, root), tables.customer_source(spark, root),
+                             tables.product_source(spark, root))
+
+
 # ---- catalog ---------------------------------------------------------------
 
 def _catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -130,6 +136,16 @@ def catalog_register(spark: SparkSession, root: str) -> DataFrame:
     return table.read().select("entry_seq", "name", "domain", "access_policies")
 
 
+def catalog_quality_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """A catalog table after each product's newest quality metrics were put in."""
+    log = read_table(spark, root, "metric_log")
+    table = C.CatalogTable(spark, run_dir(spark, "catalog")).initialize(_catalog(spark, root))
+    table.refresh_quality(log)
+    reported = log.groupBy(F.col("product_name").alias("name")).agg(F.max("timestamp").alias("report_timestamp"))
+    return table.read().join(reported, "name", "left").select(
+        "entry_seq", "name", "domain", "quality_metrics", "report_timestamp")
+
+
 # ---- access ----------------------------------------------------------------
 
 def access_domain_policy(spark: SparkSession, root: str) -> DataFrame:
@@ -252,6 +268,11 @@ def quality_alerts(spark: SparkSession, root: str) -> DataFrame:
     return M.alerts(read_table(spark, root, "metric_log"), read_table(spark, root, "alert_rules"))
 
 
+def quality_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """When metrics fell below an alert threshold, how low they went and when they recovered."""
+    return M.incidents(read_table(spark, root, "metric_log"), read_table(spark, root, "alert_rules"))
+
+
 def quality_alert_digest(spark: SparkSession, root: str) -> DataFrame:
     """One alert message per report with alerts."""
     found = M.alerts(read_table(spark, root, "metric_log"), read_table(spark, root, "alert_rules"))
@@ -313,6 +334,12 @@ def governed_sales_with_customer(spark: SparkSession, root: str) -> DataFrame:
     return _platform(spark, root).governed_join(ANALYTICS_USER)
 
 
+def sales_by_tier_and_category(spark: SparkSession, root: str) -> DataFrame:
+    """Total sales by customer tier and product category, for a user granted all three products."""
+    return _platform(spark, root).governed_query(ANALYTICS_USER, ["sales", "customer", "product"],
+                                                 P.sales_by_tier_and_category)
+
+
 def platform_first_start(spark: SparkSession, root: str) -> DataFrame:
     """What two users get from a platform that starts with an empty catalog.
 
@@ -348,6 +375,14 @@ def api_failed_requests(spark: SparkSession, root: str) -> DataFrame:
     return _replayed(spark, root)[1]
 
 
+def product_list_sync(spark: SparkSession, root: str) -> DataFrame:
+    """The product list with the newest record that the API gave for each product."""
+    raw = run_dir(spark, "api_raw")
+    api.ingest(read_table(spark, root, "api_responses"), api.ReplayTransport(), raw)
+    records = api.product_records(spark.read.parquet(raw), ("request_id", "fetched_at"))
+    return P.with_newest_records(tables.product_source(spark, root), records)
+
+
 # ---- topic payloads (batch) ------------------------------------------------
 
 def stream_payload_decode(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 from meshspark.sources import topics
 from meshspark.streaming import decode as D
 from meshspark.streaming import sinks as S
-from meshspark.streaming.stateful import interval_join, keyed_aggregate
+from meshspark.streaming.stateful import (DEFAULT_WATERMARK, drop_replays, interval_join, keyed_aggregate,
+                                          windowed_aggregate)
 
 
 def start_topic_landing(spark: SparkSession, topic: str, output: str, checkpoint: str,
@@ -50,6 +51,23 @@ def start_keyed_aggregate(spark: SparkSession, topic: str, key: str, aggregates:
                            available_now=available_now, view_session=spark)
 
 
+def hourly_sales(records: DataFrame, delay: str = DEFAULT_WATERMARK) -> DataFrame:
+    """Hourly totals per product of a stream of sales records, each record counted once.
+
+    ``delay`` is how late a record may come: its hour is published that long after it
+    ends, and never again.  Records without a valid payload are left out.
+    """
+    decoded = D.valid_rows(D.decode_keeping_payload(drop_replays(records, delay), D.SALES_FIELDS))
+    return windowed_aggregate(decoded, "product_id", {"total_sales": "sum(amount)", "events": "count(*)"})
+
+
+def start_hourly_sales(spark: SparkSession, output: str, checkpoint: str, delay: str = DEFAULT_WATERMARK,
+                       trigger: str = S.DEFAULT_TRIGGER, available_now: bool = False, **source) -> StreamingQuery:
+    """Publish each hour of the sales topic as Parquet once it is over."""
+    return S.parquet_sink(hourly_sales(topics.read_records(spark, "sales", **source), delay), output, checkpoint,
+                          trigger=trigger, available_now=available_now)
+
+
 def join_topics(spark: SparkSession, left_topic: str, right_topic: str, key: str,
                 topic_fields: dict[str, list[tuple[str, str]]] | None = None,
                 **source) -> DataFrame:

@@ -144,9 +144,16 @@ class MeshPlatform:
             (F.col("product_name") == F.lit(name)) & (F.col("timestamp") == F.lit(ts)))
         return df, alerts(logged, rules)
 
+    def governed_query(self, user: User, names: list[str], query: Callable[..., DataFrame]) -> DataFrame:
+        """``query`` over several products, or its columns without rows.
+
+        The user must be granted every product.  That is decided first: a refused
+        query is planned over empty frames and needs no source.
+        """
+        granted = all([self.authorize(name, user) for name in names])
+        return query(*(self.products[name].build() if granted else self._denied(name) for name in names))
+
     def governed_join(self, user: User, left: str = "sales", right: str = "customer",
                       key: str = "customer_id") -> DataFrame:
         """Cross-domain join served only to users granted both products."""
-        granted = self.authorize(left, user) and self.authorize(right, user)
-        joined = P.join_with_suffix(self.products[left].build(), self.products[right].build(), key)
-        return filter_data(joined, granted)
+        return self.governed_query(user, [left, right], lambda a, b: P.join_with_suffix(a, b, key))

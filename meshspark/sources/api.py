@@ -166,27 +166,34 @@ def _records(body: Column) -> Column:
     return F.when(is_obj, F.try_variant_get(v, "$.records", "array<variant>"))
 
 
-def product_rows(responses: DataFrame) -> DataFrame:
-    """One row per JSON-object record of every status-200 response.
+def product_records(responses: DataFrame, keep: tuple[str, ...] = ("request_id", "endpoint")) -> DataFrame:
+    """One row per JSON-object record of every status-200 response, with its ``position``.
+
+    ``keep`` names the response's columns that every record carries.
 
     String fields keep their JSON text; a field that is missing, null or of
     another JSON type gives NULL (a price written as a string gives NULL).
     """
     allow_repeated_names(responses.sparkSession)
     ok = responses.filter(F.col("status") == 200) \
-        .select("request_id", "endpoint", _records(F.col("body")).alias("records"))
-    rec = ok.select("request_id", "endpoint", F.explode("records").alias("r")) \
+        .select(*keep, _records(F.col("body")).alias("records"))
+    rec = ok.select(*keep, F.posexplode("records").alias("position", "r")) \
         .filter(F.schema_of_variant(F.col("r")).startswith("OBJECT"))
     # Each field's JSON kind is computed once, in a projection of its own.
     kinds = rec.withColumns({f"__kind_{name}": field_kind(F.col("r"), f"$.{name}")
                              for name, _ in RECORD_FIELDS})
-    return kinds.select("request_id", "endpoint", *[
+    return kinds.select(*keep, "position", *[
         F.when(F.col(f"__kind_{name}").isNotNull() & (F.col(f"__kind_{name}") != "VOID")
                & kind_ok(F.col(f"__kind_{name}"), t),
                F.try_variant_get(F.col("r"), f"$.{name}", t)).alias(name)
         for name, t in RECORD_FIELDS])
 
 
+def product_rows(responses: DataFrame) -> DataFrame:
+    """Product rows of all responses, as :func:`product_records` finds them."""
+    return product_records(responses).drop("position")
+
+
 def failed_requests(responses: DataFrame) -> DataFrame:
     """Responses that yield no product rows, with the reason.
 

@@ -27,10 +27,10 @@ def normalize(v):
         return bytes(v)
     if isinstance(v, dict):
         return tuple(sorted((normalize(k), normalize(x)) for k, x in v.items()))
+    if hasattr(v, "asDict"):  # a struct, which DuckDB gives as a dictionary
+        return normalize(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(normalize(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(normalize(x) for x in v)
     return v
 
 
