@@ -29,16 +29,18 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshspark.llm.web_archive import _store
 from meshspark.llm.words import (LOWER, NOT_BLANK, find_words, mix, release_memory, small_batches, text_blocks,
                                  unused_name)
-from meshspark.session import run_dir
+from meshspark.session import open_store, run_dir, shared_uri
 
 #: Stand for the start and the end of a text among the word hashes.
 START, END = np.uint64(0x5374617274), np.uint64(0x456E64)
 #: Different n-grams that a task holds before it passes them on.
 HELD = 3 << 18
 
+#: Counts from here on have a table of their own, so that all others take one byte.
+MANY = 255
+
 #: Rows between the counting steps: n-grams as columns of word hashes, and counts.
 #: A finished shard has a file instead, and figures that the smoothing needs.
 _ROW = "kind string, shard int, words binary, counts binary, file string, entries bigint, figures array<double>"
@@ -132,6 +134,24 @@ def _counter(order: int, shards: int):
     return count
 
 
+def _layout(kind: str) -> tuple[int, type]:
+    """Number and type of a table's counts.  Those of words are exact; others only enter ratios."""
+    if kind == "grams1":
+        return 2, np.float64
+    return (4, np.float32) if kind.startswith("after") else (1, np.float32 if kind.startswith("often") else np.uint8)
+
+
+def _stored(folder: str, kind: str, shard: int, hashes: np.ndarray, counts: np.ndarray, figures: list) -> tuple:
+    """Write one shard of a table; its row for the index."""
+    uri = f"{folder}/{kind}-{shard}-{uuid.uuid4().hex}"
+    store, path = open_store(uri)
+    store.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with store.open_output_stream(path, compression=None) as out:
+        out.write(hashes.tobytes())
+        out.write(counts.astype(_layout(kind)[1]).tobytes())
+    return kind, shard, None, None, uri, len(hashes), figures
+
+
 def _merger(order: int, shards: int, folder: str):
     def merge(table: pa.Table) -> pa.Table:
         kind, shard = table["kind"][0].as_py(), table["shard"][0].as_py()
@@ -142,17 +162,13 @@ def _merger(order: int, shards: int, folder: str):
         hashes, grams, counts = add_up(*(np.concatenate(part, axis=1) for part in zip(*parts)))
         own = counts[0]
         figures = [float(own.sum()), *(float((own == i).sum()) for i in range(1, 5))]
-        uri = f"{folder}/{kind}-{shard}-{uuid.uuid4().hex}"
-        store, path = _store(uri)
-        store.create_dir(path.rsplit("/", 1)[0], recursive=True)
         size = int(kind[-1])
-        single = kind.startswith("grams") and size > 1
-        with store.open_output_stream(path, compression=None) as out:
-            out.write(hashes.tobytes())
-            # A count of words needs to be exact; others only enter ratios.
-            out.write((counts[:1].astype(np.float32) if single else counts.astype(np.float64)).tobytes())
-        rows = [(kind, shard, None, None, uri, len(hashes), figures)]
-        if single:
+        several = kind.startswith("grams") and size > 1
+        rows = [_stored(folder, kind, shard, hashes, np.minimum(own, MANY)[None] if several else counts, figures)]
+        if several:
+            often = own >= MANY
+            if often.any():
+                rows.append(_stored(folder, f"often{size}", shard, hashes[often], own[None, often], figures))
             seen = own if size == order else counts[1]
             per_context = np.stack([own, own == 1, own == 2, own > 2]).astype(np.int64)
             rows += _dealt(f"after{size - 1}", shards, *add_up(grams[:-1], per_context))
@@ -170,7 +186,7 @@ class _Shards:
         self.edges, self.columns = _edges(shards), columns
         self.files = {}
         for shard, uri, size in files:
-            store, path = _store(uri)
+            store, path = open_store(uri)
             if type(store).__name__ != "LocalFileSystem":
                 path = SparkFiles.get(uri.rsplit("/", 1)[1])
             self.files[shard] = (np.memmap(path, np.uint64, "r", shape=(size,)),
@@ -214,9 +230,14 @@ class Model:
 
     @cached_property
     def _tables(self) -> dict[str, _Shards]:
-        return {kind: _Shards(files, self.shards, *(
-            (4, np.float64) if kind.startswith("after") else (2, np.float64) if kind == "grams1" else (1, np.float32)))
-                for kind, files in self.files.items()}
+        return {kind: _Shards(files, self.shards, *_layout(kind)) for kind, files in self.files.items()}
+
+    def _counts(self, size: int, hashes: np.ndarray) -> np.ndarray:
+        counts = self._tables[f"grams{size}"].find(hashes)
+        often = np.flatnonzero(counts[0] == MANY) if size > 1 else ()
+        if len(often):
+            counts[:, often] = self._tables[f"often{size}"].find(hashes[often])
+        return counts
 
     def discounts(self, size: int) -> np.ndarray:
         """What counts of 0, 1, 2, and 3 or more lose, for n-grams of one size."""
@@ -235,7 +256,7 @@ class Model:
         for size in range(1, self.order + 1):
             lost = self.discounts(size)
             grams = _windows(tokens, at, size)
-            counts = self._tables[f"grams{size}"].find(gram_hashes(grams))
+            counts = self._counts(size, gram_hashes(grams))
             if size == 1:
                 total, one, two = self.figures["grams1"][:3]
                 after = np.array([total, one, two, self.vocabulary - one - two])[:, None]
@@ -251,7 +272,7 @@ class Model:
 def fit(docs: DataFrame, text_col: str = "text", order: int = 2, shard_bytes: int = 16 << 20) -> Model:
     """Learn from all texts.  ``shard_bytes`` of text make one shard of the model."""
     spark = docs.sparkSession
-    folder = run_dir(spark, "language-model")
+    folder = shared_uri(spark, run_dir(spark, "language-model"))
     texts = docs.select(F.col(text_col).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     shards = 1 + size // shard_bytes
@@ -264,7 +285,7 @@ def fit(docs: DataFrame, text_col: str = "text", order: int = 2, shard_bytes: in
     for r in spark.read.parquet(f"{folder}/index").collect():
         files.setdefault(r["kind"], []).append((r["shard"], r["file"], r["entries"]))
         figures[r["kind"]] = figures.get(r["kind"], 0) + np.array(r["figures"])
-        if type(_store(r["file"])[0]).__name__ != "LocalFileSystem":
+        if type(open_store(r["file"])[0]).__name__ != "LocalFileSystem":
             spark.sparkContext.addFile(r["file"])
     return Model(order, shards, files, figures)
 

@@ -30,7 +30,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meshspark.session import open_store, shared_uri
+
 FRAME_BYTES, BUNDLE_BYTES = 1 << 20, 256 << 20
+#: Bytes of records that one task reads back.
+TASK_BYTES = 32 << 20
 #: Magic numbers of the skippable frame and of the seek table's footer.
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 
@@ -42,15 +46,6 @@ RECORD = ("page_id bigint, url string, record_type string, refers_to bigint, pay
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def _store(uri: str):
-    """File system and path of a folder that all executors share."""
-    from pyarrow import fs
-
-    if "://" not in uri and not uri.startswith("file:"):
-        return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", re.sub("^s3[an]:", "s3:", uri)))
-
-
 def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
@@ -93,7 +88,7 @@ class _Bundle:
         import zstandard
 
         self.uri = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.warc.zst"
-        store, path = _store(self.uri)
+        store, path = open_store(self.uri)
         store.create_dir(path.rsplit("/", 1)[0], recursive=True)
         self.out, self.size, self.frames = store.open_output_stream(path, compression=None), 0, []
         self.compressor = zstandard.ZstdCompressor(level=3)
@@ -128,7 +123,7 @@ class _Bundle:
 
 def read_seek_table(uri: str) -> list[tuple[int, int, int]]:
     """Start, compressed size and full size of each frame, from a bundle's footer."""
-    store, path = _store(uri)
+    store, path = open_store(uri)
     with store.open_input_file(path) as file:
         size = file.size()
         count, _, magic = struct.unpack("<IBI", file.read_at(9, size - 9))
@@ -154,6 +149,7 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
                   payload_col: str = "html", least_bytes: int = 1000) -> DataFrame:
     """Write all pages below ``folder``; returns the index, itself stored there."""
     spark = pages.sparkSession
+    folder = shared_uri(spark, folder)
     pages = pages.select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"),
                          F.coalesce(payload_col, F.lit("")).alias("html")) \
         .withColumn("content", F.sha2("html", 256))
@@ -206,7 +202,7 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
             for row in batch.to_pylist():
                 if place != (row["bundle"], row["frame_start"]):
                     place = row["bundle"], row["frame_start"]
-                    store, path = _store(row["bundle"])
+                    store, path = open_store(row["bundle"])
                     with store.open_input_file(path) as file:
                         packed = file.read_at(row["frame_bytes"], row["frame_start"])
                     frame = zstandard.ZstdDecompressor().decompress(packed)
@@ -221,5 +217,7 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return (index.repartition(F.col("bundle"), F.col("frame"))
+    # The index is small; its archives, which tasks are to share evenly, are not.
+    size = index.agg(F.sum("record_bytes")).first()[0] or 0
+    return (index.repartition(1 + size // TASK_BYTES, "bundle", "frame")
             .sortWithinPartitions("bundle", "frame", "record_start").mapInArrow(read, RECORD))
