@@ -41,9 +41,8 @@ def entry_columns() -> dict[str, Column]:
     return {"domain": F.col("domain"), "access_policies": F.col("access_policies")}
 
 
-#: Copies of each catalog row in the entitlement joins.  A role that most users
-#: hold is spread over as many tasks.
-SPREAD = 16
+#: Users of one role or team that meet its catalog entries in one task.
+HOLDERS = 50_000
 
 
 class Policy:
@@ -66,16 +65,23 @@ class Policy:
         return decision
 
     def grants(self, users: DataFrame, catalog: DataFrame) -> DataFrame:
-        """Entitlements, as one equi-join per pair of arrays."""
+        """Entitlements, as one equi-join per pair of arrays.
+
+        A role that more than ``HOLDERS`` users hold is cut into parts, and only
+        the catalog entries of such roles are copied, once for each part.
+        """
         user = {c: F.col(c) for c in ("id", "roles", "teams")}
         cols = ["user_id", "entry_seq", "name", "domain"]
         found = users.sparkSession.createDataFrame([], ENTITLEMENT_SCHEMA)
         for held, wanted in self.shared(user, entry_columns()):
             # Repeated user rows collapse before the join, on the map side.
-            holders = users.select(F.col("id").alias("user_id"), F.explode(F.array_distinct(held)).alias("k")) \
-                .distinct().withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(SPREAD)))
-            entries = catalog.select("entry_seq", "name", "domain", F.explode(F.array_distinct(wanted)).alias("k")) \
-                .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SPREAD - 1).cast("bigint"))))
+            holders = users.select(F.col("id").alias("user_id"), F.explode(F.array_distinct(held)).alias("k")).distinct()
+            entries = catalog.select("entry_seq", "name", "domain", F.explode(F.array_distinct(wanted)).alias("k"))
+            large = (holders.groupBy("k").agg(F.ceil(F.count(F.lit(1)) / HOLDERS).cast("int").alias("parts"))
+                     .filter("parts > 1"))
+            parts = F.coalesce("parts", F.lit(1))
+            holders = holders.join(large, "k", "left").withColumn("part", F.pmod(F.xxhash64("user_id"), parts).cast("int"))
+            entries = entries.join(large, "k", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
             found = found.unionByName(holders.join(entries, ["k", "part"]).select(*cols))
         # name and domain follow from entry_seq, so a plain distinct keeps one
         # row per (user, entry) and plans as a hash aggregate.
@@ -90,6 +96,13 @@ class DomainPolicy(Policy):
         return [(user["teams"], F.array(entry["domain"])), (user["roles"], entry["access_policies"])]
 
 
+class TeamPolicy(Policy):
+    """Grant when some team is named after the entry's domain, as in 'sales-team'."""
+
+    def shared(self, user: dict[str, Column], entry: dict[str, Column]) -> list[tuple[Column, Column]]:
+        return [(user["teams"], F.array(F.concat(entry["domain"], F.lit("-team"))))]
+
+
 class AnyPolicy(Policy):
     """Grant when any policy of a list grants; an empty list grants nothing."""
 
@@ -113,6 +126,12 @@ class AnyPolicy(Policy):
         return out.distinct()
 
 
+def added_grants(new: Policy, current: Policy, users: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Entitlements that a new policy would add to those of the current one."""
+    return new.grants(users, catalog).join(current.grants(users, catalog), ["user_id", "entry_seq"], "left_anti") \
+        .select("user_id", "entry_seq", "name", "domain")
+
+
 def accessible_entries(catalog: DataFrame, user: User, policy: Policy | None = None) -> DataFrame:
     """The catalog entries one user may read: a filter over the catalog."""
     policy = policy or DomainPolicy()

@@ -159,6 +159,11 @@ def access_any_policy(spark: SparkSession, root: str) -> DataFrame:
     return policy.grants(read_table(spark, root, "users"), _catalog(spark, root))
 
 
+def access_policy_preview(spark: SparkSession, root: str) -> DataFrame:
+    """What opening each domain to its own team would add to the domain policy."""
+    return A.added_grants(A.TeamPolicy(), A.DomainPolicy(), read_table(spark, root, "users"), _catalog(spark, root))
+
+
 def accessible_products(spark: SparkSession, root: str) -> DataFrame:
     """The entries a sales-role user may read."""
     return A.accessible_entries(_catalog(spark, root), SALES_USER)
@@ -377,9 +382,8 @@ def api_failed_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def product_list_sync(spark: SparkSession, root: str) -> DataFrame:
     """The product list with the newest record that the API gave for each product."""
-    raw = run_dir(spark, "api_raw")
-    api.ingest(read_table(spark, root, "api_responses"), api.ReplayTransport(), raw)
-    records = api.product_records(spark.read.parquet(raw), ("request_id", "fetched_at"))
+    responses = api.fetch(read_table(spark, root, "api_responses"), api.ReplayTransport(), run_dir(spark, "api_raw"))
+    records = api.product_records(responses, ("request_id", "fetched_at"))
     return P.with_newest_records(tables.product_source(spark, root), records)
 
 

@@ -9,6 +9,7 @@ never overwrite one another.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,6 +61,22 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/meshspark/{purpose}/{uuid.uuid4().hex}"
 
 
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system named, for tasks that write files themselves."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(folder).toString()
+
+
+def open_store(uri: str):
+    """File system and path of a shared folder, for use within tasks."""
+    from pyarrow import fs
+
+    if "://" not in uri and not uri.startswith("file:"):
+        return fs.LocalFileSystem(), uri
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", re.sub("^s3[an]:", "s3:", uri)))
+
+
 def table_path(root: str, name: str) -> str:
     """Path of a named Parquet table under a data root."""
     return os.path.join(root, f"{name}.parquet")

@@ -1,8 +1,8 @@
 """API ingest: fetch product pages in parallel and turn them into rows.
 
 Requests are a DataFrame ``(request_id, endpoint, params, ...)``.  Fetching
-runs on the executors with ``mapInPandas`` through a replaceable transport,
-one Arrow batch at a time.  Parsing the responses is pure Spark: bodies are
+runs on the executors through a replaceable transport, and every answer is
+stored as soon as its chunk is complete.  Parsing the responses is pure Spark: bodies are
 parsed once into VARIANT values, each record's fields are type-checked and
 extracted, and records are exploded into rows.  Responses that yield no rows
 go to a quarantine frame with the reason.
@@ -10,14 +10,21 @@ go to a quarantine frame with the reason.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meshspark.functions.json import allow_repeated_names, field_kind, kind_ok, parsed
+from meshspark.session import open_store, shared_uri
 
 RESPONSE_FIELDS = "status INT, body STRING"
 
@@ -126,28 +133,62 @@ def _ship_by_value(transport: Transport) -> None:
             cloudpickle.register_pickle_by_value(module)
 
 
-def fetch(requests: DataFrame, transport: Transport, partitions: int | None = None) -> DataFrame:
-    """Fetch every request on the executors; keeps request columns and adds
-    ``status`` and ``body`` (replacing recorded ones)."""
+#: Requests whose answers are stored together, as soon as they are there.
+CHUNK = 100
+
+
+def fetch(requests: DataFrame, transport: Transport, output: str, partitions: int | None = None) -> DataFrame:
+    """Fetch every request on the executors and store the answers below ``output``.
+
+    Returns the request columns with ``status`` and ``body`` (replacing recorded
+    ones).  Answers are stored every ``CHUNK`` requests.  A task that runs again
+    keeps what its first attempt stored, and another call with the same folder only
+    fetches requests whose ``request_id`` has no answer yet.
+    """
+    spark = requests.sparkSession
     keep = [c for c in requests.columns if c not in ("status", "body")]
     direct = transport.fetch_frame(requests, keep)
     if direct is not None:
-        return direct
-    out_schema = T.StructType(requests.select(*keep).schema.fields
-                              + T.StructType.fromDDL(RESPONSE_FIELDS).fields)
+        direct.write.mode("errorifexists").parquet(output)
+        return spark.read.parquet(output)
+    schema = T.StructType(requests.select(*keep).schema.fields + T.StructType.fromDDL(RESPONSE_FIELDS).fields)
+
+    def answered() -> DataFrame:
+        try:
+            return spark.read.schema(schema).parquet(output)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        return spark.createDataFrame([], schema)
+
     # A small table of requests is one partition; its calls must not wait in one task.
-    requests = requests.repartition(partitions or requests.sparkSession.sparkContext.defaultParallelism)
+    # Partitions are the same in every attempt, so a chunk's name tells what it holds.
+    requests = requests.join(answered().select("request_id"), "request_id", "left_anti").repartition(
+        partitions or spark.sparkContext.defaultParallelism, "request_id").sortWithinPartitions("request_id")
     _ship_by_value(transport)
+    folder, run = shared_uri(spark, output), uuid.uuid4().hex
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def store_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, path = open_store(folder)
+        store.create_dir(path, recursive=True)
+        number = 0
         for batch in batches:
-            answers = transport.fetch(batch)
-            out = batch[keep].copy()
-            out["status"] = pd.array(answers["status"], dtype="Int32")
-            out["body"] = answers["body"].astype(object).where(answers["body"].notna(), None)
-            yield out
-
-    return requests.mapInPandas(run, out_schema)
+            for start in range(0, batch.num_rows, CHUNK):
+                rows = pa.Table.from_batches([batch.slice(start, CHUNK)])
+                name = f"{path}/{run}-{TaskContext.get().partitionId()}-{number}.parquet"
+                number += 1
+                if store.get_file_info(name).type == fs.FileType.NotFound:
+                    answers = transport.fetch(rows.to_pandas())
+                    rows = rows.select(keep)
+                    for column, kind in (("status", pa.int32()), ("body", pa.string())):
+                        rows = rows.append_column(column, pa.array(answers[column], kind, from_pandas=True))
+                    draft = f"{path}/_{uuid.uuid4().hex}"  # readers skip names with '_'
+                    pq.write_table(rows, draft, filesystem=store)
+                    store.move(draft, name)
+                yield pa.RecordBatch.from_pydict({"answers": [rows.num_rows]})
+
+    requests.mapInArrow(store_answers, "answers BIGINT").agg(F.sum("answers")).collect()
+    return answered()
 
 
 def requests_frame(spark, calls: list[tuple[str, dict[str, str]]]) -> DataFrame:
@@ -212,11 +253,11 @@ def failed_requests(responses: DataFrame) -> DataFrame:
 
 def ingest(requests: DataFrame, transport: Transport, raw_output: str,
            partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Fetch once, land the raw responses, then parse them.
+    """Land the raw responses of all requests, then parse them.
 
     Returns (product rows, quarantined responses), both read from the landed
-    responses, so no request is ever fetched twice.
+    responses.  After a failure, call it again with the same folder: only
+    requests without a stored answer are fetched (see :func:`fetch`).
     """
-    fetch(requests, transport, partitions).write.mode("errorifexists").parquet(raw_output)
-    responses = requests.sparkSession.read.parquet(raw_output)
+    responses = fetch(requests, transport, raw_output, partitions)
     return product_rows(responses), failed_requests(responses)

@@ -102,3 +102,14 @@ def test_denied_read_plans_no_scan(spark, tmp_path):
     assert "Relation" not in plan or "LocalRelation" in plan
     assert "parquet" not in plan.lower()
     assert denied.count() == 0 and denied.columns == ["id"]
+
+
+def test_roles_with_many_holders_give_the_same_entitlements(spark, monkeypatch):
+    users = spark.createDataFrame([(f"u{i}", ["all"] + ["few"] * (i % 9 == 0), ["sales"] * (i % 2)) for i in range(90)],
+                                  "id STRING, roles ARRAY<STRING>, teams ARRAY<STRING>")
+    catalog = spark.createDataFrame([(1, "a", "sales", ["few"]), (2, "b", "x", ["all", "few"]), (3, "c", "x", None)],
+                                    "entry_seq BIGINT, name STRING, domain STRING, access_policies ARRAY<STRING>")
+    whole = sorted(map(tuple, A.DomainPolicy().grants(users, catalog).collect()))
+    monkeypatch.setattr(A, "HOLDERS", 7)
+    assert sorted(map(tuple, A.DomainPolicy().grants(users, catalog).collect())) == whole
+    assert len(whole) == 90 + 50

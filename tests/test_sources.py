@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from meshspark.sources import api, jdbc, object_store, tables
@@ -120,13 +121,42 @@ def test_replay_and_python_paths_agree(spark, tmp_path, sf0001):
             return None
 
     requests = tables.read_table(spark, sf0001, "api_responses")
-    fast = api.fetch(requests, api.ReplayTransport())
-    slow = api.fetch(requests, PandasReplay(), partitions=3)
-    assert "MapInPandas" not in fast._jdf.queryExecution().executedPlan().toString()
+    fast = api.fetch(requests, api.ReplayTransport(), str(tmp_path / "fast"))
+    slow = api.fetch(requests, PandasReplay(), str(tmp_path / "slow"), partitions=3)
     assert fast.columns == slow.columns
     assert sorted(map(repr, map(tuple, fast.collect()))) == sorted(map(repr, map(tuple, slow.collect())))
 
 
+class LoggedTransport(api.Transport):
+    """Notes every request in a folder, and fails when it sees ``stop``."""
+
+    def __init__(self, folder, stop=None):
+        self.folder, self.stop = folder, stop
+
+    def fetch(self, requests):
+        for i in requests["request_id"]:
+            if i == self.stop:
+                raise ConnectionError("made up for the test")
+            with open(f"{self.folder}/{i}", "a") as out:
+                out.write("x")
+        return pd.DataFrame({"status": [200] * len(requests), "body": ['{"records": []}'] * len(requests)})
+
+
+def test_a_fetch_that_failed_goes_on_where_it_stopped(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    log, out = str(tmp_path / "log"), str(tmp_path / "answers")
+    requests = spark.range(1000).selectExpr("id AS request_id", "'https://example.invalid' AS endpoint")
+    with pytest.raises(Exception, match="made up"):
+        api.fetch(requests, LoggedTransport(log, stop=950), out, partitions=1)
+    assert api.fetch(requests, LoggedTransport(log), out, partitions=1).count() == 1000
+    asked = {int(f.name): len(f.read_text()) for f in (tmp_path / "log").iterdir()}
+    assert len(asked) == 1000
+    assert all(asked[i] == 1 for i in range(900))  # only the chunk that failed is asked again
+    assert api.fetch(requests, LoggedTransport(log), out).count() == 1000
+    assert asked == {int(f.name): len(f.read_text()) for f in (tmp_path / "log").iterdir()}
+    assert api.fetch(requests.limit(0), LoggedTransport(log), str(tmp_path / "none")).count() == 0
+
+
 def test_http_transport_retries_rate_limits(monkeypatch):
     import io
     import urllib.error
