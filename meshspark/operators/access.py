@@ -68,21 +68,25 @@ class Policy:
         """Entitlements, as one equi-join per pair of arrays.
 
         A role that more than ``HOLDERS`` users hold is cut into parts, and only
-        the catalog entries of such roles are copied, once for each part.
+        the catalog entries of such roles are copied, once for each part.  One
+        small job looks for such roles first.
         """
         user = {c: F.col(c) for c in ("id", "roles", "teams")}
         cols = ["user_id", "entry_seq", "name", "domain"]
         found = users.sparkSession.createDataFrame([], ENTITLEMENT_SCHEMA)
         for held, wanted in self.shared(user, entry_columns()):
-            # Repeated user rows collapse before the join, on the map side.
-            holders = users.select(F.col("id").alias("user_id"), F.explode(F.array_distinct(held)).alias("k")).distinct()
+            holders = users.select(F.col("id").alias("user_id"), F.explode(F.array_distinct(held)).alias("k"))
             entries = catalog.select("entry_seq", "name", "domain", F.explode(F.array_distinct(wanted)).alias("k"))
             large = (holders.groupBy("k").agg(F.ceil(F.count(F.lit(1)) / HOLDERS).cast("int").alias("parts"))
                      .filter("parts > 1"))
-            parts = F.coalesce("parts", F.lit(1))
-            holders = holders.join(large, "k", "left").withColumn("part", F.pmod(F.xxhash64("user_id"), parts).cast("int"))
-            entries = entries.join(large, "k", "left").withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-            found = found.unionByName(holders.join(entries, ["k", "part"]).select(*cols))
+            keys = ["k"]
+            if not large.isEmpty():
+                keys, parts = ["k", "part"], F.coalesce("parts", F.lit(1))
+                holders = holders.join(large, "k", "left").withColumn(
+                    "part", F.pmod(F.xxhash64("user_id"), parts).cast("int"))
+                entries = entries.join(large, "k", "left").withColumn(
+                    "part", F.explode(F.sequence(F.lit(0), parts - 1)))
+            found = found.unionByName(holders.join(entries, keys).select(*cols))
         # name and domain follow from entry_seq, so a plain distinct keeps one
         # row per (user, entry) and plans as a hash aggregate.
         return found.distinct()
