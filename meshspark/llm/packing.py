@@ -123,6 +123,7 @@ def pack(docs: DataFrame, tokens: Column | None = None, id_col: str = "doc_id",
 def packed_texts(docs: DataFrame, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
     """Every piece of :func:`pack` with its text, cut between tokens.
 
+    The pieces of a document, one after the other, are its text to the letter.
     Rows that lack an id or share one are documents of their own.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
@@ -133,8 +134,8 @@ def packed_texts(docs: DataFrame, capacities: Sequence[int] = CAPACITIES) -> Dat
         rows.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
         rows = docs.sparkSession.read.parquet(f"{folder}/rows")
     placed = pack(rows, id_col="row", capacities=capacities).withColumnRenamed("doc_id", "row")
-    tokens = F.regexp_extract_all("text", F.lit(rf"\s*{TOKEN}"), F.lit(0))
-    cut = F.array_join(F.slice(tokens, (F.col("start") + 1).cast("int"), F.col("tokens").cast("int")), "")
-    alone = (F.col("start") == 0) & (F.col("tokens") < max(capacities))
-    return placed.join(rows, "row").select(
-        "doc_id", *placed.columns[1:], F.when(alone, F.col("text")).otherwise(cut).alias("text"))
+    # One pass cuts a text into all its pieces.  The possessive quantifier keeps the matcher's stack flat.
+    pieces = F.regexp_extract_all("text", F.lit(rf"(?:\s*{TOKEN}){{1,{max(capacities)}}}+(?:\s+\z)?"), F.lit(0))
+    cut = rows.select("doc_id", "row", F.posexplode(
+        F.when(F.col("text").rlike(TOKEN), pieces).otherwise(F.array("text"))).alias("piece", "text"))
+    return placed.join(cut, ["row", "piece"]).select("doc_id", *placed.columns[1:], "text")

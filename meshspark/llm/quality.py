@@ -8,7 +8,8 @@ calibrated on labelled documents that neither was trained on, and a last small
 model weighs the two calibrated scores against each other.
 
 Training reads a bounded sample of labelled documents (``labelled_docs``) and
-looks for sure ones among all others.  Every document is scored, from its whole
+looks for sure ones among all others; only their views reach the driver, never
+their texts.  Every document is scored, from its whole
 text.  Null and empty texts are scored like any other.
 If the labels do not hold both classes, every document gets the share of good
 labels, or 0.5 without labels.
@@ -113,6 +114,22 @@ class CoTrained:
         return 1 / (1 + np.exp(-np.clip(every, -30, 30)))
 
 
+def _both_views(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, source, lang in batches:
+        yield pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()),
+                                      pa.array(x.ravel(), pa.float32()))
+             for x in _views(texts, source.to_pylist(), lang.to_pylist())], ["view0", "view1"])
+
+
+def _viewed(docs: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and both views of every document: ``view0, view1``."""
+    views = F.arrow_udf(_both_views, "struct<view0: array<float>, view1: array<float>>").asNondeterministic()
+    return docs.select(*keep, views(
+        F.col("text"), F.col("source").cast("string"), F.col("lang").cast("string")).alias("views")).select(
+            *keep, "views.*")
+
+
 class Pool:
     """Both views of every unlabelled document, landed once; each document is picked at most once."""
 
@@ -121,18 +138,8 @@ class Pool:
 
     @cached_property
     def views(self) -> DataFrame:
-        @F.arrow_udf("struct<view0: array<float>, view1: array<float>>")
-        def view(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            for texts, source, lang in batches:
-                yield pa.StructArray.from_arrays(
-                    [pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * x.shape[1], pa.int32()),
-                                              pa.array(x.ravel(), pa.float32()))
-                     for x in _views(texts, source.to_pylist(), lang.to_pylist())], ["view0", "view1"])
-
         folder = run_dir(self.docs.sparkSession, "quality-views")
-        (self.docs.select("doc_id", F.monotonically_increasing_id().alias("row"), view.asNondeterministic()(
-            F.col("text"), F.col("source").cast("string"), F.col("lang").cast("string")).alias("views"))
-         .select("doc_id", "row", "views.*").write.parquet(folder))
+        _viewed(self.docs.withColumn("row", F.monotonically_increasing_id()), "doc_id", "row").write.parquet(folder)
         return self.docs.sparkSession.read.parquet(folder)
 
     def pick(self, teacher: int, model: Logistic, pupil: int, value: float, count: int,
@@ -195,10 +202,9 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     spread = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
     columns = ["doc_id", "text", "source", "lang"]
     some = known.filter(spread < labelled_docs / max(known.count(), 1)).limit(2 * labelled_docs)
-    rows = docs.select(columns).join(F.broadcast(some), "doc_id").collect()
-    rows = sorted(rows, key=lambda r: r["doc_id"])
-    labelled = _views(pa.array([r["text"] for r in rows], pa.string()), [r["source"] for r in rows],
-                      [r["lang"] for r in rows])
+    rows = _viewed(docs.select(columns).join(F.broadcast(some), "doc_id"), "doc_id", "y").collect()
+    rows = sorted(rows, key=lambda r: (r["doc_id"], r["view0"]))
+    labelled = [np.array([r[view] for r in rows], float) for view in ("view0", "view1")]
     pool = Pool(docs.select(columns).join(F.broadcast(some), "doc_id", "left_anti"))
     return co_train(labelled, np.array([float(r["y"]) for r in rows]), pool)
 
