@@ -45,6 +45,27 @@ def entry_columns() -> dict[str, Column]:
 HOLDERS = 50_000
 
 
+def _matches(users: DataFrame, catalog: DataFrame, held: Column, wanted: Column) -> DataFrame:
+    """Users (as ``user_id``) and catalog entries whose arrays have an element in common.
+
+    A pair comes once for each such element.  A role that more than ``HOLDERS``
+    users hold is cut into parts, and only the catalog entries of such roles are
+    copied, once for each part.  One small job looks for such roles first.
+    """
+    holders = users.select(F.col("id").alias("user_id"), F.explode(F.array_distinct(held)).alias("k"))
+    entries = catalog.select("entry_seq", "name", "domain", F.explode(F.array_distinct(wanted)).alias("k"))
+    large = (holders.groupBy("k").agg(F.ceil(F.count(F.lit(1)) / HOLDERS).cast("int").alias("parts"))
+             .filter("parts > 1"))
+    keys = ["k"]
+    if not large.isEmpty():
+        keys, parts = ["k", "part"], F.coalesce("parts", F.lit(1))
+        holders = holders.join(large, "k", "left").withColumn(
+            "part", F.pmod(F.xxhash64("user_id"), parts).cast("int"))
+        entries = entries.join(large, "k", "left").withColumn(
+            "part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return holders.join(entries, keys)
+
+
 class Policy:
     """Base class of access policies.
 
@@ -65,28 +86,12 @@ class Policy:
         return decision
 
     def grants(self, users: DataFrame, catalog: DataFrame) -> DataFrame:
-        """Entitlements, as one equi-join per pair of arrays.
-
-        A role that more than ``HOLDERS`` users hold is cut into parts, and only
-        the catalog entries of such roles are copied, once for each part.  One
-        small job looks for such roles first.
-        """
+        """Entitlements, as one equi-join per pair of arrays."""
         user = {c: F.col(c) for c in ("id", "roles", "teams")}
         cols = ["user_id", "entry_seq", "name", "domain"]
         found = users.sparkSession.createDataFrame([], ENTITLEMENT_SCHEMA)
         for held, wanted in self.shared(user, entry_columns()):
-            holders = users.select(F.col("id").alias("user_id"), F.explode(F.array_distinct(held)).alias("k"))
-            entries = catalog.select("entry_seq", "name", "domain", F.explode(F.array_distinct(wanted)).alias("k"))
-            large = (holders.groupBy("k").agg(F.ceil(F.count(F.lit(1)) / HOLDERS).cast("int").alias("parts"))
-                     .filter("parts > 1"))
-            keys = ["k"]
-            if not large.isEmpty():
-                keys, parts = ["k", "part"], F.coalesce("parts", F.lit(1))
-                holders = holders.join(large, "k", "left").withColumn(
-                    "part", F.pmod(F.xxhash64("user_id"), parts).cast("int"))
-                entries = entries.join(large, "k", "left").withColumn(
-                    "part", F.explode(F.sequence(F.lit(0), parts - 1)))
-            found = found.unionByName(holders.join(entries, keys).select(*cols))
+            found = found.unionByName(_matches(users, catalog, held, wanted).select(*cols))
         # name and domain follow from entry_seq, so a plain distinct keeps one
         # row per (user, entry) and plans as a hash aggregate.
         return found.distinct()
@@ -136,6 +141,28 @@ def added_grants(new: Policy, current: Policy, users: DataFrame, catalog: DataFr
         .select("user_id", "entry_seq", "name", "domain")
 
 
+def access_review(users: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How many users the domain policy lets in to each entry: by team, by role and in all.
+
+    Entries of one domain with the same access policies have the same readers, so
+    users are counted once for all of them.  Entries that nobody can read stay.
+    """
+    policies = F.array_sort(F.array_distinct(F.array_compact(F.coalesce("access_policies", F.array()))))
+    entries = catalog.select("entry_seq", "name", "domain", F.struct("domain", policies.alias("access_policies")).alias("rule"))
+    rules = entries.groupBy("rule").agg(F.min("entry_seq").alias("entry_seq"), F.min("name").alias("name"))
+    wanted = rules.select("entry_seq", "name", "rule.*")
+    user = {c: F.col(c) for c in ("id", "roles", "teams")}
+    by_team, by_role = (_matches(users, wanted, *pair).select("entry_seq", "user_id", F.lit(team).alias("team"))
+                        for pair, team in zip(DomainPolicy().shared(user, entry_columns()), (True, False)))
+    readers = by_team.unionByName(by_role).groupBy("entry_seq", "user_id").agg(
+        F.bool_or("team").alias("by_team"), F.bool_or(~F.col("team")).alias("by_role"))
+    counts = readers.filter("user_id IS NOT NULL").groupBy("entry_seq").agg(
+        F.count_if("by_team").alias("by_team"), F.count_if("by_role").alias("by_role"), F.count(F.lit(1)).alias("readers"))
+    found = rules.join(counts, "entry_seq").drop("entry_seq", "name")
+    return entries.join(found, "rule", "left").select(
+        "entry_seq", "name", "domain", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("by_team", "by_role", "readers")))
+
+
 def accessible_entries(catalog: DataFrame, user: User, policy: Policy | None = None) -> DataFrame:
     """The catalog entries one user may read: a filter over the catalog."""
     policy = policy or DomainPolicy()

@@ -153,6 +153,26 @@ class CatalogTable:
 
         self.table.update(numbered, append=True)
 
+    def register_once(self, entry: Entry) -> DataFrame:
+        """Append an entry unless the same one is there already; returns it (one row).
+
+        A job that starts again keeps the entry of its first start.
+        """
+        def same(current: DataFrame) -> DataFrame:
+            wanted = {"name": entry.name, "domain": entry.domain, "owner": entry.owner,
+                      "description": entry.description, "schema": entry.schema}
+            for column, value in wanted.items():
+                current = current.filter(F.col(column).eqNullSafe(F.lit(value)))
+            return current.filter(F.col("access_policies") == F.array(*map(F.lit, entry.policies())))
+
+        def missing(current: DataFrame) -> DataFrame:
+            top = current.agg(F.max("entry_seq")).first()[0] or 0
+            return _entry_rows(self.spark, F.lit(top).cast("bigint"), [entry] if same(current).isEmpty() else [])
+
+        if same(self.read()).isEmpty():
+            self.table.update(missing, append=True)
+        return same(self.read()).orderBy("entry_seq").limit(1)
+
     def refresh_quality(self, metrics: DataFrame) -> None:
         """Show each product's newest quality metrics in its entries."""
         self.table.update(lambda current: with_newest_quality(current, metrics))

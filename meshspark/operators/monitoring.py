@@ -92,16 +92,41 @@ def incidents(metrics: DataFrame, rules: DataFrame) -> DataFrame:
             .filter("bad_reports > 0").drop("run"))
 
 
+def drifting(metrics: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Logged values more than ``limit`` standard deviations from their metric's history.
+
+    The history of a value is all that was logged for its product and metric up to
+    its time, itself included, so later reports change no earlier result.  Equal rows
+    count once; values that are no finite numbers are ignored.
+
+    As copies are removed first, a series has few rows per report of one product.
+    Its running figures are computed in one pass over the sorted rows.
+    """
+    finite = metrics.filter(F.abs("value") < F.lit(float("inf"))).select(
+        "product_name", "timestamp", "metric", "value").distinct()
+    history = Window.partitionBy("product_name", "metric").orderBy("timestamp").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    spread = F.when(F.min("value").over(history) < F.max("value").over(history), F.stddev_samp("value").over(history))
+    return (finite.withColumns({"history_size": F.count(F.lit(1)).over(history),
+                                "history_mean": F.avg("value").over(history), "spread": spread})
+            .withColumn("zscore", (F.col("value") - F.col("history_mean")) / F.nullif("spread", F.lit(0.0)))
+            .filter(F.abs("zscore") > limit).drop("spread"))
+
+
+def newest_rows(metrics: DataFrame) -> DataFrame:
+    """The log rows of each product's newest report."""
+    last = metrics.groupBy("product_name").agg(F.max("timestamp").alias("timestamp"))
+    return metrics.join(last, ["product_name", "timestamp"], "left_semi")
+
+
 def newest_reports(metrics: DataFrame) -> DataFrame:
     """``product_name, timestamp, metrics`` of each product's newest report.
 
     ``metrics`` lists names and values as text with six decimals, by name; of
     several values the smallest counts, and those that are no numbers are left out.
     """
-    last = metrics.groupBy("product_name").agg(F.max("timestamp").alias("timestamp"))
     finite = F.when(F.abs("value") < F.lit(float("inf")), F.col("value"))
-    each = (metrics.join(last, ["product_name", "timestamp"], "left_semi")
-            .groupBy("product_name", "timestamp", "metric").agg(F.min(finite).alias("value")))
+    each = newest_rows(metrics).groupBy("product_name", "timestamp", "metric").agg(F.min(finite).alias("value"))
     pair = F.when(F.col("value").isNotNull(),
                   F.struct(F.col("metric").alias("key"), six_decimals(F.col("value")).alias("value")))
     return each.groupBy("product_name", "timestamp").agg(F.array_sort(F.collect_list(pair)).alias("metrics"))

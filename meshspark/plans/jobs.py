@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from meshspark.operators import access as A
 from meshspark.operators import catalog as C
+from meshspark.operators import catalog_health as H
 from meshspark.operators import monitoring as M
 from meshspark.operators import products as P
 from meshspark.operators import quality as Q
+from meshspark.operators.history import with_value_at
 from meshspark.plans.platform import MeshPlatform, default_products
 from meshspark.session import run_dir
 from meshspark.sources import api
@@ -146,6 +148,17 @@ def catalog_quality_refresh(spark: SparkSession, root: str) -> DataFrame:
         "entry_seq", "name", "domain", "quality_metrics", "report_timestamp")
 
 
+def catalog_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that products declare but don't deliver, or deliver undeclared."""
+    return H.schema_drift(_catalog(spark, root), read_table(spark, root, "metric_log"))
+
+
+def domain_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """How many products of each domain fail each alert rule in their newest report."""
+    return H.domain_scorecard(_catalog(spark, root), read_table(spark, root, "metric_log"),
+                              read_table(spark, root, "alert_rules"))
+
+
 # ---- access ----------------------------------------------------------------
 
 def access_domain_policy(spark: SparkSession, root: str) -> DataFrame:
@@ -164,6 +177,11 @@ def access_policy_preview(spark: SparkSession, root: str) -> DataFrame:
     return A.added_grants(A.TeamPolicy(), A.DomainPolicy(), read_table(spark, root, "users"), _catalog(spark, root))
 
 
+def access_review(spark: SparkSession, root: str) -> DataFrame:
+    """How many users can read each catalog entry, by team and by role."""
+    return A.access_review(read_table(spark, root, "users"), _catalog(spark, root))
+
+
 def accessible_products(spark: SparkSession, root: str) -> DataFrame:
     """The entries a sales-role user may read."""
     return A.accessible_entries(_catalog(spark, root), SALES_USER)
@@ -278,6 +296,11 @@ def quality_incidents(spark: SparkSession, root: str) -> DataFrame:
     return M.incidents(read_table(spark, root, "metric_log"), read_table(spark, root, "alert_rules"))
 
 
+def quality_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Logged metrics that lie far from their own history."""
+    return M.drifting(read_table(spark, root, "metric_log"))
+
+
 def quality_alert_digest(spark: SparkSession, root: str) -> DataFrame:
     """One alert message per report with alerts."""
     found = M.alerts(read_table(spark, root, "metric_log"), read_table(spark, root, "alert_rules"))
@@ -404,3 +427,14 @@ def customer_payload_decode(spark: SparkSession, root: str) -> DataFrame:
 def stream_corrupt_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Topic records whose payload cannot be decoded, with their origin."""
     return D.corrupt_records(read_table(spark, root, "topic_records"))
+
+
+def sales_tier_at_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Streamed sales with the tier that their customer had at that moment."""
+    records = read_table(spark, root, "topic_records").dropDuplicates(["topic", "partition", "offset"])
+
+    def valid(topic: str) -> DataFrame:
+        return D.valid_rows(D.decode_keeping_payload(records.filter(F.col("topic") == topic), D.TOPIC_FIELDS[topic],
+                                                     keep=("partition", "offset")))
+
+    return with_value_at(valid("sales"), valid("customers"), "customer_id", "tier")

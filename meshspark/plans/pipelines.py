@@ -9,8 +9,12 @@ They return the running ``StreamingQuery``; nothing blocks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from meshspark.operators.catalog import CatalogTable, Entry
+from meshspark.operators.monitoring import MetricsLog
+from meshspark.plans.platform import MeshPlatform, ProductSpec
 from meshspark.sources import topics
 from meshspark.streaming import decode as D
 from meshspark.streaming import sinks as S
@@ -36,6 +40,40 @@ def start_checked_ingest(spark: SparkSession, topic: str, product_name: str, out
                             trigger=trigger, available_now=available_now)
 
 
+def land_stream_product(spark: SparkSession, topic: str, name: str, folder: str, catalog: CatalogTable,
+                        log: MetricsLog, trigger: str = S.DEFAULT_TRIGGER, available_now: bool = False,
+                        **source) -> MeshPlatform:
+    """Turn a topic into a governed data product; returns the platform that serves it.
+
+    Records land below ``folder`` as typed rows, those without a valid payload in a
+    quarantine.  The product is registered in the domain named after the topic, once
+    however often the job starts, and this entry decides who may read it.  With
+    ``available_now`` the call waits until the topic's records have landed.
+
+    A topic can deliver a record again at any time.  Landed rows keep their partition
+    and offset, and copies are removed when the product is read, so the stream needs
+    no memory of all records it has seen.
+    """
+    fields = D.TOPIC_FIELDS[topic]
+    place = ("partition", "offset")
+    decoded = D.decode_keeping_payload(topics.read_records(spark, topic, **source), fields, keep=place)
+    landing = S.split_sink(decoded, f"{folder}/rows", f"{folder}/quarantine", f"{folder}/checkpoint",
+                           trigger=trigger, available_now=available_now)
+    if available_now:
+        S.run_to_end(landing)
+    columns = ", ".join(f"{column} {kind}" for column, kind in fields)
+    entry = catalog.register_once(Entry(name, topic, f"{topic}-team@company.com", f"Records of the topic {topic}",
+                                        ", ".join(f"{column}:{kind}" for column, kind in fields)))
+    landed = f"{columns}, timestamp TIMESTAMP, partition INT, offset BIGINT"
+
+    def build() -> DataFrame:
+        rows = spark.read.schema(landed).parquet(f"{folder}/rows").dropDuplicates(place)
+        return rows.select(*(column for column, _ in fields), "timestamp", F.lit(topic).alias("domain"))
+
+    spec = ProductSpec(build, schema=f"{columns}, timestamp TIMESTAMP, domain STRING")
+    return MeshPlatform(spark, entry, {name: spec}, log)
+
+
 def start_keyed_aggregate(spark: SparkSession, topic: str, key: str, aggregates: dict[str, str],
                           output: str, checkpoint: str, trigger: str = S.DEFAULT_TRIGGER,
                           available_now: bool = False,
