@@ -16,6 +16,10 @@ repeat nothing.  So the work narrows down first:
    neighbours in both orders that agree long enough hold the same run; all but
    the earliest are repeats.
 
+Places with equal surroundings repeat the earliest of them from end to end.  Each
+task finds such places before anything moves and sends on the earliest only, so a
+passage that very many documents share reaches the task of its anchor as few rows.
+
 Null and empty texts have nothing to remove.  Rows that share an id count as
 copies of one text, not as repeats of each other.  Rows without an id come after
 all others, each as a document of its own.
@@ -28,6 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +43,8 @@ from meshspark.session import run_dir
 ANCHOR = 32
 #: Surroundings handled at once; a single anchor's are never split.
 _AT_ONCE = 200_000
+#: Surroundings among which a task looks for equal ones before it sends them on.
+_COMBINED = 50_000
 _LARGEST = np.uint64((1 << 64) - 1)
 
 
@@ -110,6 +117,30 @@ def earlier_matches(group: np.ndarray, before: np.ndarray, after: np.ndarray, ro
     return low, high
 
 
+def combined(anchor: np.ndarray, ids: np.ndarray, at: np.ndarray, before: list[bytes], after: list[bytes],
+             width: int) -> tuple[list[int], list[tuple[int, int, int]]]:
+    """Places to send on, and ranges ``(id, start, end)`` known to have an earlier copy.
+
+    Of places with equal surroundings only the earliest is sent on.  The others have
+    an earlier copy of all they can hold, if that is long enough for a run.
+    """
+    first: dict[tuple, int] = {}
+    sent, done = [], []
+    keys = list(zip(anchor.tolist(), before, after))
+    places = list(zip(ids.tolist(), at.tolist()))
+    for i in np.lexsort([at, ids]).tolist():
+        j = first.setdefault(keys[i], i)
+        if i == j:
+            sent.append(i)
+        elif places[i] != places[j] and len(before[i]) + len(after[i]) >= width:
+            doc_id, place = places[i]
+            start, end = place - len(before[i]), place + ANCHOR + len(after[i])
+            if done and done[-1][0] == doc_id and start <= done[-1][2]:
+                start, end = done[-1][1], max(end, done.pop()[2])
+            done.append((doc_id, start, end))
+    return sent, done
+
+
 def find_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   length: int = 100) -> DataFrame:
     """``doc_id, spans``: byte ranges to remove, for documents that have any.
@@ -131,16 +162,36 @@ def find_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     [pa.array(hashes.view(np.int64)), pa.array(ids[row + text]),
                      pa.array(at - offsets[text], pa.int32())], ["anchor", "doc_id", "at"])
 
+    def sendable(parts: list[tuple]) -> pa.RecordBatch:
+        anchor, ids, at = (np.concatenate([p[i] for p in parts]) for i in range(3))
+        before, after = ([x for p in parts for x in p[i]] for i in (3, 4))
+        sent, done = combined(anchor, ids, at, before, after, width)
+        found, start, end = (np.array([d[i] for d in done], np.int64) for i in range(3))
+        nothing = [None] * len(done)
+        # Ranges are spread by document; a place has no end.
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([anchor[sent], found])), pa.array(np.concatenate([ids[sent], found])),
+             pa.array(np.concatenate([at[sent], start]), pa.int32()),
+             pa.array([before[i] for i in sent] + nothing, pa.binary()),
+             pa.array([after[i] for i in sent] + nothing, pa.binary()),
+             pa.array([None] * len(sent) + end.tolist(), pa.int32())],
+            ["anchor", "doc_id", "at", "before", "after", "end"])
+
     def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, count = [], 0
         for batch in batches:
             for doc_id, text, places in zip(batch.column(0), batch.column(1), batch.column(2)):
                 data = text.as_py().encode("utf-8", "surrogatepass")
-                at = np.asarray(places.values.field("at"))
-                parts = [(data[max(p - width, 0):p], data[p + ANCHOR:p + length]) for p in at.tolist()]
-                yield pa.RecordBatch.from_arrays(
-                    [places.values.field("anchor"), pa.array(np.full(len(at), doc_id.as_py()), pa.int64()),
-                     pa.array(at, pa.int32()), pa.array([p[0] for p in parts], pa.binary()),
-                     pa.array([p[1] for p in parts], pa.binary())], ["anchor", "doc_id", "at", "before", "after"])
+                at = places.values.field("at").to_numpy()
+                own = at.tolist()
+                parts.append((places.values.field("anchor").to_numpy(), np.full(len(at), doc_id.as_py()), at,
+                              [data[max(p - width, 0):p] for p in own], [data[p + ANCHOR:p + length] for p in own]))
+                count += len(at)
+                if count >= _COMBINED:
+                    yield sendable(parts)
+                    parts, count = [], 0
+        if parts:
+            yield sendable(parts)
 
     def judge(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
@@ -162,10 +213,16 @@ def find_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come sorted by anchor; each call of ``judge`` gets whole anchors."""
+        ranges = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
         held, count = [], 0
         for batch in batches:
+            known = pc.is_valid(batch.column(5))
+            yield batch.filter(known).select(["doc_id", "at", "end"]).rename_columns(ranges.names).cast(ranges)
+            batch = batch.filter(pc.invert(known))
+            if not len(batch):
+                continue
             anchor = batch.column(0).to_numpy()
-            last = int(np.searchsorted(anchor, anchor[-1])) if len(anchor) else 0
+            last = int(np.searchsorted(anchor, anchor[-1]))
             if count + last >= _AT_ONCE and (last or held and held[-1].column(0)[-1].as_py() != anchor[0]):
                 yield judge([*held, batch.slice(0, last)])
                 held, count, batch = [], 0, batch.slice(last)
@@ -180,7 +237,7 @@ def find_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     often.write.parquet(f"{folder}/places")
     often = spark.read.parquet(f"{folder}/places")
     texts = docs.filter(id_filter(often, "doc_id")(F.col("doc_id"))).join(often, "doc_id")
-    found = (texts.mapInArrow(surround, "anchor bigint, doc_id bigint, at int, before binary, after binary")
+    found = (texts.mapInArrow(surround, "anchor bigint, doc_id bigint, at int, before binary, after binary, end int")
              .repartition("anchor").sortWithinPartitions("anchor")
              .mapInArrow(compare, "doc_id bigint, start bigint, end bigint"))
     found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")) \
