@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meshspark.llm.id_filter import id_filter
-from meshspark.llm.words import run_hashes, text_blocks, unused_name
+from meshspark.llm.words import mix, run_hashes, text_blocks, unused_name
 from meshspark.session import run_dir
 
 ANCHOR = 32
@@ -71,6 +71,20 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return at, hashes[at]
 
 
+def spread_repeats(hashes: np.ndarray, at: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes by which a block's anchors meet those of other blocks, and their places in the texts.
+
+    Equal anchors are known to repeat: their place ``p`` is written as ``-1 - p``.  Only
+    the first of them needs to meet others.  The rest get hashes of their own, so that a
+    very frequent anchor doesn't fill one task.
+    """
+    place = at - offsets[np.searchsorted(offsets, at, side="right") - 1]
+    _, first, which, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    own = mix(hashes + np.arange(len(hashes), dtype=np.uint64))
+    own[first] = hashes[first]
+    return own, np.where(count[which] > 1, -1 - place, place)
+
+
 def _ordered(texts: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of byte rows within groups, and the common prefix with the row before (-1: new group)."""
     wide = np.zeros((len(texts), -(-texts.shape[1] // 8) * 8), np.uint8)
@@ -157,10 +171,11 @@ def find_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             ids = batch.column(0).to_numpy()
             for row, data, offsets in text_blocks(batch.column(1)):
                 at, hashes = anchors(data, offsets, length)
+                hashes, place = spread_repeats(hashes, at, offsets)
                 text = np.searchsorted(offsets, at, side="right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes.view(np.int64)), pa.array(ids[row + text]),
-                     pa.array(at - offsets[text], pa.int32())], ["anchor", "doc_id", "at"])
+                     pa.array(place, pa.int32())], ["anchor", "doc_id", "at"])
 
     def sendable(parts: list[tuple]) -> pa.RecordBatch:
         anchor, ids, at = (np.concatenate([p[i] for p in parts]) for i in range(3))
@@ -182,9 +197,11 @@ def find_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for batch in batches:
             for doc_id, text, places in zip(batch.column(0), batch.column(1), batch.column(2)):
                 data = text.as_py().encode("utf-8", "surrogatepass")
-                at = places.values.field("at").to_numpy()
+                hashes = run_hashes(np.frombuffer(data, np.uint8), ANCHOR)
+                at = places.values.to_numpy()
+                at = at[at < len(hashes)]  # another row can have this id and a longer text
                 own = at.tolist()
-                parts.append((places.values.field("anchor").to_numpy(), np.full(len(at), doc_id.as_py()), at,
+                parts.append((hashes[at].view(np.int64), np.full(len(at), doc_id.as_py()), at,
                               [data[max(p - width, 0):p] for p in own], [data[p + ANCHOR:p + length] for p in own]))
                 count += len(at)
                 if count >= _COMBINED:
@@ -232,8 +249,8 @@ def find_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             yield judge(held)
 
     marks = docs.mapInArrow(mark, "anchor bigint, doc_id bigint, at int")
-    often = (marks.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).filter("n > 1")
-             .groupBy("doc_id").agg(F.collect_set(F.struct("at", "anchor")).alias("places")))
+    often = (marks.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("anchor"))).filter("n > 1 OR at < 0")
+             .groupBy("doc_id").agg(F.collect_set(F.greatest("at", -1 - F.col("at"))).alias("places")))
     often.write.parquet(f"{folder}/places")
     often = spark.read.parquet(f"{folder}/places")
     texts = docs.filter(id_filter(often, "doc_id")(F.col("doc_id"))).join(often, "doc_id")
