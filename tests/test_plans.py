@@ -12,6 +12,7 @@ from meshspark.operators import catalog as C
 from meshspark.operators import products as P
 from meshspark.operators import quality as Q
 from meshspark.plans import jobs
+from meshspark.streaming import decode as D
 
 
 def executed(df) -> str:
@@ -103,3 +104,13 @@ def test_search_and_register_stay_lazy(spark):
     users = spark.createDataFrame([], "id STRING, roles ARRAY<STRING>, teams ARRAY<STRING>")
     assert A.DomainPolicy().grants(users, catalog).count() == 0
     assert Q.zscore_anomalies(spark.createDataFrame([], "x DOUBLE")).count() == 0
+
+
+def test_filters_on_decoded_payloads_do_not_repeat_the_parse(spark):
+    rows = [(b'{"customer_id": "c1", "tier": "gold"}',), (b'{"customer_id": "c2"}',), (b'{"tier": 1}',), (b"",), (None,)]
+    records = spark.createDataFrame(rows, "value BINARY").withColumn("timestamp", F.current_timestamp())
+    decoded = D.decode_keeping_payload(records, D.CUSTOMER_FIELDS)
+    found = D.valid_rows(decoded).filter("customer_id IS NOT NULL AND tier IS NOT NULL")
+    assert executed(found).count("parseJson") == executed(decoded).count("parseJson") > 0
+    assert [r["customer_id"] for r in found.collect()] == ["c1"]
+    assert D.valid_rows(decoded).count() == 2
