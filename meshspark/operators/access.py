@@ -43,29 +43,79 @@ def entry_columns() -> dict[str, Column]:
 
 #: Users of one role or team that meet its catalog entries in one task.
 HOLDERS = 50_000
+#: Pairs of users and catalog entries that one role or team gives in one task.
+PAIRS = 20_000_000
 
 
 def _matches(users: DataFrame, catalog: DataFrame, held: Column, wanted: Column) -> DataFrame:
     """Users (as ``user_id``) and catalog entries whose arrays have an element in common.
 
-    A pair comes once for each such element.  A role that more than ``HOLDERS``
-    users hold is cut into parts, and only the catalog entries of such roles are
-    copied, once for each part.  One small job looks for such roles first.
+    A pair comes once for each such element.
     """
     holders = users.select(F.col("id").alias("user_id"), F.explode(F.array_distinct(held)).alias("k"))
     entries = catalog.select("entry_seq", "name", "domain", F.explode(F.array_distinct(wanted)).alias("k"))
-    large = (holders.groupBy("k").agg(F.ceil(F.count(F.lit(1)) / HOLDERS).cast("int").alias("parts"))
-             .filter("parts > 1"))
-    keys = ["k"]
+    return _meet(holders, entries, ["k"])
+
+
+def _meet(holders: DataFrame, entries: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of users and catalog entries on ``keys``.
+
+    A key that more than ``HOLDERS`` users hold, or that gives more than ``PAIRS``
+    pairs, is cut into parts, and only the catalog entries of such keys are
+    copied, once for each part.  One small job looks for such keys first.
+    """
+    held, wanted = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(n)) for df, n in ((holders, "held"), (entries, "wanted")))
+    large = held.join(wanted, keys).select(*keys, F.ceil(F.greatest(
+        F.col("held") / HOLDERS, F.col("held") * F.col("wanted") / PAIRS)).cast("int").alias("parts")).filter("parts > 1")
     if not large.isEmpty():
-        keys, parts = ["k", "part"], F.coalesce("parts", F.lit(1))
-        holders = holders.join(large, "k", "left").withColumn(
-            "part", F.pmod(F.xxhash64("user_id"), parts).cast("int"))
-        entries = entries.join(large, "k", "left").withColumn(
-            "part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        parts = F.coalesce("parts", F.lit(1))
+        holders = holders.join(large, keys, "left").withColumn(
+            "part", F.pmod(F.xxhash64("user_id"), parts).cast("int")).drop("parts")
+        entries = entries.join(large, keys, "left").withColumn(
+            "part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+        keys = [*keys, "part"]
     return holders.join(entries, keys)
 
 
+def _granted(users: DataFrame, catalog: DataFrame, new: Policy, current: Policy | None = None) -> DataFrame:
+    """Entitlements under ``new`` that ``current`` does not give, each once.
+
+    Rows of one user, and of one catalog entry, are put together first, and keep
+    their arrays through the join.  So each pair shows by itself whether it is the
+    first of its kind and whether the current policy grants it: only users and
+    entries are shuffled, never the pairs, of which there can be far more.
+    """
+    user = {c: F.col(c) for c in ("id", "roles", "teams")}
+    pairs = new.shared(user, entry_columns())
+    both = pairs + (current.shared(user, entry_columns()) if current else [])
+    if not pairs:
+        return users.sparkSession.createDataFrame([], ENTITLEMENT_SCHEMA)
+
+    def together(df: DataFrame, by: list[str], name: str) -> DataFrame:
+        return df.groupBy(*by).agg(*(F.array_compact(F.array_distinct(F.flatten(F.collect_list(f"{name}{i}")))).alias(f"{name}{i}")
+                                     for i in range(len(both))))
+
+    def keyed(df: DataFrame, name: str) -> DataFrame:
+        """One row for each element that can grant, with the number of its pair of arrays."""
+        elements = [F.transform(f"{name}{i}", lambda x: F.struct(F.lit(i).alias("pair"), x.alias("k"))) for i in range(len(pairs))]
+        return df.select("*", F.inline(F.concat(*elements)))
+
+    people = users.select(F.col("id").alias("user_id"), *(held.alias(f"held{i}") for i, (held, _) in enumerate(both)))
+    # With a number given, Spark keeps these parts apart: a few MB of users can give very many pairs.
+    people = people.repartition(int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id")
+    entries = catalog.select("entry_seq", "name", "domain", *(wanted.alias(f"wanted{i}") for i, (_, wanted) in enumerate(both)))
+    found = _meet(keyed(together(people, ["user_id"], "held"), "held"),
+                  keyed(together(entries, ["entry_seq", "name", "domain"], "wanted"), "wanted"), ["pair", "k"])
+    overlap = [F.arrays_overlap(f"held{i}", f"wanted{i}") for i in range(len(both))]
+    first = F.lit(False)
+    for i in reversed(range(len(pairs))):
+        least = F.array_min(F.array_intersect(f"held{i}", f"wanted{i}"))
+        first = F.when(F.col("pair") == i, F.col("k") == least).otherwise(~overlap[i] & first)
+    for granted in overlap[len(pairs):]:
+        first = first & ~granted
+    return found.filter(first).select("user_id", "entry_seq", "name", "domain")
+
+
 class Policy:
     """Base class of access policies.
 
@@ -86,15 +136,8 @@ class Policy:
         return decision
 
     def grants(self, users: DataFrame, catalog: DataFrame) -> DataFrame:
-        """Entitlements, as one equi-join per pair of arrays."""
-        user = {c: F.col(c) for c in ("id", "roles", "teams")}
-        cols = ["user_id", "entry_seq", "name", "domain"]
-        found = users.sparkSession.createDataFrame([], ENTITLEMENT_SCHEMA)
-        for held, wanted in self.shared(user, entry_columns()):
-            found = found.unionByName(_matches(users, catalog, held, wanted).select(*cols))
-        # name and domain follow from entry_seq, so a plain distinct keeps one
-        # row per (user, entry) and plans as a hash aggregate.
-        return found.distinct()
+        """Entitlements, as one equi-join on the elements of the arrays."""
+        return _granted(users, catalog, self)
 
 
 class DomainPolicy(Policy):
@@ -118,6 +161,9 @@ class AnyPolicy(Policy):
     def __init__(self, policies: list[Policy]):
         self.policies = list(policies)
 
+    def shared(self, user: dict[str, Column], entry: dict[str, Column]) -> list[tuple[Column, Column]]:
+        return [pair for p in self.policies for pair in p.shared(user, entry)]
+
     def decide(self, user: dict[str, Column], entry: dict[str, Column]) -> Column:
         decision = F.lit(False)
         for p in self.policies:
@@ -125,8 +171,10 @@ class AnyPolicy(Policy):
         return decision
 
     def grants(self, users: DataFrame, catalog: DataFrame) -> DataFrame:
-        if not self.policies:
-            return users.sparkSession.createDataFrame([], ENTITLEMENT_SCHEMA)
+        try:
+            return _granted(users, catalog, self)
+        except NotImplementedError:  # some policy has a way of its own to grant
+            pass
         frames = [p.grants(users, catalog).select("user_id", "entry_seq", "name", "domain")
                   for p in self.policies]
         out = frames[0]
@@ -137,8 +185,11 @@ class AnyPolicy(Policy):
 
 def added_grants(new: Policy, current: Policy, users: DataFrame, catalog: DataFrame) -> DataFrame:
     """Entitlements that a new policy would add to those of the current one."""
-    return new.grants(users, catalog).join(current.grants(users, catalog), ["user_id", "entry_seq"], "left_anti") \
-        .select("user_id", "entry_seq", "name", "domain")
+    try:
+        return _granted(users, catalog, new, current)
+    except NotImplementedError:  # some policy has a way of its own to grant
+        return new.grants(users, catalog).join(current.grants(users, catalog), ["user_id", "entry_seq"], "left_anti") \
+            .select("user_id", "entry_seq", "name", "domain")
 
 
 def access_review(users: DataFrame, catalog: DataFrame) -> DataFrame:

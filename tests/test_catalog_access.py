@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from meshspark.operators import access as A
 from meshspark.operators import catalog as C
 
@@ -113,3 +115,21 @@ def test_roles_with_many_holders_give_the_same_entitlements(spark, monkeypatch):
     monkeypatch.setattr(A, "HOLDERS", 7)
     assert sorted(map(tuple, A.DomainPolicy().grants(users, catalog).collect())) == whole
     assert len(whole) == 90 + 50
+
+
+@pytest.mark.parametrize("pairs", [20_000_000, 2])
+def test_added_grants_come_once_and_are_never_shuffled(spark, monkeypatch, pairs):
+    monkeypatch.setattr(A, "PAIRS", pairs)
+    users = spark.createDataFrame([
+        ("a", ["r"], ["d-team", "d-team", None]), ("a", None, ["e-team"]), ("b", [None], ["d-team", "d"]), ("c", ["r"], None),
+        ("d", [], ["e-team", "d-team"])], "id STRING, roles ARRAY<STRING>, teams ARRAY<STRING>")
+    catalog = spark.createDataFrame([(1, "x", "d", ["r", "s"]), (2, "x", "d", None), (3, "y", "e", [None]), (4, "z", None, ["r"])],
+                                    "entry_seq BIGINT, name STRING, domain STRING, access_policies ARRAY<STRING>")
+    found = A.added_grants(A.TeamPolicy(), A.DomainPolicy(), users, catalog)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Join")]
+    assert sorted(map(tuple, found.collect())) == [("a", 2, "x", "d"), ("a", 3, "y", "e"), ("d", 1, "x", "d"),
+                                                   ("d", 2, "x", "d"), ("d", 3, "y", "e")]
+    both = A.AnyPolicy([A.TeamPolicy(), A.DomainPolicy()]).grants(users, catalog)
+    assert sorted((r["user_id"], r["entry_seq"]) for r in both.collect()) == [
+        ("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", 1), ("b", 2), ("c", 1), ("c", 4), ("d", 1), ("d", 2), ("d", 3)]
