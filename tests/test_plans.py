@@ -114,3 +114,12 @@ def test_filters_on_decoded_payloads_do_not_repeat_the_parse(spark):
     assert executed(found).count("parseJson") == executed(decoded).count("parseJson") > 0
     assert [r["customer_id"] for r in found.collect()] == ["c1"]
     assert D.valid_rows(decoded).count() == 2
+
+
+def test_joins_on_decoded_payloads_do_not_repeat_the_parse(spark):
+    records = spark.createDataFrame([(b'{"customer_id": "c1"}',), (b"{}",)], "value BINARY").withColumn(
+        "timestamp", F.current_timestamp())
+    decoded = D.decode_customers(records)
+    joined = spark.createDataFrame([("c1",), ("c2",)], "customer_id STRING").join(decoded, "customer_id", "left")
+    assert executed(joined).count("parseJson") == executed(decoded).count("parseJson") > 0
+    assert joined.count() == 2
