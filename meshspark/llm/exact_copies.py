Exact copies: shuffle only the texts that have copies

Symptom: op3_exact_dedup shuffled more than it read: 685 MB for 0.51 GB of documents.
Evidence: 571 MB came from one stage. It sent all 256,410 texts to a join with the repeated digests, and the join kept 32,468 of them. A null test before the join also computed every digest a second time.
Fix: Spark's own Bloom filter, never larger than 8 MB, now drops texts without a repeated digest as they are read. Equal texts are combined before the shuffle. Full texts are still compared, and regrouped where different ones share a digest. Groups of one are dropped before they are aggregated, and the digest is declared non-null.
Effect: at 0.6 GB of input CPU 486 -> 368 s, shuffle 0.86 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.28 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 136 -> 101 MB; at 6 GB of input CPU 1761 -> 1217 s, shuffle 8.56 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 13.59 -> 12.75 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 204 -> 103 MB; with hot keys, at 0.6 GB of input CPU 338 -> 391 s, shuffle 0.07 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.42 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -4,8 +4,8 @@ Every text is reduced to a SHA-256 digest once.  The digests are landed and fed
 to a streaming aggregate whose state lives on disk (RocksDB) and keeps, per
 digest, how often it was seen, the smallest document id and the file that holds
 it.  A later delivery continues from the same state folder, so only new texts
-are read.  Rows whose digest was seen before are then compared with the kept
-text byte for byte.
+are read.  Texts whose digest was seen before are then compared with each other
+byte for byte.
 
 Texts are equal when they are the same after every run of blanks, tabs and line
 breaks is replaced by one blank.  A null text counts as empty.  Of equal texts
@@ -16,6 +16,9 @@ in ``group_size``; :func:`drop_copies` leaves one of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,17 +38,51 @@ STATE_SETTINGS = {
 }
 
 
+def filter_settings(keys: int) -> dict[str, str]:
+    """Have Spark plan its Bloom filter for a join with so many keys.
+
+    By default Spark plans it only for very large scans joined with small ones.  The filter
+    takes ten bits a key and never more than 8 MB; from there on it lets more rows through,
+    which the join then drops.
+    """
+    name = "spark.sql.optimizer.runtime.bloomFilter"
+    return {f"{name}.applicationSideScanSizeThreshold": "0", f"{name}.creationSideThreshold": str(2**63 - 1),
+            f"{name}.expectedNumItems": str(keys), f"{name}.maxNumItems": str(keys),
+            f"{name}.numBits": str(min(10 * keys, 2**26))}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def normalized(text: Column) -> Column:
     """Text with each run of white space replaced by one blank; null is empty."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
 def sha256(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
+    """Digest of a text that is not null.
+
+    Spark takes ``unhex`` for nullable, and would compute the digest once more to
+    test it for null before a join.
+    """
+    return F.coalesce(F.unhex(F.sha2(text, 256)), F.lit("").cast("binary"))
 
 
 def _advance(spark: SparkSession, landed: str, state: str, schema) -> DataFrame:
-    """Run the digests landed since the last call through the keyed state."""
+    """Run the digests landed since the last call through the keyed state.
+
+    Returns the digests seen more than once: ``digest, first, copies``.  A digest comes
+    again whenever its state changed; ``first`` only falls and ``copies`` only grows.
+    """
     seen = (spark.readStream.schema(schema).parquet(f"{landed}/*")
             .groupBy("digest")
             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "file")).alias("first"),
@@ -54,20 +91,22 @@ def _advance(spark: SparkSession, landed: str, state: str, schema) -> DataFrame:
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{state}/groups/batch={batch_id}")
 
-    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
-    for key, value in STATE_SETTINGS.items():
-        spark.conf.set(key, value)
-    try:
+    with settings(spark, STATE_SETTINGS):
         query = (seen.writeStream.outputMode("update").foreachBatch(save)
                  .option("checkpointLocation", f"{state}/checkpoint")
                  .trigger(availableNow=True).start())
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
-    # A digest is written again whenever its state changes; the count only grows.
-    return (spark.read.parquet(f"{state}/groups").groupBy("digest")
-            .agg(F.min("first").alias("first"), F.max("copies").alias("copies")))
+    return spark.read.parquet(f"{state}/groups").filter("copies > 1")
+
+
+def clashes(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Digests that different texts share.
+
+    Only repeated digests can.  The join with them lets Spark drop all other texts as they
+    are read (see :func:`filter_settings`), so that only texts with copies are shuffled.
+    """
+    return (texts.groupBy("digest").agg(F.countDistinct("text").alias("n_texts"))
+            .join(repeated, "digest", "left_semi").filter("n_texts > 1").select("digest"))
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -86,9 +125,10 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         F.input_file_name().alias("file"))
     marks.write.parquet(f"{state}/digests/{delivery}")
     marks = spark.read.parquet(f"{state}/digests/{delivery}")
-    groups = _advance(spark, f"{state}/digests", state, marks.schema)
+    repeated = _advance(spark, f"{state}/digests", state, marks.schema)
+    groups = repeated.groupBy("digest").agg(F.min("first").alias("first"), F.max("copies").alias("copies"))
 
-    judged = marks.drop("file").join(groups.filter("copies > 1"), "digest", "left").select(
+    judged = marks.drop("file").join(groups, "digest", "left").select(
         "doc_id", "digest", F.coalesce("first.doc_id", "doc_id").alias("keep_id"),
         F.coalesce("copies", F.lit(1)).alias("group_size"))
     judged = judged.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
@@ -97,8 +137,17 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     # grouped by the text itself.
     texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumn(
         "digest", digest(F.col("text")))
+    n_repeated = repeated.count()
+    if n_repeated == 0:
+        return judged
+    shared = run_dir(spark, "digest-clashes")
+    with settings(spark, filter_settings(n_repeated)):
+        clashes(texts, repeated).write.parquet(shared)
+    shared = spark.read.parquet(shared)
+    if shared.isEmpty():
+        return judged
     hits = run_dir(spark, "digest-hits")
-    (texts.join(groups.filter("copies > 1").select("digest", F.col("first.doc_id").alias("keep_id")),
+    (texts.join(groups.join(shared, "digest").select("digest", F.col("first.doc_id").alias("keep_id")),
                 "digest").write.parquet(hits))
     hits = spark.read.parquet(hits)
     stored = (hits.filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
